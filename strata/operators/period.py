@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.time import month_start
+from strata.functions.time import epoch_micros, month_start, to_utc_datetime
 from strata.model import PARTITION_COLUMN
 from strata.operators.sets import distinct_rows
 
@@ -79,6 +79,18 @@ class Period:
     def hi(self) -> Column:
         return self._literal(self.hi_text)
 
+    @classmethod
+    def of(cls, column: str, lo, hi, dtype: T.DataType | None = None) -> "Period":
+        """A period from given bounds (datetimes, dates or ISO text; naive means UTC)."""
+        dtype = dtype or T.TimestampType()
+        lo_dt, hi_dt = to_utc_datetime(lo), to_utc_datetime(hi)
+        if isinstance(dtype, T.TimestampType):
+            lo_text, hi_text = str(epoch_micros(lo_dt)), str(epoch_micros(hi_dt))
+        else:
+            lo_text = lo_dt.replace(tzinfo=None).isoformat(sep=" ")
+            hi_text = hi_dt.replace(tzinfo=None).isoformat(sep=" ")
+        return cls(column, dtype, lo_text, hi_text, dt.date(lo_dt.year, lo_dt.month, 1), dt.date(hi_dt.year, hi_dt.month, 1), 0)
+
     @property
     def months(self) -> list[dt.date]:
         out, m = [], self.first_month
@@ -153,3 +165,4 @@ def period_replace(target: DataFrame, batch: DataFrame, period: Period | None, p
     return untouched_rows(target, period, partition_column).unionByName(
         rewritten_rows(target, batch, period, partition_column)
     )
+

@@ -198,3 +198,59 @@ def load_period(
     remove_own(spark, staged_path)
     remove_own(spark, merged_path)
     return LoadResult(ref.logical_name, None, period, dropped)
+
+
+def upsert_by_key(
+    spark: SparkSession,
+    df: DataFrame,
+    ref: TableRef,
+    key: str,
+    version: str,
+    loaded_at=None,
+) -> LoadResult:
+    """Merge a batch into the table by key, keeping the newest version of each key.
+
+    Per key the row with the greatest ``version`` wins; on a tie a batch row
+    beats a stored row, then the later stamp wins. Keys only in the table stay.
+    Only keys that the batch touches, or that the table holds more than once,
+    are shuffled with their full rows; only months holding an added or a
+    removed row are rewritten, and such months left empty are dropped.
+    """
+    if not ref.periodic_column:
+        raise ValueError("upsert_by_key rewrites month partitions; the table needs a periodic column")
+    batch = prepare_batch(df, ref, loaded_at)
+    ensure_table(spark, batch.schema, ref)
+    target = spark.table(ref.qualified)
+    staged, staged_path = stage(spark, align(batch, target.columns), "upsert-batch")
+
+    repeated = target.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    touched = staged.select(key).unionByName(repeated).distinct()
+    candidates = target.join(touched, key, "left_semi").withColumn("_src", F.lit(0)).unionByName(
+        staged.withColumn("_src", F.lit(1))
+    )
+    order = [F.col(version).desc_nulls_last(), F.col("_src").desc(), F.col(UPLOAD_COLUMN).desc_nulls_last()]
+    from pyspark.sql import Window
+
+    ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    ranked, ranked_path = stage(spark, ranked, "upsert-ranked")
+    changed = ranked.where((F.col("_src") == 1) | (F.col("_rank") > 1))
+    months = _months_of(changed)
+    if not months:
+        remove_own(spark, staged_path)
+        remove_own(spark, ranked_path)
+        return LoadResult(ref.logical_name, 0)
+    month_values = [m for m in months if m is not None]
+    in_months = F.col(PARTITION_COLUMN).isin([F.lit(m).cast("date") for m in month_values])
+    if None in months:
+        in_months = in_months | F.col(PARTITION_COLUMN).isNull()
+    keep = target.where(in_months).join(touched, key, "left_anti")
+    winners = ranked.where((F.col("_rank") == 1) & in_months).drop("_src", "_rank")
+    merged, merged_path = stage(spark, keep.unionByName(winners), "upsert-merge")
+    months_after = _months_of(merged)
+    _write(spark, merged, ref)
+    dropped = tuple(m for m in months if m not in months_after)
+    drop_partitions(spark, ref, dropped)
+    spark.catalog.refreshTable(ref.qualified)
+    for path in (staged_path, ranked_path, merged_path):
+        remove_own(spark, path)
+    return LoadResult(ref.logical_name, None, None, dropped)
