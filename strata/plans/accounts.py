@@ -120,3 +120,59 @@ def payments_with_account_version(spark: SparkSession, data_dir: str) -> DataFra
     horizon_row = payments.agg(F.max(month_start("utc_created_dttm")).cast("string")).collect()[0][0]
     horizon = F.lit(horizon_row).cast("date") if horizon_row else F.current_date()
     return attach_versions(payments, versions, "account_id", "utc_created_dttm", "account_id", ACCOUNT_TRACKED, horizon)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables, stating what the jobs above return. The
+# versions come from one plain window per key, an independent formulation of
+# the bucketed computation the jobs run.
+
+def _versions_sql(table: str, key: str, time_col: str, tracked: list[str], op: str | None) -> str:
+    fields = ([op] if op else []) + tracked
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in fields)
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in fields)
+    changed = " OR ".join(f"p_{c} IS DISTINCT FROM {c}" for c in tracked)
+    closed = f"p_{time_col} IS NULL" + (f" OR p_{op} = 'D'" if op else "")
+    is_delete = f"{op} = 'D'" if op else "false"
+    return f"""
+WITH c AS (SELECT DISTINCT {key}, {time_col}, {', '.join(fields)} FROM {table} WHERE {time_col} IS NOT NULL),
+r AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY {key}, {time_col} ORDER BY {order}) = 1),
+s AS (SELECT *, lag({time_col}) OVER w AS p_{time_col}, {lags} FROM r WINDOW w AS (PARTITION BY {key} ORDER BY {time_col})),
+e AS (SELECT *, NOT ({is_delete}) AND ({closed} OR {changed}) AS opens FROM s),
+v AS (SELECT {key}, {', '.join(tracked)}, {time_col} AS valid_from,
+             lead({time_col}) OVER (PARTITION BY {key} ORDER BY {time_col}) AS valid_to, opens
+      FROM e WHERE opens OR {is_delete})
+SELECT {key}, {', '.join(tracked)}, valid_from, valid_to, valid_to IS NULL AS is_current FROM v WHERE opens
+"""
+
+
+ACCOUNT_VERSIONS_SQL = _versions_sql("account_changes", "account_id", "changed_at", ["tier", "city"], "op")
+
+EVENT_TYPE_VERSIONS_SQL = _versions_sql("events", "user_id", "ts", ["event_type"], None)
+
+CURRENT_ACCOUNTS_SQL = """
+SELECT account_id, tier, city, email, changed_at AS updated_at FROM account_changes
+WHERE changed_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY changed_at DESC, op DESC NULLS LAST, tier DESC NULLS LAST,
+                           city DESC NULLS LAST, email DESC NULLS LAST) = 1 AND op <> 'D'
+"""
+
+LATEST_EVENT_TYPE_SQL = """
+SELECT user_id, event_type, ts AS updated_at FROM events WHERE ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, event_id DESC NULLS LAST, event_type DESC NULLS LAST) = 1
+"""
+
+ACCOUNTS_AT_2024_06_30_SQL = f"""
+WITH v AS ({ACCOUNT_VERSIONS_SQL})
+SELECT account_id, tier, city, valid_from FROM v
+WHERE valid_from <= TIMESTAMPTZ '2024-06-30 23:59:59+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2024-06-30 23:59:59+00' < valid_to)
+"""
+
+PAYMENTS_WITH_VERSION_SQL = f"""
+WITH v AS ({ACCOUNT_VERSIONS_SQL})
+SELECT p.id, p.utc_created_dttm, p.account_id, p.amount, v.tier, v.city
+FROM payment_records p LEFT JOIN v
+  ON p.account_id = v.account_id AND v.valid_from <= p.utc_created_dttm
+ AND (v.valid_to IS NULL OR p.utc_created_dttm < v.valid_to)
+"""

@@ -83,3 +83,63 @@ def period_load_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     load_period(spark, batch, ref, dt.datetime(2024, 9, 1, tzinfo=UTC))
     return spark.table(ref.qualified).select(*DOC_COLUMNS, "utc_upload_dttm", "partition_month")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables, stating what the jobs above return. Maps
+# are compared through their sorted entries.
+
+_SORTED_ATTRS = "list_sort(map_entries(attrs))"
+
+DOCS_OF_JUNE_2024_SQL = """
+SELECT * FROM purchase_docs
+WHERE utc_created_dttm BETWEEN TIMESTAMPTZ '2024-06-01 00:00:00+00' AND TIMESTAMPTZ '2024-06-30 23:59:59.999999+00'
+"""
+
+DOC_LINES_SQL = """
+SELECT _id, order_ref, CAST(i AS INT) AS line_pos, lines[i].sku AS sku, lines[i].qty AS qty
+FROM (SELECT *, unnest(generate_series(1, len(lines))) AS i FROM purchase_docs WHERE len(lines) > 0)
+"""
+
+DOC_COPY_GROUPS_SQL = f"""
+SELECT min(_id) AS _id, order_ref, count(*) AS n_copies FROM purchase_docs
+GROUP BY order_ref, utc_created_dttm, amount, buyer, lines, {_SORTED_ATTRS}
+"""
+
+ATTR_KEY_PROFILE_SQL = """
+SELECT e.key AS attr_key, count(DISTINCT _id) AS n_docs, count(DISTINCT e.value) AS n_values
+FROM (SELECT _id, unnest(map_entries(attrs)) AS e FROM purchase_docs) GROUP BY 1
+"""
+
+MONTHLY_BASKET_SQL = f"""
+WITH d AS (SELECT any_value(utc_created_dttm) AS utc_created_dttm, any_value(amount) AS amount,
+                  any_value(buyer) AS buyer, any_value(lines) AS lines
+           FROM purchase_docs GROUP BY order_ref, utc_created_dttm, amount, buyer, lines, {_SORTED_ATTRS})
+SELECT CAST(date_trunc('month', utc_created_dttm AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n_docs,
+       count(DISTINCT buyer.id) AS n_buyers,
+       CAST(coalesce(sum(coalesce(list_sum(list_transform(lines, lambda x: x.qty)), 0)), 0) AS BIGINT) AS units,
+       sum(amount) AS amount_total
+FROM d GROUP BY 1
+"""
+
+
+def _docs_stamped(where: str, stamp: str) -> str:
+    return (
+        f"SELECT *, TIMESTAMPTZ '{stamp}' AS utc_upload_dttm, "
+        "CAST(date_trunc('month', utc_created_dttm AT TIME ZONE 'UTC') AS DATE) AS partition_month "
+        f"FROM purchase_docs WHERE {where}"
+    )
+
+
+def _period_docs_sql() -> str:
+    from strata.plans.loads import period_load_sql
+
+    stored = _docs_stamped("utc_created_dttm IS NULL OR utc_created_dttm < TIMESTAMPTZ '2024-07-01 00:00:00+00'", "2024-07-02 00:00:00+00")
+    batch = _docs_stamped(
+        "utc_created_dttm BETWEEN TIMESTAMPTZ '2024-06-15 00:00:00+00' AND TIMESTAMPTZ '2024-08-31 23:59:59.999999+00'",
+        "2024-09-01 00:00:00+00",
+    )
+    return period_load_sql(stored, batch)
+
+
+DOCS_AFTER_PERIOD_LOAD_SQL = _period_docs_sql()

@@ -149,3 +149,13 @@ def drop_volume_anomalies(spark: SparkSession, data_dir: str, history: int = 28,
         z.alias("z_score"),
         ((F.col("n_history") >= min_history) & (deviation > F.greatest(F.lit(threshold) * F.coalesce(F.col("spread"), F.lit(0.0)), F.lit(1.0)))).alias("is_anomaly"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables, stating what the jobs above return.
+
+DAYS_WITHOUT_DROP_SQL = """
+WITH d AS (SELECT DISTINCT CAST(regexp_extract(drop_path, '_(\\d{4}-\\d{2}-\\d{2})\\.json$', 1) AS DATE) AS day FROM drop_lines),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT day FROM cal WHERE day NOT IN (SELECT day FROM d)
+"""

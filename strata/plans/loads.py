@@ -395,3 +395,103 @@ def period_load_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = quarantine_null_times(run, ingest_batch(spark, data_dir, INGEST_DAY), "2024-10-15")
     jdbc_sink.load_period_jdbc(spark, batch, url, table, ref, props, DEFAULT_LOADED_AT)
     return _read_database(spark, url, table, props, _ods_schema(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables, stating what the jobs above return.
+
+_MONTH = "CAST(date_trunc('month', utc_created_dttm AT TIME ZONE 'UTC') AS DATE)"
+_STAMP = "TIMESTAMPTZ '2025-01-02 03:00:00+00'"
+_STORED = f"SELECT * REPLACE ({_MONTH} AS partition_month) FROM ods_payments"
+
+
+def _ingested_on(day: str) -> str:
+    return (
+        f"ingested_at >= TIMESTAMPTZ '{day} 00:00:00+00' "
+        f"AND ingested_at < TIMESTAMPTZ '{day} 00:00:00+00' + INTERVAL 1 DAY"
+    )
+
+
+def period_load_sql(stored: str, batch: str, column: str = "utc_created_dttm") -> str:
+    """SQL of a period load of ``batch`` over ``stored`` (both SELECTs, stamped)."""
+    return f"""
+WITH t AS ({stored}), b AS ({batch}),
+k AS (SELECT min({column}) AS lo, max({column}) AS hi, min(partition_month) AS m_lo, max(partition_month) AS m_hi FROM b)
+SELECT t.* FROM t, k WHERE k.lo IS NULL OR t.partition_month IS NULL OR t.partition_month NOT BETWEEN k.m_lo AND k.m_hi
+UNION ALL
+SELECT DISTINCT * FROM (
+  SELECT t.* FROM t, k WHERE t.partition_month BETWEEN k.m_lo AND k.m_hi AND (t.{column} < k.lo OR t.{column} > k.hi)
+  UNION ALL SELECT * FROM b)
+"""
+
+
+_BATCH_2024_10_15 = (
+    f"SELECT *, {_STAMP} AS utc_upload_dttm, {_MONTH} AS partition_month FROM payment_records "
+    f"WHERE {_ingested_on('2024-10-15')} AND utc_created_dttm IS NOT NULL"
+)
+
+ODS_AFTER_PERIOD_LOAD_SQL = period_load_sql(_STORED, _BATCH_2024_10_15)
+
+ODS_AFTER_SNAPSHOT_SQL = f"SELECT *, {_STAMP} AS utc_upload_dttm, {_MONTH} AS partition_month FROM payment_records"
+
+ODS_TABLE_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+  ('id', 'bigint', 1, false), ('utc_created_dttm', 'timestamp', 2, false), ('utc_updated_dttm', 'timestamp', 3, false),
+  ('ingested_at', 'timestamp', 4, false), ('account_id', 'bigint', 5, false), ('store_code', 'string', 6, false),
+  ('status', 'string', 7, false), ('amount', 'decimal(12,2)', 8, false), ('currency', 'string', 9, false),
+  ('note', 'string', 10, false), ('utc_upload_dttm', 'timestamp', 11, false), ('partition_month', 'date', 12, true)
+) AS t(column_name, data_type, position, is_partition)
+"""
+
+PERIOD_LOAD_IMPACT_SQL = f"""
+WITH t AS ({_STORED}), b AS ({_BATCH_2024_10_15}),
+k AS (SELECT min(utc_created_dttm) AS lo, max(utc_created_dttm) AS hi, min(partition_month) AS m_lo, max(partition_month) AS m_hi FROM b),
+months AS (SELECT CAST(unnest(generate_series(m_lo, m_hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM k WHERE m_lo IS NOT NULL),
+retained AS (SELECT t.* FROM t, k WHERE t.partition_month BETWEEN k.m_lo AND k.m_hi AND (t.utc_created_dttm < k.lo OR t.utc_created_dttm > k.hi)),
+st AS (SELECT t.partition_month AS month, count(*) AS stored_rows FROM t, k WHERE t.partition_month BETWEEN k.m_lo AND k.m_hi GROUP BY 1),
+rt AS (SELECT partition_month AS month, count(*) AS retained_rows FROM retained GROUP BY 1),
+bt AS (SELECT partition_month AS month, count(*) AS batch_rows FROM b GROUP BY 1),
+af AS (SELECT partition_month AS month, count(*) AS rows_after FROM (SELECT DISTINCT * FROM (SELECT * FROM retained UNION ALL SELECT * FROM b)) GROUP BY 1)
+SELECT month, coalesce(stored_rows, 0) AS stored_rows, coalesce(retained_rows, 0) AS retained_rows,
+       coalesce(stored_rows, 0) - coalesce(retained_rows, 0) AS removed_rows,
+       coalesce(batch_rows, 0) AS batch_rows, coalesce(rows_after, 0) AS rows_after
+FROM months LEFT JOIN st USING (month) LEFT JOIN rt USING (month) LEFT JOIN bt USING (month) LEFT JOIN af USING (month)
+"""
+
+ODS_AFTER_UPSERT_SQL = f"""
+WITH t AS (SELECT * REPLACE ({_MONTH} AS partition_month), 0 AS src FROM ods_payments),
+b AS (SELECT *, {_STAMP} AS utc_upload_dttm, {_MONTH} AS partition_month, 1 AS src FROM payment_records
+      WHERE ingested_at >= TIMESTAMPTZ '2024-10-01 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2024-11-01 00:00:00+00')
+SELECT * EXCLUDE (src) FROM (SELECT * FROM t UNION ALL SELECT * FROM b)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY utc_updated_dttm DESC, src DESC, utc_upload_dttm DESC) = 1
+"""
+
+ODS_MIGRATED_SQL = f"""
+SELECT * REPLACE ({_MONTH} AS partition_month),
+       partition_month IS NOT DISTINCT FROM (strftime({_MONTH}, '%Y-%m-%d') || ' 00:00:00') AS legacy_matches
+FROM ods_payments
+"""
+
+
+def monthly_revenue_sql(ods: str) -> str:
+    return f"""
+SELECT {_MONTH} AS month, currency, count(DISTINCT id) AS n_payments, sum(amount) AS amount_total
+FROM (SELECT DISTINCT * FROM ({ods})) GROUP BY 1, 2
+"""
+
+
+MONTHLY_REVENUE_OF_ODS_SQL = monthly_revenue_sql("SELECT * FROM ods_payments")
+
+MONTHLY_REVENUE_AFTER_PERIOD_LOAD_SQL = monthly_revenue_sql(ODS_AFTER_PERIOD_LOAD_SQL)
+
+STORE_DAILY_TOTALS_SQL = """
+WITH latest AS (SELECT * REPLACE (lower(trim(store_code, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS store_code)
+                FROM payment_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY utc_updated_dttm DESC) = 1)
+SELECT CAST(utc_created_dttm AT TIME ZONE 'UTC' AS DATE) AS day, store_code, count(*) AS n_payments,
+       sum(amount) AS amount_total, count(*) FILTER (WHERE amount < 0) AS n_refunds
+FROM latest WHERE utc_created_dttm IS NOT NULL AND store_code IS NOT NULL GROUP BY 1, 2
+"""
+
+PAYMENTS_INGESTED_2024_02_29_SQL = f"SELECT * FROM payment_records WHERE {_ingested_on('2024-02-29')}"
+
+ALL_EVENTS_SQL = "SELECT * FROM events"

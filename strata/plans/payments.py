@@ -334,3 +334,150 @@ def account_activity_skew(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
         "n_payments",
         (F.col("n_payments") / F.col("_month_ids")).alias("share"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables, stating what the jobs above return.
+
+_MONTH = "CAST(date_trunc('month', utc_created_dttm AT TIME ZONE 'UTC') AS DATE)"
+_TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+EVENTS_IN_WINDOW_SQL = """
+SELECT * FROM events WHERE ts BETWEEN TIMESTAMP '2024-01-10 00:00:00' AND TIMESTAMP '2024-01-20 00:00:00'
+"""
+
+PAYMENTS_OF_MARCH_2024_SQL = """
+SELECT * FROM payment_records
+WHERE utc_created_dttm BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00' AND TIMESTAMPTZ '2024-03-31 23:59:59.999999+00'
+"""
+
+PAYMENTS_OF_2024_02_29_SQL = """
+SELECT * FROM payment_records
+WHERE utc_created_dttm >= TIMESTAMPTZ '2024-02-29 00:00:00+00' AND utc_created_dttm < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+"""
+
+PAYMENTS_OF_2024_03_01_SQL = """
+SELECT * FROM payment_records
+WHERE utc_created_dttm >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND utc_created_dttm < TIMESTAMPTZ '2024-03-02 00:00:00+00'
+"""
+
+MONTH_START_OF_PAYMENTS_SQL = f"SELECT id, utc_created_dttm, {_MONTH} AS month_start FROM payment_records"
+
+MONTH_END_OF_PAYMENTS_SQL = """
+SELECT id, utc_created_dttm, last_day(CAST(utc_created_dttm AT TIME ZONE 'UTC' AS DATE)) AS month_end FROM payment_records
+"""
+
+PAYMENTS_WITH_PARTITION_MONTH_SQL = f"SELECT *, {_MONTH} AS partition_month FROM payment_records"
+
+ODS_RESTAMPED_SQL = """
+SELECT * REPLACE (TIMESTAMPTZ '2025-01-02 03:00:00+00' AS utc_upload_dttm) FROM ods_payments
+"""
+
+ODS_RETAINED_MARCH_TO_MAY_SQL = f"""
+SELECT * FROM ods_payments
+WHERE {_MONTH} BETWEEN DATE '2024-03-01' AND DATE '2024-05-01'
+  AND (utc_created_dttm < TIMESTAMPTZ '2024-03-10 08:00:00+00' OR utc_created_dttm > TIMESTAMPTZ '2024-05-20 17:30:00+00')
+"""
+
+BOUNDS_OF_INGEST_DAY_SQL = """
+WITH b AS (SELECT * FROM payment_records
+           WHERE ingested_at >= TIMESTAMPTZ '2024-10-15 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2024-10-16 00:00:00+00')
+SELECT min(utc_created_dttm) AS lo, max(utc_created_dttm) AS hi,
+       CAST(date_trunc('month', min(utc_created_dttm) AT TIME ZONE 'UTC') AS DATE) AS first_month,
+       CAST(date_trunc('month', max(utc_created_dttm) AT TIME ZONE 'UTC') AS DATE) AS last_month,
+       count(*) AS n_rows, count(*) FILTER (WHERE utc_created_dttm IS NULL) AS n_null_time
+FROM b
+"""
+
+DISTINCT_ODS_ROWS_SQL = "SELECT DISTINCT * FROM ods_payments"
+
+CODES_BY_POSITION_SQL = """
+SELECT id, store_code, status FROM payment_records
+UNION ALL SELECT id, status, store_code FROM ods_payments
+"""
+
+CODES_BY_NAME_SQL = """
+SELECT id, store_code, status FROM payment_records
+UNION ALL SELECT id, store_code, status FROM ods_payments
+"""
+
+DISTINCT_ID_STATUS_AMOUNT_SQL = """
+SELECT id, status, amount FROM payment_records
+UNION SELECT id, status, amount FROM ods_payments
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT DISTINCT * REPLACE (
+    lower(trim(status, {_TRIM})) AS status,
+    lower(trim(store_code, {_TRIM})) AS store_code,
+    upper(trim(currency, {_TRIM})) AS currency)
+FROM payment_records
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT * FROM payment_records
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY utc_updated_dttm DESC) = 1
+"""
+
+NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null FROM payment_records"
+    for c in ["id", "utc_created_dttm", "utc_updated_dttm", "ingested_at", "account_id", "store_code", "status", "amount", "currency", "note"]
+)
+
+MONTHLY_ACTIVE_ACCOUNTS_SQL = f"""
+SELECT {_MONTH} AS month, count(DISTINCT account_id) AS n_accounts
+FROM payment_records WHERE utc_created_dttm IS NOT NULL GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, {_MONTH} AS created_month,
+       count(*) AS n_late,
+       CAST(floor(max(epoch_us(ingested_at) - epoch_us(utc_created_dttm)) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM payment_records
+WHERE utc_created_dttm IS NOT NULL AND epoch_us(ingested_at) - epoch_us(utc_created_dttm) > 86400000000
+GROUP BY 1, 2
+"""
+
+DUPLICATE_ROWS_BY_MONTH_SQL = f"""
+WITH copies AS (SELECT *, count(*) AS c FROM payment_records GROUP BY ALL),
+per_id AS (SELECT {_MONTH} AS month, id, sum(c) AS n_rows, count(*) AS n_distinct,
+                  count(*) FILTER (WHERE c >= 2) AS n_copy FROM copies GROUP BY 1, 2)
+SELECT month, CAST(sum(n_rows) AS BIGINT) AS n_rows, CAST(sum(n_distinct) AS BIGINT) AS n_distinct_rows,
+       CAST(sum(n_copy) AS BIGINT) AS n_copy_groups, count(*) FILTER (WHERE n_distinct >= 2) AS n_multi_version_ids
+FROM per_id GROUP BY month
+"""
+
+SOURCE_VS_ODS_SQL = f"""
+WITH s AS (SELECT DISTINCT {_MONTH} AS month, id FROM payment_records WHERE utc_created_dttm IS NOT NULL),
+o AS (SELECT DISTINCT {_MONTH} AS month, id FROM ods_payments WHERE utc_created_dttm IS NOT NULL),
+j AS (SELECT coalesce(s.month, o.month) AS month, s.id AS sid, o.id AS oid FROM s FULL OUTER JOIN o ON s.month = o.month AND s.id = o.id)
+SELECT month, count(sid) AS src_ids, count(oid) AS ods_ids,
+       count(*) FILTER (WHERE oid IS NULL) AS only_src, count(*) FILTER (WHERE sid IS NULL) AS only_ods
+FROM j GROUP BY month
+"""
+
+PARTITION_INVENTORY_SQL = """
+SELECT partition_month, count(*) AS n_rows, min(utc_created_dttm) AS min_created, max(utc_created_dttm) AS max_created,
+       count(DISTINCT utc_upload_dttm) AS n_stamps, max(utc_upload_dttm) AS last_upload
+FROM ods_payments GROUP BY partition_month
+"""
+
+TOP_FIVE_STORES_SQL = f"""
+WITH latest AS (SELECT * REPLACE (lower(trim(store_code, {_TRIM})) AS store_code, lower(trim(status, {_TRIM})) AS status)
+                FROM payment_records QUALIFY row_number() OVER (PARTITION BY id ORDER BY utc_updated_dttm DESC) = 1),
+totals AS (SELECT {_MONTH} AS month, store_code, sum(amount) AS amount_total FROM latest
+           WHERE status = 'settled' AND utc_created_dttm IS NOT NULL AND store_code IS NOT NULL AND amount IS NOT NULL
+           GROUP BY 1, 2)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY amount_total DESC, store_code) AS INT) AS rank,
+       store_code, amount_total
+FROM totals QUALIFY rank <= 5
+"""
+
+TOP_THREE_ACCOUNTS_SQL = f"""
+WITH r AS (SELECT {_MONTH} AS month, * FROM payment_records WHERE utc_created_dttm IS NOT NULL),
+acc AS (SELECT month, account_id, count(DISTINCT id) AS n_payments FROM r WHERE account_id IS NOT NULL GROUP BY 1, 2),
+tot AS (SELECT month, count(DISTINCT id) AS n FROM r GROUP BY 1)
+SELECT acc.month, CAST(row_number() OVER (PARTITION BY acc.month ORDER BY n_payments DESC, account_id) AS INT) AS rank,
+       account_id, n_payments, n_payments / n AS share
+FROM acc JOIN tot USING (month) QUALIFY rank <= 3
+"""

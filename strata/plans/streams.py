@@ -78,3 +78,15 @@ def stream_period_load_per_batch(spark: SparkSession, data_dir: str) -> DataFram
     source = _stream(spark, data_dir, "payment_records")
     jobs.run_to_end(jobs.period_load_stream(source, ref, run.path("checkpoint"), run.path("quarantine")))
     return spark.table(ref.qualified).select(ODS_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables, stating what the jobs above return.
+
+DISTINCT_PAYMENT_VERSIONS_SQL = "SELECT DISTINCT * FROM payment_records"
+
+LATE_PAYMENTS_SQL = """
+SELECT * FROM payment_records
+WHERE date_trunc('month', utc_created_dttm AT TIME ZONE 'UTC')
+   <= date_trunc('month', ingested_at AT TIME ZONE 'UTC') - INTERVAL 2 MONTH
+"""
