@@ -84,8 +84,9 @@ def scd2_merge(
     not in the slice pass through untouched. The slice must lie after the
     stored versions, so loads split by time equal one load.
     """
-    keys = changes.where(F.col(time_col).isNotNull()).select(key).distinct()
-    open_versions = dimension.where(F.col("is_current")).join(keys, key, "left_semi")
+    keys = changes.where(F.col(time_col).isNotNull()).select(F.col(key).alias("_key")).distinct()
+    current = dimension.where(F.col("is_current"))
+    open_versions = current.join(keys, current[key].eqNullSafe(keys["_key"]), "left_semi")
     reopened = open_versions.select(
         key,
         F.col("valid_from").alias(time_col),
@@ -95,7 +96,12 @@ def scd2_merge(
     fields = [key, time_col, *([op_col] if op_col else []), *tracked]
     feed = changes.select(fields).unionByName(reopened.select(fields))
     recomputed = scd2_versions(feed, key, time_col, tracked, op_col)
-    kept = dimension.join(open_versions.select(key, "valid_from"), [key, "valid_from"], "left_anti")
+    reopened_keys = open_versions.select(F.col(key).alias("_rkey"), F.col("valid_from").alias("_rfrom"))
+    kept = dimension.join(
+        reopened_keys,
+        dimension[key].eqNullSafe(reopened_keys["_rkey"]) & (dimension["valid_from"] == reopened_keys["_rfrom"]),
+        "left_anti",
+    )
     return kept.unionByName(recomputed.select(dimension.columns))
 
 
