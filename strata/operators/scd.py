@@ -12,18 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.sequence import with_neighbors
+from strata.operators.sequence import BUCKET, KEY, partition_for_sequence, with_neighbors
 
 DELETE_OP = "D"
 
 
-def _one_per_instant(changes: DataFrame, key: str, time_col: str, fields: list[str]) -> DataFrame:
-    """One row per (key, time): the greatest ``fields`` tuple, NULL lowest."""
+def _one_per_instant(changes: DataFrame, key: str, time_col: str, fields: list[str], bucket: Column | None = None) -> DataFrame:
+    """One row per (key, time): the greatest ``fields`` tuple, NULL lowest.
+
+    The rows are partitioned by (key, day) first, so this grouping and the
+    windows that follow share one shuffle.
+    """
+    rows = partition_for_sequence(changes.where(F.col(time_col).isNotNull()), [key], time_col, bucket)
     return (
-        changes.where(F.col(time_col).isNotNull())
-        .groupBy(key, time_col)
+        rows.groupBy(KEY, BUCKET, key, time_col)
         .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_s"))
-        .select(key, time_col, *[F.col(f"_s.{c}").alias(c) for c in fields])
+        .select(KEY, BUCKET, key, time_col, *[F.col(f"_s.{c}").alias(c) for c in fields])
     )
 
 
@@ -50,15 +54,15 @@ def scd2_versions(
     closes it. Returns ``key, *tracked, valid_from, valid_to, is_current``.
     """
     fields = ([op_col] if op_col else []) + tracked
-    rows = _one_per_instant(changes, key, time_col, fields)
-    seq = with_neighbors(rows, [key], time_col, fields, bucket=bucket, next_=False)
+    rows = _one_per_instant(changes, key, time_col, fields, bucket)
+    seq = with_neighbors(rows, time_col, fields, next_=False)
     is_delete = (F.col(op_col) == DELETE_OP) if op_col else F.lit(False)
     prev_closed = F.col(f"prev_{time_col}").isNull()
     if op_col:
         prev_closed = prev_closed | (F.col(f"prev_{op_col}") == DELETE_OP)
     opens = ~is_delete & (prev_closed | ~_same(tracked))
-    edges = seq.where(opens | is_delete).select(key, time_col, *tracked, opens.alias("_opens"))
-    ends = with_neighbors(edges, [key], time_col, [], bucket=bucket, prev=False)
+    edges = seq.where(opens | is_delete).select(KEY, BUCKET, key, time_col, *tracked, opens.alias("_opens"))
+    ends = with_neighbors(edges, time_col, [], prev=False)
     return ends.where("_opens").select(
         key,
         *tracked,

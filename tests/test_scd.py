@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from strata.operators.scd import merge_scd1_state, scd1_current, scd1_state, scd2_merge, scd2_versions
-from strata.operators.sequence import with_neighbors
+from strata.operators.sequence import neighbors
 from strata.plans import accounts
 from tests.fixtures import t
 
@@ -66,7 +66,7 @@ def test_neighbours_match_a_plain_window_with_a_hot_key(spark):
         seen.add((key, when))
         rows.append((key, when, rng.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "k bigint, ts timestamp, v string")
-    got = with_neighbors(df, ["k"], "ts", ["v"])
+    got = neighbors(df, ["k"], "ts", ["v"])
     w = Window.partitionBy("k").orderBy("ts")
     want = df.select(
         "*",
