@@ -116,8 +116,18 @@ def _months_of(df: DataFrame) -> set[str | None]:
     return {r[0] for r in rows}
 
 
+def balanced(df: DataFrame, ref: TableRef) -> DataFrame:
+    """Group a month-partitioned batch by month before writing.
+
+    The rebalance hint lets adaptive execution split a heavy month over several
+    tasks and merge light ones, so files come out near the advisory size
+    instead of one small file per task and month.
+    """
+    return df.hint("rebalance", PARTITION_COLUMN) if ref.periodic_column else df
+
+
 def _write(spark: SparkSession, staged: DataFrame, ref: TableRef) -> None:
-    staged.write.insertInto(ref.qualified, overwrite=True)
+    balanced(staged, ref).write.insertInto(ref.qualified, overwrite=True)
     spark.catalog.refreshTable(ref.qualified)
 
 

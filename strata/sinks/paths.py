@@ -24,7 +24,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def _write_months(df: DataFrame, path: str, mode: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", PARTITION_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
