@@ -34,14 +34,17 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     object; otherwise the line is ``not_json``, like a JSON scalar.
     """
     v = F.try_parse_json(F.col(line_col))
-    as_map = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    # A line that parses is an object or an array exactly when its first
+    # non-blank character is a brace or a bracket; only array elements need a
+    # look inside.
+    first = F.regexp_extract(F.col(line_col), r"^\s*(\S)", 1)
     as_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    all_objects = F.forall(as_array, lambda x: F.try_variant_get(x, "$", "map<string,variant>").isNotNull())
+    all_objects = F.forall(as_array, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
     kind = (
         F.when(F.col(line_col).rlike(r"^\s*$"), F.lit("blank"))
         .when(F.col("_v").isNull(), F.lit("not_json"))
-        .when(as_map.isNotNull(), F.lit("object"))
-        .when(as_array.isNotNull() & all_objects, F.lit("array"))
+        .when(first == "{", F.lit("object"))
+        .when((first == "[") & all_objects, F.lit("array"))
         .otherwise(F.lit("not_json"))
     )
     return lines.withColumn("_v", v).withColumn("line_kind", kind)

@@ -58,14 +58,15 @@ def events_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     The first slice builds the dimension; the second merges into it, closing
     open versions whose value changes. The result equals one full load.
     """
+    run = Run(spark, "events-scd2")
     events = read_input(spark, data_dir, "events")
-    split = dt.datetime(2024, 1, 16)
-    first = events.where(F.col("ts") < instant_literal(split, events.schema["ts"].dataType))
-    second = events.where(F.col("ts") >= instant_literal(split, events.schema["ts"].dataType))
-    dim = scd2_versions(first, "user_id", "ts", ["event_type"])
-    return scd2_merge(dim, second, "user_id", "ts", ["event_type"]).select(
-        "user_id", "event_type", "valid_from", "valid_to", "is_current"
-    )
+    split = instant_literal(dt.datetime(2024, 1, 16), events.schema["ts"].dataType)
+    first, second = events.where(F.col("ts") < split), events.where(F.col("ts") >= split)
+    stored = run.path("dimension")
+    scd2_versions(first, "user_id", "ts", ["event_type"]).write.parquet(f"{stored}/load=1")
+    merged = scd2_merge(spark.read.parquet(f"{stored}/load=1"), second, "user_id", "ts", ["event_type"])
+    merged.write.parquet(f"{stored}/load=2")
+    return spark.read.parquet(f"{stored}/load=2").select("user_id", "event_type", "valid_from", "valid_to", "is_current")
 
 
 def events_scd1(spark: SparkSession, data_dir: str) -> DataFrame:

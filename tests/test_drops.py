@@ -22,6 +22,8 @@ LINES = [
     "",
     '{"id": 1.5, "utc_created_dttm": null, "amount": null}',
     '{"id": 8, "utc_created_dttm": "2024-03-01T00:00:00", "meta": {"a": 1}}',
+    '\t {"id": 9, "utc_created_dttm": "2024-03-01T00:00:00Z"}',
+    "123",
 ]
 
 
@@ -41,12 +43,12 @@ def test_records_follow_the_declared_schema(spark):
     assert recs[8].utc_created_dttm == dt.datetime(2024, 3, 1)
     assert 3 in recs and recs[3].utc_created_dttm is None
     assert None in recs and recs[None].utc_created_dttm is None
-    assert sorted(r.line_no for r in parse_drop_records(lines_frame(spark), ["line_no"]).collect()) == [1, 2, 3, 3, 8, 9]
+    assert sorted(r.line_no for r in parse_drop_records(lines_frame(spark), ["line_no"]).collect()) == [1, 2, 3, 3, 8, 9, 10]
 
 
 def test_line_problems(spark):
     problems, valid = line_problems(lines_frame(spark))
-    got = sorted((r.line_no, r.element, r.reason) for r in problems.collect())
+    got = sorted(((r.line_no, r.element, r.reason) for r in problems.collect()), key=repr)
     assert got == sorted(
         [
             (3, 0, "bad_time"),
@@ -58,21 +60,22 @@ def test_line_problems(spark):
             (7, None, "blank"),
             (8, None, "bad_time"),
             (8, None, "missing_id"),
+            (11, None, "not_json"),
         ],
         key=repr,
     )
-    assert sorted(r.id for r in valid.collect()) == [1, 2, 8]
+    assert sorted(r.id for r in valid.collect()) == [1, 2, 8, 9]
 
 
 def test_volume_and_drift(spark):
     v = drop_volume(lines_frame(spark)).collect()[0]
-    assert (v.n_files, v.n_lines, v.n_blank, v.n_unparsable, v.n_records, v.n_bad_time) == (1, 9, 2, 2, 6, 3)
+    assert (v.n_files, v.n_lines, v.n_blank, v.n_unparsable, v.n_records, v.n_bad_time) == (1, 11, 2, 3, 7, 3)
     drift = {(r.key_name, r.kind): r.n_records for r in schema_drift(lines_frame(spark)).collect()}
     assert drift[("channel", "extra")] == 1
     assert drift[("ID", "extra")] == 1
     assert drift[("meta", "extra")] == 1
     assert drift[("id", "missing")] == 1
-    assert drift[("note", "missing")] == 5
+    assert drift[("note", "missing")] == 6
 
 
 def test_land_and_read_back(spark, sf001):
