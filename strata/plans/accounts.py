@@ -123,6 +123,26 @@ def payments_with_account_version(spark: SparkSession, data_dir: str) -> DataFra
     return attach_versions(payments, versions, "account_id", "utc_created_dttm", "account_id", ACCOUNT_TRACKED, horizon)
 
 
+def dimension_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month, type 2 account versions opened, closed, and closed by a delete.
+
+    A version closed at an instant when no version of the same account opens
+    was closed by a delete.
+    """
+    versions = account_versions(_changes(spark, data_dir))
+    reopened = versions.select("account_id", F.col("valid_from").alias("valid_to"))
+    closed = versions.where(F.col("valid_to").isNotNull())
+    deleted = closed.join(reopened, ["account_id", "valid_to"], "left_anti")
+    opened = versions.groupBy(month_start("valid_from").alias("month")).agg(F.count(F.lit(1)).alias("versions_opened"))
+    ended = closed.groupBy(month_start("valid_to").alias("month")).agg(F.count(F.lit(1)).alias("versions_closed"))
+    removed = deleted.groupBy(month_start("valid_to").alias("month")).agg(F.count(F.lit(1)).alias("accounts_deleted"))
+    out = opened.join(ended, "month", "full_outer").join(removed, "month", "full_outer")
+    return out.select(
+        "month",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("versions_opened", "versions_closed", "accounts_deleted")],
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the input tables, stating what the jobs above return. The
 # versions come from one plain window per key, an independent formulation of
@@ -177,3 +197,17 @@ FROM payment_records p LEFT JOIN v
   ON p.account_id = v.account_id AND v.valid_from <= p.utc_created_dttm
  AND (v.valid_to IS NULL OR p.utc_created_dttm < v.valid_to)
 """
+
+DIMENSION_CHANGE_RATES_SQL = f"""
+WITH v AS ({ACCOUNT_VERSIONS_SQL}),
+m AS (SELECT CAST(date_trunc('month', t AT TIME ZONE 'UTC') AS DATE) AS month, kind FROM (
+        SELECT valid_from AS t, 'opened' AS kind FROM v
+        UNION ALL SELECT valid_to, 'closed' FROM v WHERE valid_to IS NOT NULL
+        UNION ALL SELECT valid_to, 'deleted' FROM v
+          WHERE valid_to IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM v w WHERE w.account_id = v.account_id AND w.valid_from = v.valid_to)))
+SELECT month, count(*) FILTER (WHERE kind = 'opened') AS versions_opened,
+       count(*) FILTER (WHERE kind = 'closed') AS versions_closed,
+       count(*) FILTER (WHERE kind = 'deleted') AS accounts_deleted
+FROM m GROUP BY month
+"""

@@ -336,6 +336,36 @@ def account_activity_skew(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     )
 
 
+def ods_freshness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which business months of the ods table lag behind the source.
+
+    Per UTC month of creation: source rows and their newest ingest time, ods
+    rows and their newest load stamp. A month needs a period reload when the
+    source received rows after the month was last loaded, or was never loaded.
+    """
+    src = (
+        _payments(spark, data_dir)
+        .where(F.col(CREATED).isNotNull())
+        .groupBy(_month().alias("month"))
+        .agg(F.count(F.lit(1)).alias("src_rows"), F.max("ingested_at").alias("src_last_ingest"))
+    )
+    ods = (
+        _ods(spark, data_dir)
+        .where(F.col(CREATED).isNotNull())
+        .groupBy(_month().alias("month"))
+        .agg(F.count(F.lit(1)).alias("ods_rows"), F.max("utc_upload_dttm").alias("ods_last_upload"))
+    )
+    both = src.join(ods, "month", "full_outer")
+    return both.select(
+        "month",
+        F.coalesce("src_rows", F.lit(0)).alias("src_rows"),
+        "src_last_ingest",
+        F.coalesce("ods_rows", F.lit(0)).alias("ods_rows"),
+        "ods_last_upload",
+        (F.col("src_last_ingest").isNotNull() & (F.col("ods_last_upload").isNull() | (F.col("src_last_ingest") > F.col("ods_last_upload")))).alias("needs_reload"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the input tables, stating what the jobs above return.
 
@@ -481,3 +511,14 @@ SELECT acc.month, CAST(row_number() OVER (PARTITION BY acc.month ORDER BY n_paym
        account_id, n_payments, n_payments / n AS share
 FROM acc JOIN tot USING (month) QUALIFY rank <= 3
 """
+
+ODS_FRESHNESS_SQL = f"""
+WITH s AS (SELECT {_MONTH} AS month, count(*) AS src_rows, max(ingested_at) AS src_last_ingest
+           FROM payment_records WHERE utc_created_dttm IS NOT NULL GROUP BY 1),
+o AS (SELECT {_MONTH} AS month, count(*) AS ods_rows, max(utc_upload_dttm) AS ods_last_upload
+      FROM ods_payments WHERE utc_created_dttm IS NOT NULL GROUP BY 1)
+SELECT coalesce(s.month, o.month) AS month, coalesce(src_rows, 0) AS src_rows, src_last_ingest,
+       coalesce(ods_rows, 0) AS ods_rows, ods_last_upload,
+       src_last_ingest IS NOT NULL AND (ods_last_upload IS NULL OR src_last_ingest > ods_last_upload) AS needs_reload
+FROM s FULL OUTER JOIN o ON s.month = o.month
+"""

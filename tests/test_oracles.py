@@ -66,6 +66,8 @@ CASES = {
     "with_month_end": (payments.with_month_end_payments, payments.MONTH_END_OF_PAYMENTS_SQL),
     "rows_for_yesterday": (payments.rows_for_yesterday_payments, payments.PAYMENTS_OF_2024_02_29_SQL),
     "rows_for_today": (payments.rows_for_today_payments, payments.PAYMENTS_OF_2024_03_01_SQL),
+    "ods_freshness_by_month": (payments.ods_freshness_by_month, payments.ODS_FRESHNESS_SQL),
+    "dimension_change_rates": (accounts.dimension_change_rates, accounts.DIMENSION_CHANGE_RATES_SQL),
 }
 
 
