@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.functions.time import instant_literal, month_end, month_start
 from strata.model import PARTITION_COLUMN, UPLOAD_COLUMN

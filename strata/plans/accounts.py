@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import instant_literal, month_start
 from strata.model import Layer
-from strata.operators.scd import as_of, attach_versions, merge_scd1_state, scd1_current, scd1_state, scd2_merge, scd2_versions
+from strata.operators.scd import as_of, attach_versions, scd1_current, scd1_state, scd2_merge, scd2_versions
 from strata.operators.window import filter_window
 from strata.plans.common import UTC, Run, read_input
-from strata.sinks.catalog import load_snapshot
+from strata.sinks.dimensions import load_scd1, load_scd2
 from strata.sinks.progress import run_steps
 
 ACCOUNT_TRACKED = ["tier", "city"]
@@ -33,7 +33,7 @@ def scd2_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type 2 account dimension and store it as ``crm.ods_accounts``."""
     run = Run(spark, "scd2-accounts")
     ref = run.table("crm", "accounts", Layer.ODS, None)
-    load_snapshot(spark, account_versions(_changes(spark, data_dir)), ref)
+    load_scd2(spark, _changes(spark, data_dir), ref, "account_id", "changed_at", ACCOUNT_TRACKED, "op")
     return spark.table(ref.qualified).select(DIM_COLUMNS)
 
 
@@ -46,8 +46,7 @@ def scd1_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = Run(spark, "scd1-accounts")
     ref = run.table("crm", "accounts_current", Layer.ODS, None)
-    state = scd1_state(_changes(spark, data_dir), "account_id", "changed_at", ACCOUNT_TIES)
-    load_snapshot(spark, state, ref)
+    load_scd1(spark, _changes(spark, data_dir), ref, "account_id", "changed_at", ACCOUNT_TIES)
     stored = spark.table(ref.qualified)
     return scd1_current(stored).select("account_id", "tier", "city", "email", "updated_at")
 

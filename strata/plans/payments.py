@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import clean_code
 from strata.functions.time import MICROS_PER_DAY, month_start, utc_date
-from strata.model import Layer
-from strata.operators.period import Period, collect_period, retained_rows
+from strata.operators.period import Period, retained_rows
 from strata.operators.profile import null_profile
 from strata.operators.ranking import top_k
 from strata.operators.sets import distinct_rows, union_all, union_distinct

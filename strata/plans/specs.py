@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from strata.model import Layer, TableRef
 from strata.operators.drops import parse_drop_records
-from strata.operators.scd import scd1_state, scd2_versions
 from strata.plans.common import DEFAULT_LOADED_AT, Run, read_input
 from strata.plans.loads import monthly_revenue, quarantine_null_times, restore_ods, store_daily
 from strata.sinks.catalog import load_period, load_snapshot
+from strata.sinks.dimensions import load_scd1, load_scd2
 from strata.sinks.drops import land_json
 from strata.sources.jdbc import read_jdbc
 
 REPORT_SCHEMA = "spec_id bigint, layer string, db_name string, table_name string, strategy string, status string, n_rows bigint, message string"
 
+# Effective-time column of change feeds loaded as dimensions.
+EFFECTIVE_TIME = "changed_at"
+
 # Builders of mart tables from their ods source, by mart table name.
 MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "monthly_revenue": monthly_revenue,
@@ -70,13 +73,11 @@ def apply_spec(spark: SparkSession, spec: Spec, source: DataFrame, ref: TableRef
         load_period(spark, source.where(F.col(spec.periodic_column).isNotNull()), ref, loaded_at)
     elif spec.strategy in ("scd1", "scd2"):
         key = spec.key_columns[0]
-        time_col = "changed_at"
         op = "op" if "op" in source.columns else None
         if spec.strategy == "scd2":
-            dim = scd2_versions(source, key, time_col, list(spec.tracked_columns), op_col=op)
+            load_scd2(spark, source, ref, key, EFFECTIVE_TIME, list(spec.tracked_columns), op, loaded_at)
         else:
-            dim = scd1_state(source, key, time_col, ([op] if op else []) + list(spec.tracked_columns))
-        load_snapshot(spark, dim, ref, loaded_at)
+            load_scd1(spark, source, ref, key, EFFECTIVE_TIME, ([op] if op else []) + list(spec.tracked_columns), loaded_at)
     else:
         raise ValueError(f"unknown strategy {spec.strategy!r}")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.model import Layer
 from strata.plans.common import ODS_COLUMNS, PAYMENT_COLUMNS, Run, read_input
 from strata.plans.loads import restore_ods
 from strata.streaming import jobs

@@ -96,3 +96,28 @@ def test_type1_delete_and_ties(spark):
     ]
     state = scd1_state(spark.createDataFrame(feed, FEED_SCHEMA), "account_id", "changed_at", ["op", "tier", "city", "email"])
     assert [(r.account_id, r.tier) for r in scd1_current(state).collect()] == [(2, "pro")]
+
+
+def test_dimension_loads_in_slices(spark, sf001):
+    import uuid
+
+    from strata.model import Layer, TableRef
+    from strata.sinks.dimensions import load_scd1, load_scd2
+    from strata.workspace import new_dir
+
+    feed = spark.read.parquet(f"{sf001}/account_changes.parquet")
+    ns = f"d{uuid.uuid4().hex[:8]}_"
+    spark.sql(f"CREATE DATABASE `{ns}crm` LOCATION '{new_dir(spark, 'dim-db')}'")
+    dim = TableRef("crm", "accounts", Layer.ODS, None, ns)
+    cur = TableRef("crm", "accounts_current", Layer.ODS, None, ns)
+    cut = F.timestamp_micros(F.lit(int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)))
+    ties = ["op", "tier", "city", "email"]
+    for part in (feed.where(F.col("changed_at") < cut), feed.where(F.col("changed_at") >= cut)):
+        load_scd2(spark, part, dim, "account_id", "changed_at", ["tier", "city"], "op")
+    for part in (feed.where(F.col("changed_at") >= cut), feed.where(F.col("changed_at") < cut)):
+        load_scd1(spark, part, cur, "account_id", "changed_at", ties)
+    whole = scd2_versions(feed, "account_id", "changed_at", ["tier", "city"], "op")
+    assert versions(spark.table(dim.qualified)) == versions(whole)
+    want = scd1_current(scd1_state(feed, "account_id", "changed_at", ties))
+    got = scd1_current(spark.table(cur.qualified).drop("utc_upload_dttm"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(got.columns).collect()), key=repr)
