@@ -52,3 +52,30 @@ def test_append_stream_stamps_each_batch(spark, sf001):
     assert result.count() == payments.count()
     assert result.where(F.col("utc_upload_dttm").isNull()).count() == 0
     assert result.select("utc_upload_dttm").distinct().count() == 3
+
+
+def test_drop_files_stream_resumes_without_repeating(spark):
+    import os
+
+    from strata.workspace import new_dir
+
+    root = new_dir(spark, "drops")
+    base = root[len("file:"):] if root.startswith("file:") else root
+
+    def drop(day, lines):
+        folder = os.path.join(base, "raw", "shop", f"payments_{day}.json")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "part-0.json"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    # Lines made up for the test.
+    drop("2024-03-01", ['{"id": 1, "utc_created_dttm": "2024-03-01T00:00:00Z"}', "{broken"])
+    drop("2024-03-02", ['[{"id": 2}, {"id": 3}]'])
+    out, bad, ck = new_dir(spark, "raw"), new_dir(spark, "bad"), new_dir(spark, "ck")
+    glob = f"{root}/raw/shop/payments_*.json/*"
+    jobs.run_to_end(jobs.ingest_drop_files(spark, glob, out, bad, ck, max_files_per_trigger=1))
+    drop("2024-03-03", ['{"id": 4, "utc_created_dttm": "2024-03-03 10:00:00"}'])
+    jobs.run_to_end(jobs.ingest_drop_files(spark, glob, out, bad, ck, max_files_per_trigger=1))
+    ids = sorted(r.id for r in spark.read.parquet(out).collect())
+    assert ids == [1, 2, 3, 4]
+    assert [r.line for r in spark.read.parquet(bad).collect()] == ["{broken"]
