@@ -136,14 +136,24 @@ def in_span_months(df: DataFrame, period: Period, partition_column: str | None =
     return df.where(month_start(period.column, period.dtype).between(first, last))
 
 
+def edge_months(df: DataFrame, period: Period, partition_column: str | None = PARTITION_COLUMN) -> DataFrame:
+    """Rows of the span's first and last months only, selected by partition."""
+    edges = F.lit(period.first_month), F.lit(period.last_month)
+    if partition_column and partition_column in df.columns:
+        return df.where(F.col(partition_column).isin(*edges))
+    return df.where(month_start(period.column, period.dtype).isin(*edges))
+
+
 def retained_rows(target: DataFrame, period: Period, partition_column: str | None = PARTITION_COLUMN) -> DataFrame:
     """Stored rows of the span's months that lie outside ``[lo, hi]``.
 
-    Rows late on the last day of the last month are inside that month, because
-    months are compared as months, not as a month-end date.
+    Only the first and last months can hold such rows (every time in a month
+    between them lies inside the span), so only those two partitions are
+    read. Rows late on the last day of the last month are inside that month,
+    because months are compared as months, not as a month-end date.
     """
     p = F.col(period.column)
-    return in_span_months(target, period, partition_column).where((p < period.lo) | (p > period.hi))
+    return edge_months(target, period, partition_column).where((p < period.lo) | (p > period.hi))
 
 
 def untouched_rows(target: DataFrame, period: Period, partition_column: str | None = PARTITION_COLUMN) -> DataFrame:

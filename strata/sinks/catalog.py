@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.model import PARTITION_COLUMN, UPLOAD_COLUMN, TableRef, quote
-from strata.operators.period import Period, collect_period, rewritten_rows
+from strata.operators.period import Period, collect_period, retained_rows
+from strata.operators.sets import distinct_rows
 from strata.operators.stamps import stamp_load_time, with_partition_month
 from strata.workspace import remove_own, stage
 
@@ -196,9 +197,11 @@ def load_period(
     ensure_table(spark, staged.schema, ref)
     target = spark.table(ref.qualified)
     staged = align(staged, target.columns)
-    merged, merged_path = stage(spark, rewritten_rows(target, staged, period), "period-merge")
-    months_after = _months_of(merged)
-    _write(spark, merged, ref)
+    retained = retained_rows(target, period)
+    months_after = _months_of(staged) | _months_of(retained)
+    # Dynamic overwrite commits through its own staging folder, so the two
+    # edge months it reads for retained rows can be rewritten in the same job.
+    _write(spark, distinct_rows(retained.unionByName(staged)), ref)
     dropped = ()
     if empty_months == "drop":
         span = {m.isoformat() for m in period.months}
@@ -206,7 +209,6 @@ def load_period(
         drop_partitions(spark, ref, dropped)
     spark.catalog.refreshTable(ref.qualified)
     remove_own(spark, staged_path)
-    remove_own(spark, merged_path)
     return LoadResult(ref.logical_name, None, period, dropped)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.model import PARTITION_COLUMN, TableRef
-from strata.operators.period import collect_period, rewritten_rows
+from strata.operators.period import collect_period, retained_rows
+from strata.operators.sets import distinct_rows
 from strata.sinks.catalog import LoadResult, align, prepare_batch, stored_schema
 from strata.workspace import list_dir, path_exists, remove_own, stage
 
@@ -74,9 +75,12 @@ def load_period_path(
         target = read_partitioned(spark, path, schema)
     else:
         target = spark.createDataFrame([], schema)
-    merged, merged_path = stage(spark, rewritten_rows(target, staged, period), "period-path-merge")
-    months_after = {r[0] for r in merged.select(F.col(PARTITION_COLUMN).cast("string")).distinct().collect()}
-    _write_months(merged, path, "dynamic")
+    retained = retained_rows(target, period)
+    months_after = {r[0] for r in staged.select(F.col(PARTITION_COLUMN).cast("string")).union(
+        retained.select(F.col(PARTITION_COLUMN).cast("string"))).distinct().collect()}
+    # Dynamic overwrite commits through its own staging folder, so the two
+    # edge months read for retained rows can be rewritten by the same job.
+    _write_months(distinct_rows(retained.unionByName(staged)), path, "dynamic")
     existing = set(list_dir(spark, path))
     data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])
     emptied = []
@@ -86,5 +90,4 @@ def load_period_path(
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
             emptied.append(month.isoformat())
     remove_own(spark, staged_path)
-    remove_own(spark, merged_path)
     return LoadResult(path, None, period, tuple(emptied))

@@ -169,3 +169,14 @@ def test_jdbc_loads(spark):
     with pytest.raises(Exception):
         jdbc_sink.load_snapshot_jdbc(spark, failing, url, "facts", ref, props, NEW_STAMP)
     assert jdbc_sink.read_table(spark, url, "facts", props).count() == 10
+
+
+def test_retained_rows_read_only_the_edge_months(spark, ref):
+    from strata.operators.period import Period, retained_rows
+
+    stored(spark, ref)
+    period = Period.of("p", t(2024, 1, 15, 12), t(2024, 3, 10, 8))
+    plan = retained_rows(spark.table(ref.qualified), period)._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert " IN (2024-01-01" in filters and "2024-03-01" in filters
+    assert "2024-02-01" not in filters
