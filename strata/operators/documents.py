@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.maps import comparable
+from strata.operators.aggregates import distinct_count, join_on_groups
 
 
 def flatten_array(df: DataFrame, keys: list[str], array_col: str, fields: list[str], pos_col: str = "line_pos") -> DataFrame:
@@ -30,7 +31,7 @@ def copy_groups(df: DataFrame, id_col: str) -> DataFrame:
 def map_key_profile(df: DataFrame, id_col: str, map_col: str) -> DataFrame:
     """Per map key: documents having it and distinct non-NULL values."""
     entries = df.select(id_col, F.explode(map_col).alias("attr_key", "_value"))
-    return entries.groupBy("attr_key").agg(
-        F.count_distinct(id_col).alias("n_docs"),
-        F.count_distinct("_value").alias("n_values"),
-    )
+    docs = distinct_count(entries, ["attr_key"], id_col, "n_docs")
+    values = distinct_count(entries, ["attr_key"], "_value", "n_values")
+    out = join_on_groups([docs, values], ["attr_key"], "left")
+    return out.select("attr_key", "n_docs", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import month_start
 from strata.model import Layer
+from strata.operators.aggregates import distinct_count, join_on_groups
 from strata.operators.documents import copy_groups, flatten_array, map_key_profile
 from strata.operators.window import filter_window
 from strata.plans.common import UTC, Run, read_input
@@ -54,14 +55,17 @@ def docs_attr_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def docs_monthly_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly documents, buyers, units and amount after collapsing retries."""
-    docs = copy_groups(_docs(spark, data_dir), "_id")
+    docs = copy_groups(_docs(spark, data_dir), "_id").withColumn("month", month_start("utc_created_dttm"))
     units = F.aggregate("lines", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["qty"].cast("bigint"), F.lit(0).cast("bigint")))
-    return docs.groupBy(month_start("utc_created_dttm").alias("month")).agg(
+    totals = docs.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_docs"),
-        F.count_distinct(F.col("buyer.id")).alias("n_buyers"),
         F.coalesce(F.sum(units), F.lit(0)).cast("bigint").alias("units"),
         F.sum("amount").alias("amount_total"),
     )
+    buyers = distinct_count(docs, ["month"], F.col("buyer.id"), "n_buyers")
+    return join_on_groups([totals, buyers], ["month"], "left").select(
+        "month", "n_docs", F.coalesce("n_buyers", F.lit(0)).cast("bigint").alias("n_buyers"), "units", "amount_total"
+    )
 
 
 def period_load_docs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import month_start, utc_date
 from strata.model import PARTITION_COLUMN, Layer, TableRef
+from strata.operators.aggregates import distinct_count, join_on_groups
 from strata.operators.period import collect_period, in_span_months, rewritten_rows
 from strata.operators.sets import distinct_rows
 from strata.operators.stamps import with_partition_month
@@ -173,10 +174,11 @@ def migrate_legacy_partition_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def monthly_revenue(ods: DataFrame) -> DataFrame:
     """Revenue by UTC month and currency over the distinct ods rows."""
-    return (
-        distinct_rows(ods)
-        .groupBy(month_start(CREATED).alias("month"), "currency")
-        .agg(F.count_distinct("id").alias("n_payments"), F.sum("amount").alias("amount_total"))
+    rows = distinct_rows(ods).withColumn("month", month_start(CREATED))
+    totals = rows.groupBy("month", "currency").agg(F.sum("amount").alias("amount_total"))
+    ids = distinct_count(rows, ["month", "currency"], "id", "n_payments")
+    return join_on_groups([totals, ids], ["month", "currency"], "left").select(
+        "month", "currency", F.coalesce("n_payments", F.lit(0)).cast("bigint").alias("n_payments"), "amount_total"
     )
 
 

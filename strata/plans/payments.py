@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import clean_code
 from strata.functions.time import MICROS_PER_DAY, month_start, utc_date
+from strata.operators.aggregates import distinct_count, join_on_groups
 from strata.operators.period import Period, retained_rows
 from strata.operators.profile import null_profile
 from strata.operators.ranking import top_k
@@ -175,11 +176,11 @@ def null_profile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct paying accounts per UTC month of creation."""
-    return (
-        _payments(spark, data_dir)
-        .where(F.col(CREATED).isNotNull())
-        .groupBy(_month().alias("month"))
-        .agg(F.count_distinct("account_id").alias("n_accounts"))
+    months = _payments(spark, data_dir).where(F.col(CREATED).isNotNull()).withColumn("month", _month())
+    counts = distinct_count(months, ["month"], "account_id", "n_accounts")
+    present = months.groupBy("month").agg(F.count(F.lit(1)).alias("_rows"))
+    return join_on_groups([present, counts], ["month"], "left").select(
+        "month", F.coalesce("n_accounts", F.lit(0)).cast("bigint").alias("n_accounts")
     )
 
 
@@ -285,17 +286,22 @@ def reconcile_source_vs_ods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored partitions of the ods table with counts, time ranges and stamps."""
-    return (
+    summary = (
         _ods(spark, data_dir)
         .groupBy("partition_month")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.min(CREATED).alias("min_created"),
             F.max(CREATED).alias("max_created"),
-            F.count_distinct("utc_upload_dttm").alias("n_stamps"),
             F.max("utc_upload_dttm").alias("last_upload"),
         )
     )
+    stamps = distinct_count(_ods(spark, data_dir), ["partition_month"], "utc_upload_dttm", "n_stamps")
+    out = join_on_groups([summary, stamps], ["partition_month"], "left")
+    return out.select(
+        "partition_month", "n_rows", "min_created", "max_created",
+        F.coalesce("n_stamps", F.lit(0)).cast("bigint").alias("n_stamps"), "last_upload",
+    )
 
 
 def _latest_clean(spark, data_dir):
@@ -319,12 +325,8 @@ def top_stores_monthly(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 def account_activity_skew(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top accounts per month by distinct payments, with their share of the month."""
     rows = _payments(spark, data_dir).where(F.col(CREATED).isNotNull()).withColumn("month", _month())
-    per_account = (
-        rows.where(F.col("account_id").isNotNull())
-        .groupBy("month", "account_id")
-        .agg(F.count_distinct("id").alias("n_payments"))
-    )
-    month_ids = rows.groupBy("month").agg(F.count_distinct("id").alias("_month_ids"))
+    per_account = distinct_count(rows.where(F.col("account_id").isNotNull()), ["month", "account_id"], "id", "n_payments")
+    month_ids = distinct_count(rows, ["month"], "id", "_month_ids")
     ranked = top_k(per_account, ["month"], [F.col("n_payments").desc(), F.col("account_id").asc()], k, ["account_id"])
     return ranked.join(month_ids, "month").select(
         "month",
