@@ -22,6 +22,7 @@ from strata.model import PARTITION_COLUMN, UPLOAD_COLUMN, TableRef, quote
 from strata.operators.period import Period, collect_period, retained_rows
 from strata.operators.sets import distinct_rows
 from strata.operators.stamps import stamp_load_time, with_partition_month
+from strata.sinks.journal import finish, record, replay_pending, supersede_pending
 from strata.workspace import remove_own, stage
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -149,6 +150,7 @@ def load_snapshot(
     ensure_table(spark, batch.schema, ref)
     batch = align(batch, spark.table(ref.qualified).columns)
     staged, staged_path = stage(spark, batch, "snapshot")
+    supersede_pending(spark, ref.qualified)
     if ref.periodic_column:
         months = _months_of(staged)
         if not months:
@@ -164,6 +166,18 @@ def load_snapshot(
     return LoadResult(ref.logical_name, None)
 
 
+def _rewrite_months(spark: SparkSession, ref: TableRef, rows: DataFrame, span: list[str], empty_months: str = "drop") -> tuple:
+    """Overwrite the months ``rows`` cover and drop the span's months left empty."""
+    months_after = _months_of(rows)
+    _write(spark, rows, ref)
+    dropped = ()
+    if empty_months == "drop":
+        dropped = tuple(m for m in partition_values(spark, ref) if m in set(span) and m not in months_after)
+        drop_partitions(spark, ref, dropped)
+    spark.catalog.refreshTable(ref.qualified)
+    return dropped
+
+
 def split_null_periods(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows with a periodic value and rows without one."""
     c = F.col(column)
@@ -195,19 +209,14 @@ def load_period(
         remove_own(spark, staged_path)
         return LoadResult(ref.logical_name, 0)
     ensure_table(spark, staged.schema, ref)
+    replay_pending(spark, ref.qualified, lambda rows, months: _rewrite_months(spark, ref, rows, months, empty_months))
     target = spark.table(ref.qualified)
     staged = align(staged, target.columns)
-    retained = retained_rows(target, period)
-    months_after = _months_of(staged) | _months_of(retained)
-    # Dynamic overwrite commits through its own staging folder, so the two
-    # edge months it reads for retained rows can be rewritten in the same job.
-    _write(spark, distinct_rows(retained.unionByName(staged)), ref)
-    dropped = ()
-    if empty_months == "drop":
-        span = {m.isoformat() for m in period.months}
-        dropped = tuple(m for m in partition_values(spark, ref) if m in span and m not in months_after)
-        drop_partitions(spark, ref, dropped)
-    spark.catalog.refreshTable(ref.qualified)
+    merged = distinct_rows(retained_rows(target, period).unionByName(staged))
+    span = [m.isoformat() for m in period.months]
+    journaled, entry = record(spark, ref.qualified, merged, span)
+    dropped = _rewrite_months(spark, ref, journaled, span, empty_months)
+    finish(spark, entry)
     remove_own(spark, staged_path)
     return LoadResult(ref.logical_name, None, period, dropped)
 
@@ -232,6 +241,7 @@ def upsert_by_key(
         raise ValueError("upsert_by_key rewrites month partitions; the table needs a periodic column")
     batch = prepare_batch(df, ref, loaded_at)
     ensure_table(spark, batch.schema, ref)
+    replay_pending(spark, ref.qualified, lambda rows, months: _rewrite_months(spark, ref, rows, months))
     target = spark.table(ref.qualified)
     staged, staged_path = stage(spark, align(batch, target.columns), "upsert-batch")
 

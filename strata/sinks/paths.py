@@ -15,6 +15,7 @@ from strata.model import PARTITION_COLUMN, TableRef
 from strata.operators.period import collect_period, retained_rows
 from strata.operators.sets import distinct_rows
 from strata.sinks.catalog import LoadResult, align, prepare_batch, stored_schema
+from strata.sinks.journal import finish, record, replay_pending, supersede_pending
 from strata.workspace import list_dir, path_exists, remove_own, stage
 
 
@@ -42,6 +43,7 @@ def load_snapshot_path(spark: SparkSession, df: DataFrame, path: str, ref: Table
     batch = prepare_batch(df, ref, loaded_at)
     schema = stored_schema(batch.schema, ref)
     staged, staged_path = stage(spark, align(batch, schema.fieldNames()), "snapshot-path")
+    supersede_pending(spark, path)
     if ref.periodic_column:
         _write_months(staged, path, "static")
     else:
@@ -50,6 +52,24 @@ def load_snapshot_path(spark: SparkSession, df: DataFrame, path: str, ref: Table
     return LoadResult(path, None)
 
 
+def _rewrite_folder_months(spark: SparkSession, path: str, rows: DataFrame, span: list[str], data_schema: T.StructType) -> list[str]:
+    """Overwrite the month folders ``rows`` cover; empty the span's other month folders.
+
+    A month of the span left without rows is overwritten by Spark with an
+    empty file, so it reads as empty; the library never deletes the folder.
+    """
+    months_after = {r[0] for r in rows.select(F.col(PARTITION_COLUMN).cast("string")).distinct().collect()}
+    _write_months(rows, path, "dynamic")
+    existing = set(list_dir(spark, path))
+    emptied = []
+    for month in span:
+        folder = f"{PARTITION_COLUMN}={month}"
+        if folder in existing and month not in months_after:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+            emptied.append(month)
+    return emptied
+
+
 def load_period_path(
     spark: SparkSession,
     df: DataFrame,
@@ -71,23 +91,16 @@ def load_period_path(
     if period is None:
         remove_own(spark, staged_path)
         return LoadResult(path, 0)
+    data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])
+    replay_pending(spark, path, lambda rows, months: _rewrite_folder_months(spark, path, rows, months, data_schema))
     if path_exists(spark, path):
         target = read_partitioned(spark, path, schema)
     else:
         target = spark.createDataFrame([], schema)
-    retained = retained_rows(target, period)
-    months_after = {r[0] for r in staged.select(F.col(PARTITION_COLUMN).cast("string")).union(
-        retained.select(F.col(PARTITION_COLUMN).cast("string"))).distinct().collect()}
-    # Dynamic overwrite commits through its own staging folder, so the two
-    # edge months read for retained rows can be rewritten by the same job.
-    _write_months(distinct_rows(retained.unionByName(staged)), path, "dynamic")
-    existing = set(list_dir(spark, path))
-    data_schema = T.StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])
-    emptied = []
-    for month in period.months:
-        folder = f"{PARTITION_COLUMN}={month.isoformat()}"
-        if folder in existing and month.isoformat() not in months_after:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
-            emptied.append(month.isoformat())
+    merged = distinct_rows(retained_rows(target, period).unionByName(staged))
+    span = [m.isoformat() for m in period.months]
+    journaled, entry = record(spark, path, merged, span)
+    emptied = _rewrite_folder_months(spark, path, journaled, span, data_schema)
+    finish(spark, entry)
     remove_own(spark, staged_path)
     return LoadResult(path, None, period, tuple(emptied))

@@ -180,3 +180,30 @@ def test_retained_rows_read_only_the_edge_months(spark, ref):
     filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert " IN (2024-01-01" in filters and "2024-03-01" in filters
     assert "2024-02-01" not in filters
+
+
+def test_stopped_commit_is_repaired_by_the_next_load(spark, ref):
+    from strata.operators.period import collect_period, rewritten_rows
+    from strata.sinks.catalog import drop_partitions, prepare_batch
+    from strata.sinks.journal import record
+
+    stored(spark, ref)
+    new_rows = prepare_batch(batch(spark), ref, NEW_STAMP)
+    period = collect_period(new_rows, "p")
+    merged = rewritten_rows(spark.table(ref.qualified), new_rows.select(spark.table(ref.qualified).columns), period)
+    record(spark, ref.qualified, merged, [m.isoformat() for m in period.months])
+    # A stop inside the commit: the old March folder is gone, the new one never arrived.
+    drop_partitions(spark, ref, ["2024-03-01"])
+    load_period(spark, spark.createDataFrame([(20, t(2023, 6, 1), "later")], FACT_SCHEMA), ref, NEW_STAMP)
+    ids = sorted(r.id for r in spark.table(ref.qualified).collect())
+    assert ids == [1, 2, 3, 4, 7, 8, 9, 10, 11, 12, 20]
+
+
+def test_snapshot_supersedes_unfinished_period_loads(spark, ref):
+    from strata.sinks.journal import record
+
+    stored(spark, ref)
+    record(spark, ref.qualified, spark.table(ref.qualified).where("id = 1"), ["2023-12-01"])
+    load_snapshot(spark, batch(spark), ref, NEW_STAMP)
+    load_period(spark, spark.createDataFrame([(20, t(2023, 6, 1), "later")], FACT_SCHEMA), ref, NEW_STAMP)
+    assert sorted(r.id for r in spark.table(ref.qualified).collect()) == [4, 7, 12, 12, 20]
