@@ -64,10 +64,10 @@ def stream_scd1_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     state = run.path("state")
     source = _stream(spark, data_dir, "account_changes")
     jobs.run_to_end(jobs.upsert_scd1_stream(source, state, run.path("checkpoint"), "account_id", "changed_at", ACCOUNT_TIES))
-    latest = jobs.current_state(spark, state)
-    if latest is None:
+    stored = jobs.read_state(spark, state)
+    if stored is None:
         return spark.createDataFrame([], "account_id bigint, tier string, city string, email string, updated_at timestamp")
-    return scd1_current(spark.read.parquet(latest)).select("account_id", "tier", "city", "email", "updated_at")
+    return scd1_current(stored).select("account_id", "tier", "city", "email", "updated_at")
 
 
 def stream_period_load_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

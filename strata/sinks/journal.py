@@ -29,7 +29,7 @@ def journal_dir(spark: SparkSession, target: str) -> str:
     return f"{work_root(spark)}/strata/journal/{safe}"
 
 
-def record(spark: SparkSession, target: str, rows: DataFrame, months: list[str]) -> tuple[DataFrame, str]:
+def record(spark: SparkSession, target: str, rows: DataFrame, months: list) -> tuple[DataFrame, str]:
     """Write the new rows of ``months`` as a ready entry; returns them read back and the entry path."""
     entry = f"{journal_dir(spark, target)}/{uuid.uuid4().hex}"
     rows.write.parquet(f"{entry}/rows")

@@ -14,7 +14,8 @@ from strata.model import PARTITION_COLUMN, UPLOAD_COLUMN, TableRef
 from strata.operators.drops import parse_drop_records
 from strata.operators.scd import merge_scd1_state, scd1_state
 from strata.sinks.catalog import load_period, split_null_periods
-from strata.workspace import list_dir, path_exists
+from strata.sinks.journal import finish, record, replay_pending
+from strata.workspace import path_exists
 
 
 def exact_file_glob(path: str) -> str:
@@ -176,15 +177,7 @@ def windowed_counts(stream: DataFrame, time_col: str, window: str, delay: str, p
     return _start(counts, checkpoint, once, outputMode="append", format="parquet", option=("path", path))
 
 
-def latest_state_before(spark: SparkSession, state_path: str, batch_id: int) -> str | None:
-    """Folder of the newest completed state older than ``batch_id``."""
-    ids = []
-    for name in list_dir(spark, state_path):
-        if name.startswith("batch=") and path_exists(spark, f"{state_path}/{name}/_SUCCESS"):
-            bid = int(name.split("=", 1)[1])
-            if bid < batch_id:
-                ids.append(bid)
-    return f"{state_path}/batch={max(ids)}" if ids else None
+STATE_BUCKET = "_key_bucket"
 
 
 def upsert_scd1_stream(
@@ -194,29 +187,56 @@ def upsert_scd1_stream(
     key: str,
     time_col: str,
     tie_fields: list[str],
+    buckets: int = 64,
     once: bool = True,
 ) -> StreamingQuery:
     """Maintain a type 1 state from a change stream, merging each batch by key.
 
-    Each batch reduces to its latest row per key, then merges with the state
-    left by the previous batch; the new state is written as a new version, so
-    a replayed batch recomputes the same version from the same predecessor.
-    Deletes stay in the state, so an older row arriving later cannot revive
-    a deleted key.
+    The state is a Parquet folder partitioned by a hash bucket of the key.
+    Each batch reduces to its latest row per key, reads only the buckets it
+    touches, merges (a row replaces the stored one only if later) and
+    overwrites those buckets. Deletes stay in the state, so an older row
+    arriving later cannot revive a deleted key. The merge is idempotent, so a
+    replayed batch leaves the same state; bucket rewrites go through the
+    journal, so a stop during a commit is repaired by the next batch.
     """
     spark = stream.sparkSession
 
+    def rewrite(rows: DataFrame, parts: list) -> None:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(STATE_BUCKET)
+            .parquet(state_path)
+        )
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = scd1_state(batch, key, time_col, tie_fields)
-        previous = latest_state_before(spark, state_path, batch_id)
-        merged = latest if previous is None else merge_scd1_state(spark.read.parquet(previous), latest, key, tie_fields)
-        merged.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+        replay_pending(spark, state_path, rewrite)
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+        latest = scd1_state(batch, key, time_col, tie_fields).withColumn(STATE_BUCKET, bucket)
+        latest = latest.persist()
+        try:
+            touched = sorted(r[0] for r in latest.select(STATE_BUCKET).distinct().collect())
+            if not touched:
+                return
+            merged = latest
+            if path_exists(spark, state_path):
+                stored = spark.read.schema(latest.schema).parquet(state_path).where(F.col(STATE_BUCKET).isin(touched))
+                merged = merge_scd1_state(stored, latest, key, tie_fields).withColumn(STATE_BUCKET, bucket)
+            journaled, entry = record(spark, state_path, merged, touched)
+            rewrite(journaled, touched)
+            finish(spark, entry)
+        finally:
+            latest.unpersist()
 
     return _start(stream, checkpoint, once, foreachBatch=merge)
 
 
-def current_state(spark: SparkSession, state_path: str) -> str | None:
-    return latest_state_before(spark, state_path, 1 << 62)
+def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
+    """The type 1 state written by :func:`upsert_scd1_stream`, without its bucket column."""
+    if not path_exists(spark, state_path):
+        return None
+    return spark.read.parquet(state_path).drop(STATE_BUCKET)
 
 
 def period_load_stream(

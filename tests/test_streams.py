@@ -25,7 +25,7 @@ def test_type1_stream_over_batches_and_restart(spark, sf001):
     parts[3].write.parquet(f"{src}/p3")
     stream = jobs.file_stream(spark, f"{src}/*", feed.schema, max_files_per_trigger=2)
     jobs.run_to_end(jobs.upsert_scd1_stream(stream, state, ck, "account_id", "changed_at", TIES))
-    got = scd1_current(spark.read.parquet(jobs.current_state(spark, state)))
+    got = scd1_current(jobs.read_state(spark, state))
     want = scd1_current(scd1_state(feed, "account_id", "changed_at", TIES))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(got.columns).collect()))
 
