@@ -247,32 +247,41 @@ def upsert_by_key(
 
     repeated = target.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
     touched = staged.select(key).unionByName(repeated).distinct()
-    candidates = target.join(touched, key, "left_semi").withColumn("_src", F.lit(0)).unionByName(
-        staged.withColumn("_src", F.lit(1))
+    stored_rows = target.join(touched, key, "left_semi")
+    candidates = stored_rows.withColumn("_src", F.lit(0)).unionByName(staged.withColumn("_src", F.lit(1)))
+    # Newest version wins; on a tie the batch row, then the later stamp. The
+    # aggregate combines partially in every task, so no key meets all its
+    # rows in one task.
+    rank = F.struct(F.col(version), F.col("_src"), F.col(UPLOAD_COLUMN))
+    row = F.struct(*[F.col(quote(c)) for c in target.columns], F.col("_src"))
+    per_key = candidates.groupBy(key).agg(
+        F.max_by(row, rank).alias("_w"), F.count_if(F.col("_src") == 0).alias("_n_stored")
+    )
+    per_key, per_key_path = stage(spark, per_key, "upsert-winners")
+    # A stored row changes when its key's winner comes from the batch or the
+    # key is stored more than once; a month changes when it holds such a row
+    # or receives a batch winner.
+    replaced = per_key.where((F.col("_w._src") == 1) | (F.col("_n_stored") > 1)).select(key)
+    changed = stored_rows.join(replaced, key, "left_semi").select(PARTITION_COLUMN).unionByName(
+        per_key.where(F.col("_w._src") == 1).select(F.col(f"_w.{PARTITION_COLUMN}").alias(PARTITION_COLUMN))
     )
-    order = [F.col(version).desc_nulls_last(), F.col("_src").desc(), F.col(UPLOAD_COLUMN).desc_nulls_last()]
-    from pyspark.sql import Window
-
-    ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    ranked, ranked_path = stage(spark, ranked, "upsert-ranked")
-    changed = ranked.where((F.col("_src") == 1) | (F.col("_rank") > 1))
     months = _months_of(changed)
     if not months:
         remove_own(spark, staged_path)
-        remove_own(spark, ranked_path)
+        remove_own(spark, per_key_path)
         return LoadResult(ref.logical_name, 0)
     month_values = [m for m in months if m is not None]
     in_months = F.col(PARTITION_COLUMN).isin([F.lit(m).cast("date") for m in month_values])
     if None in months:
         in_months = in_months | F.col(PARTITION_COLUMN).isNull()
     keep = target.where(in_months).join(touched, key, "left_anti")
-    winners = ranked.where((F.col("_rank") == 1) & in_months).drop("_src", "_rank")
+    winners = per_key.select("_w.*").drop("_src").where(in_months)
     merged, merged_path = stage(spark, keep.unionByName(winners), "upsert-merge")
     months_after = _months_of(merged)
     _write(spark, merged, ref)
     dropped = tuple(m for m in months if m not in months_after)
     drop_partitions(spark, ref, dropped)
     spark.catalog.refreshTable(ref.qualified)
-    for path in (staged_path, ranked_path, merged_path):
+    for path in (staged_path, per_key_path, merged_path):
         remove_own(spark, path)
     return LoadResult(ref.logical_name, None, None, dropped)

@@ -207,3 +207,19 @@ def test_snapshot_supersedes_unfinished_period_loads(spark, ref):
     load_snapshot(spark, batch(spark), ref, NEW_STAMP)
     load_period(spark, spark.createDataFrame([(20, t(2023, 6, 1), "later")], FACT_SCHEMA), ref, NEW_STAMP)
     assert sorted(r.id for r in spark.table(ref.qualified).collect()) == [4, 7, 12, 12, 20]
+
+
+def test_upsert_rewrites_only_changed_months(spark, ref):
+    from tests.test_period_property import table_location
+
+    schema = "id bigint, p timestamp, version timestamp, v string"
+    old = [(1, t(2024, 1, 5), t(2024, 1, 5), "a"), (2, t(2024, 2, 5), t(2024, 2, 5), "b"), (5, t(2024, 5, 5), t(2024, 5, 5), "e")]
+    load_snapshot(spark, spark.createDataFrame(old, schema), ref, OLD_STAMP)
+    location = table_location(spark, ref)
+    may = list_dir(spark, f"{location}/partition_month=2024-05-01")
+    jan = list_dir(spark, f"{location}/partition_month=2024-01-01")
+    stale = [(1, t(2024, 1, 5), t(2023, 12, 1), "older"), (2, t(2024, 2, 5), t(2024, 2, 9), "b2")]
+    upsert_by_key(spark, spark.createDataFrame(stale, schema), ref, "id", "version", NEW_STAMP)
+    assert list_dir(spark, f"{location}/partition_month=2024-05-01") == may
+    assert list_dir(spark, f"{location}/partition_month=2024-01-01") == jan
+    assert {r.id: r.v for r in spark.table(ref.qualified).collect()} == {1: "a", 2: "b2", 5: "e"}
