@@ -9,9 +9,10 @@ greatest tuple of (op, tracked values) wins, NULL lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.model import quote
 from strata.operators.sequence import BUCKET, KEY, partition_for_sequence, with_neighbors
 
 DELETE_OP = "D"
@@ -149,34 +150,41 @@ def attach_versions(
     fact_time: str,
     version_key: str,
     attributes: list[str],
-    horizon: Column,
 ) -> DataFrame:
     """Point-in-time join: each fact gets the attributes of its key's version
-    valid at the fact's time; NULL when none covers it.
+    valid at the fact's time (``valid_from <= t < valid_to``); NULL when none.
 
-    Versions are spread over the UTC months they cover (up to ``horizon`` for
-    open versions) and joined on (key, month), so a hot key's facts split over
-    many join keys instead of meeting all versions in one task.
+    Facts and version starts are merged into one time-ordered stream per key,
+    and each fact takes the latest version start at or before it (carried
+    forward), so no fact is ever paired with more than one version. The stream
+    is partitioned by (key, UTC day); the last version of each day is chained
+    to later days per key, so a hot key spreads over many tasks.
     """
-    from strata.functions.time import month_start
-
-    tdtype = facts.schema[fact_time].dataType
-    vdtype = versions.schema["valid_from"].dataType
-    end_month = F.coalesce(month_start("valid_to", vdtype), horizon)
-    spread = versions.select(
-        F.col(version_key).alias("_vkey"),
-        "valid_from",
-        "valid_to",
-        *[F.col(a).alias(f"_v_{a}") for a in attributes],
-        F.explode(F.sequence(month_start("valid_from", vdtype), F.greatest(end_month, month_start("valid_from", vdtype)), F.expr("INTERVAL 1 MONTH"))).alias("_vmonth"),
+    vtype = versions.schema["valid_from"].dataType
+    facts_in = facts.where(F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull())
+    unmatched = facts.where(F.col(fact_key).isNull() | F.col(fact_time).isNull())
+    fact_struct = F.struct(*[F.col(quote(c)) for c in facts.columns])
+    version_struct = F.struct("valid_from", "valid_to", *attributes)
+    stream = facts_in.select(
+        F.col(fact_key).alias("_k"), F.col(fact_time).cast(vtype).alias("_t"), F.lit(1).alias("_kind"),
+        fact_struct.alias("_fact"), F.lit(None).cast(versions.select(version_struct).schema[0].dataType).alias("_v"),
+    ).unionByName(
+        versions.select(
+            F.col(version_key).alias("_k"), F.col("valid_from").alias("_t"), F.lit(0).alias("_kind"),
+            F.lit(None).cast(facts_in.select(fact_struct).schema[0].dataType).alias("_fact"), version_struct.alias("_v"),
+        )
     )
-    keyed = facts.withColumn("_fmonth", month_start(fact_time, tdtype))
-    t = F.col(fact_time)
-    cond = (
-        (keyed[fact_key] == spread["_vkey"])
-        & (keyed["_fmonth"] == spread["_vmonth"])
-        & (spread["valid_from"] <= t)
-        & (spread["valid_to"].isNull() | (t < spread["valid_to"]))
+    seq = partition_for_sequence(stream, ["_k"], "_t")
+    upto = Window.partitionBy(KEY, BUCKET).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seq = seq.withColumn("_in", F.last("_v", ignorenulls=True).over(upto))
+    last_of_day = seq.groupBy(KEY, BUCKET).agg(F.max_by("_v", F.when(F.col("_kind") == 0, F.col("_t"))).alias("_day_last"))
+    before = Window.partitionBy(KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_day.select(KEY, BUCKET, F.last("_day_last", ignorenulls=True).over(before).alias("_carried"))
+    hits = seq.where(F.col("_kind") == 1).join(carried, [KEY, BUCKET], "inner")
+    v = F.coalesce(F.col("_in"), F.col("_carried"))
+    covers = v.isNotNull() & (v["valid_to"].isNull() | (F.col("_t") < v["valid_to"]))
+    matched = hits.select(
+        "_fact.*", *[F.when(covers, v[a]).alias(a) for a in attributes]
     )
-    joined = keyed.join(spread, cond, "left")
-    return joined.select(*facts.columns, *[F.col(f"_v_{a}").alias(a) for a in attributes])
+    dtypes = {f.name: f.dataType for f in versions.schema.fields}
+    return matched.unionByName(unmatched.select(*facts.columns, *[F.lit(None).cast(dtypes[a]).alias(a) for a in attributes]))

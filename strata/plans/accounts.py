@@ -117,9 +117,7 @@ def payments_with_account_version(spark: SparkSession, data_dir: str) -> DataFra
         "id", "utc_created_dttm", "account_id", "amount"
     )
     versions = account_versions(_changes(spark, data_dir))
-    horizon_row = payments.agg(F.max(month_start("utc_created_dttm")).cast("string")).collect()[0][0]
-    horizon = F.lit(horizon_row).cast("date") if horizon_row else F.current_date()
-    return attach_versions(payments, versions, "account_id", "utc_created_dttm", "account_id", ACCOUNT_TRACKED, horizon)
+    return attach_versions(payments, versions, "account_id", "utc_created_dttm", "account_id", ACCOUNT_TRACKED)
 
 
 def dimension_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:

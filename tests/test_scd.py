@@ -121,3 +121,36 @@ def test_dimension_loads_in_slices(spark, sf001):
     want = scd1_current(scd1_state(feed, "account_id", "changed_at", ties))
     got = scd1_current(spark.table(cur.qualified).drop("utc_upload_dttm"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(got.columns).collect()), key=repr)
+
+
+def test_point_in_time_join_matches_brute_force(spark):
+    from strata.operators.scd import attach_versions
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    feed, facts = [], []
+    for k in (1, 2, 3):
+        n = 60 if k == 1 else 5
+        times = sorted({base + dt.timedelta(hours=rng.randrange(24 * 60)) for _ in range(n)})
+        for when in times:
+            op = "D" if rng.random() < 0.1 else "U"
+            feed.append((k, when, op, rng.choice(["a", "b", "c"]), "x", None))
+    for i in range(1500):
+        k = 1 if rng.random() < 0.6 else rng.choice([2, 3, 4, None])
+        when = None if rng.random() < 0.02 else base + dt.timedelta(minutes=rng.randrange(60 * 24 * 62))
+        facts.append((i, k, when))
+    facts += [(5000 + j, r[0], r[1]) for j, r in enumerate(feed[:20])]  # facts exactly at a change
+    versions = scd2_versions(spark.createDataFrame(feed, FEED_SCHEMA), "account_id", "changed_at", ["tier", "city"], "op")
+    got = attach_versions(spark.createDataFrame(facts, "id bigint, account_id bigint, ts timestamp"), versions, "account_id", "ts", "account_id", ["tier", "city"])
+    vs = [r for r in versions.collect()]
+    def lookup(k, when):
+        if k is None or when is None:
+            return (None, None)
+        w = when.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        for v in vs:
+            if v.account_id == k and v.valid_from <= w and (v.valid_to is None or w < v.valid_to):
+                return (v.tier, v.city)
+        return (None, None)
+    want = sorted(((i, k, lookup(k, w)) for i, k, w in facts), key=repr)
+    have = sorted(((r.id, r.account_id, (r.tier, r.city)) for r in got.collect()), key=repr)
+    assert have == want
