@@ -7,7 +7,10 @@ first: the batch is evaluated once, before the table is touched, and a batch
 that fails leaves the table unchanged.
 
 Loads assume one writer per table. Writing months and dropping stale ones
-are two steps; rerunning a load after a stop gives the same table.
+are two steps; rerunning a load after a stop gives the same table, and the
+new content of rewritten months is journaled first (see
+:mod:`strata.sinks.journal`), so a stop inside a commit is repaired by the
+next load of the table.
 """
 
 from __future__ import annotations
