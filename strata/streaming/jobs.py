@@ -187,7 +187,7 @@ def upsert_scd1_stream(
     key: str,
     time_col: str,
     tie_fields: list[str],
-    buckets: int = 64,
+    buckets: int = 32,
     once: bool = True,
 ) -> StreamingQuery:
     """Maintain a type 1 state from a change stream, merging each batch by key.
@@ -219,10 +219,12 @@ def upsert_scd1_stream(
             touched = sorted(r[0] for r in latest.select(STATE_BUCKET).distinct().collect())
             if not touched:
                 return
-            merged = latest
-            if path_exists(spark, state_path):
-                stored = spark.read.schema(latest.schema).parquet(state_path).where(F.col(STATE_BUCKET).isin(touched))
-                merged = merge_scd1_state(stored, latest, key, tie_fields).withColumn(STATE_BUCKET, bucket)
+            if not path_exists(spark, state_path):
+                # Nothing stored yet: a replay of this batch rebuilds everything.
+                rewrite(latest, touched)
+                return
+            stored = spark.read.schema(latest.schema).parquet(state_path).where(F.col(STATE_BUCKET).isin(touched))
+            merged = merge_scd1_state(stored, latest, key, tie_fields).withColumn(STATE_BUCKET, bucket)
             journaled, entry = record(spark, state_path, merged, touched)
             rewrite(journaled, touched)
             finish(spark, entry)
