@@ -79,3 +79,29 @@ def test_drop_files_stream_resumes_without_repeating(spark):
     ids = sorted(r.id for r in spark.read.parquet(out).collect())
     assert ids == [1, 2, 3, 4]
     assert [r.line for r in spark.read.parquet(bad).collect()] == ["{broken"]
+
+
+def test_hourly_counts_drop_rows_behind_the_watermark(spark):
+    import datetime as dt
+    import time
+
+    utc = dt.timezone.utc
+    src, out, ck = new_dir(spark, "src"), new_dir(spark, "out"), new_dir(spark, "ck")
+    schema = "id bigint, utc_created_dttm timestamp"
+    arrivals = [
+        [(1, dt.datetime(2024, 3, 1, 10, 5, tzinfo=utc)), (2, dt.datetime(2024, 3, 1, 10, 50, tzinfo=utc))],
+        [(3, dt.datetime(2024, 3, 1, 13, 10, tzinfo=utc)), (4, None)],
+        [(6, dt.datetime(2024, 3, 1, 16, 0, tzinfo=utc))],
+        [(5, dt.datetime(2024, 3, 1, 10, 30, tzinfo=utc))],
+    ]
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/batch{i}")
+        time.sleep(1.1)
+    stream = jobs.file_stream(spark, f"{src}/*", schema, max_files_per_trigger=1)
+    jobs.run_to_end(jobs.windowed_counts(stream, "utc_created_dttm", "1 hour", "1 hour", out, ck))
+    counts = {r.window_start.hour: r.n_payments for r in spark.read.parquet(out).collect()}
+    # A batch judges lateness by the watermark its predecessor reached: row 5
+    # arrives when that is 12:10, so 10:00-11:00 keeps its two rows.
+    assert counts[10] == 2
+    assert counts.get(13) == 1
+    assert 16 not in counts
