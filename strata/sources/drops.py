@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strata.model import TableRef
 from strata.operators.drops import drop_date, parse_drop_records
 from strata.operators.window import DEFAULT_TIME_COLUMN, filter_window
+from strata.workspace import stage
 
 
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -82,6 +83,38 @@ def read_drops(
     return filter_window(records, start, end, column)
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """Names that differ case-insensitively: later ones that collide get ``_2``, ``_3``..."""
+    seen: dict[str, int] = {}
+    out = []
+    for name in names:
+        key = name.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(name if seen[key] == 1 else f"{name}_{seen[key]}")
+    return out
+
+
+def _infer_json(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Read JSON with an inferred schema whose keys may differ only in case.
+
+    Keys such as ``id`` and ``ID`` become two columns, which Spark rejects while
+    names are compared case-insensitively. The read is evaluated with
+    case-sensitive names, colliding columns are renamed by position, and the
+    result is staged, so later steps read plain, uniquely named columns. The
+    session setting is changed only for this read (not thread-safe).
+    """
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df = spark.read.json(folders)
+        df = df.toDF(*distinct_names(df.columns)).withColumn("drop_path", _relative_drop_path(F.col("_metadata.file_path")))
+        staged, _ = stage(spark, df, "inferred-drops")
+    finally:
+        spark.conf.set(setting, before)
+    return staged
+
+
 def read_drops_inferred(spark: SparkSession, root: str, ref: TableRef, start=None, end=None, column: str = DEFAULT_TIME_COLUMN) -> DataFrame:
     """Read drops letting Spark infer the schema (an extra pass over the files).
 
@@ -92,8 +125,7 @@ def read_drops_inferred(spark: SparkSession, root: str, ref: TableRef, start=Non
     folders = drop_folders(spark, root, ref)
     if not folders:
         return spark.createDataFrame([], "drop_path string")
-    df = spark.read.json(folders).withColumn("_file", F.col("_metadata.file_path"))
-    df = df.withColumn("drop_path", _relative_drop_path(F.col("_file"))).drop("_file")
+    df = _infer_json(spark, folders)
     if column in df.columns:
         from pyspark.sql import types as T
 
