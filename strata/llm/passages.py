@@ -57,59 +57,58 @@ def _deal(width: int, buckets: int):
     return run
 
 
-def _later_holders(rows: pa.Table) -> pa.Table:
-    """The windows of a bucket that a smaller document also holds, by document."""
-    docs, hashes = postings.unpack(rows)
-    if not rows["settled"][0].as_py():
-        docs, hashes, first = postings.first_holders(docs, hashes)
-        docs, hashes = docs[docs != first], hashes[docs != first]
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, int)
-    stops = np.append(starts[1:], len(docs))
-    return pa.table(
-        {
-            "repeat_of": pa.array(docs[starts], pa.int64()),
-            "windows": pa.array([hashes[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
-        }
-    )
+def _later_holders(groups: int):
+    """The windows of a bucket that a smaller document also holds, sent to each document's group."""
 
+    def run(rows: pa.Table) -> pa.Table:
+        docs, hashes = postings.unpack(rows)
+        if not rows["settled"][0].as_py():
+            docs, hashes, first = postings.first_holders(docs, hashes)
+            docs, hashes = docs[docs != first], hashes[docs != first]
+        return pa.Table.from_batches(postings.pack(docs, hashes, postings.owners(docs, groups), settled=True), postings.ARROW)
 
-def _cut(width: int, columns: list[str], schema: pa.Schema):
-    """Mark the words under repeated windows and join the others."""
+    return run
 
-    def intervals(covered: np.ndarray) -> list[dict[str, int]]:
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
-        return [{"start": int(a), "stop": int(b)} for a, b in edges.reshape(-1, 2)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text, repeats = batch.column(batch.schema.get_field_index("_words_of")), batch.column(batch.schema.get_field_index("_windows"))
-            offsets, data = text_buffers(text)
-            for row, sizes, words in hashed_words(text):
-                found, _, starts = windows(words, sizes, width)
-                begins = np.cumsum(sizes) - sizes
-                n_words, n_removed, kept, removed = [], [], [], []
-                for i, (begin, size) in enumerate(zip(begins.tolist(), sizes.tolist())):
-                    tokens = data[offsets[row + i] : offsets[row + i + 1]].tobytes().split()
-                    covered = np.zeros(size, np.int8)
-                    marks = repeats[row + i].as_py()
-                    if marks:
-                        a, b = np.searchsorted(starts, [begin, begin + size])
-                        hit = starts[a:b][np.isin(found[a:b], np.frombuffer(b"".join(marks), np.uint64))] - begin
-                        change = np.zeros(size + width + 1, np.int64)
-                        np.add.at(change, hit, 1)
-                        np.add.at(change, hit + width, -1)
-                        covered = (np.cumsum(change)[:size] > 0).astype(np.int8)
-                        tokens = [t for t, c in zip(tokens, covered.tolist()) if not c]
-                    n_words.append(size)
-                    n_removed.append(int(covered.sum()))
-                    kept.append(b" ".join(tokens))
-                    removed.append(intervals(covered) if marks else [])
-                out = batch.select(columns).slice(row, len(sizes))
-                made = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary())]
-                made.append(pa.array(removed, schema.field("removed").type))
-                yield pa.RecordBatch.from_arrays([*out.columns, *made], names=[*columns, "n_words", "n_removed", "kept", "removed"])
+def _intervals(covered: np.ndarray) -> list[dict[str, int]]:
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
+    return [{"start": int(a), "stop": int(b)} for a, b in edges.reshape(-1, 2)]
+
+
+def _cut(width: int, doc_id: str, text: str, columns: list[str], schema: pa.Schema):
+    """Mark the words of a group of documents under repeated windows and join the others."""
+
+    def run(docs: pa.Table, rows: pa.Table) -> pa.Table:
+        docs = docs.select(columns).combine_chunks()
+        holders, repeats = postings.unpack(rows)
+        order = np.argsort(holders, kind="stable")
+        holders, repeats = holders[order], repeats[order]
+        ids = docs[doc_id].to_pylist()
+        texts = docs[text].combine_chunks()
+        texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+        offsets, data = text_buffers(texts)
+        made = {name: [] for name in ("n_words", "n_removed", "kept", "removed")}
+        for row, sizes, words in hashed_words(texts):
+            found, _, starts = windows(words, sizes, width)
+            begins = np.cumsum(sizes) - sizes
+            for i, (begin, size) in enumerate(zip(begins.tolist(), sizes.tolist()), row):
+                tokens = data[offsets[i] : offsets[i + 1]].tobytes().split()
+                covered = np.zeros(0, np.int8)
+                own = slice(*np.searchsorted(holders, [ids[i], ids[i] + 1])) if ids[i] is not None else slice(0, 0)
+                if own.stop > own.start:
+                    a, b = np.searchsorted(starts, [begin, begin + size])
+                    hit = starts[a:b][np.isin(found[a:b], repeats[own])] - begin
+                    change = np.zeros(size + width + 1, np.int64)
+                    np.add.at(change, hit, 1)
+                    np.add.at(change, hit + width, -1)
+                    covered = (np.cumsum(change)[:size] > 0).astype(np.int8)
+                    tokens = [t for t, c in zip(tokens, covered.tolist()) if not c]
+                made["n_words"].append(size)
+                made["n_removed"].append(int(covered.sum()))
+                made["kept"].append(b" ".join(tokens))
+                made["removed"].append(_intervals(covered))
+        columns_made = [pa.array(values, schema.field(name).type) for name, values in made.items()]
+        return pa.Table.from_arrays([*docs.columns, *columns_made], names=schema.names)
 
     return run
 
@@ -133,10 +132,7 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     buckets = postings.bucket_count(docs, text)
     keyed = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long"), F.col(text))
     dealt = keyed.mapInArrow(_deal(width, buckets), postings.SCHEMA)
-    repeats = dealt.groupBy("bucket", "settled").applyInArrow(_later_holders, "repeat_of long, windows binary")
-    repeats = repeats.groupBy("repeat_of").agg(F.collect_list("windows").alias("_windows"))
-    joined = docs.join(repeats, F.col(doc_id).cast("long") == F.col("repeat_of"), "left").drop("repeat_of")
-    joined = joined.withColumn("_words_of", F.col(text))
+    repeats = dealt.groupBy("bucket", "settled").applyInArrow(_later_holders(buckets), postings.SCHEMA)
     removed = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
     schema = T.StructType(
         [
@@ -147,5 +143,7 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             T.StructField("removed", removed),
         ]
     )
-    cut = joined.mapInArrow(_cut(width, docs.columns, to_arrow_schema(schema)), schema)
+    group = F.coalesce(postings.owner(doc_id, buckets), F.pmod(F.xxhash64(text), F.lit(buckets)))
+    cut = _cut(width, doc_id, text, docs.columns, to_arrow_schema(schema))
+    cut = docs.groupBy(group.alias("_group")).cogroup(repeats.groupBy("bucket")).applyInArrow(cut, schema)
     return cut.select(*docs.columns, "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"), "removed")

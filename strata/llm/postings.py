@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SCHEMA = "bucket long, settled boolean, docs binary, counts binary, hashes binary"
-_ARROW = pa.schema(
+ARROW = pa.schema(
     [("bucket", pa.int64()), ("settled", pa.bool_()), ("docs", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())]
 )
 #: Bytes of text for each bucket: a bucket then holds some two million hashes.
@@ -28,6 +28,21 @@ def bucket_count(docs: DataFrame, text: str = "text") -> int:
     return max(8, -(-int(size) // BUCKET_BYTES))
 
 
+def owners(docs: np.ndarray, groups: int) -> np.ndarray:
+    """The group of documents that each document belongs to."""
+    bits = docs.view(np.uint64)
+    bits = bits ^ (bits >> np.uint64(5)) ^ (bits >> np.uint64(11)) ^ (bits >> np.uint64(23))
+    return bits.view(np.int64) % groups
+
+
+def owner(doc_id: str, groups: int) -> F.Column:
+    """``owners`` as a column; a row without an id goes by its other content, which is up to the caller."""
+    bits = F.col(doc_id).cast("long")
+    for shift in (5, 11, 23):
+        bits = bits.bitwiseXOR(F.shiftrightunsigned(F.col(doc_id).cast("long"), shift))
+    return F.pmod(bits, F.lit(groups))
+
+
 def pack(docs: np.ndarray, hashes: np.ndarray, buckets: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
     """One row for each bucket met; ``docs`` has the document of each hash."""
     if not len(hashes):
@@ -50,7 +65,7 @@ def pack(docs: np.ndarray, hashes: np.ndarray, buckets: np.ndarray, settled: boo
             pa.array([lengths[a:b].tobytes() for a, b in zip(run_cuts[:-1], run_cuts[1:])], pa.binary()),
             pa.array([hashes[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
         ],
-        schema=_ARROW,
+        schema=ARROW,
     )
 
 
