@@ -120,15 +120,25 @@ def _deal(width: int, percent: int, buckets: int):
     return run
 
 
-def _candidates(rows: pa.Table) -> pa.Table:
-    """Every holder of a signature with the smallest one."""
-    docs, keys = postings.unpack(rows)
-    if rows["settled"][0].as_py():
-        pairs = np.stack([docs, keys.view(np.int64)])
-    else:
-        docs, _, first = postings.first_holders(docs, keys)
-        pairs = np.unique(np.stack([docs, first])[:, docs != first], axis=1)
-    return pa.table({"a": pa.array(pairs[0], pa.int64()), "b": pa.array(pairs[1], pa.int64())})
+def _candidates(groups: int):
+    """Every holder of a signature with the smallest one, sent to the holder's group of documents."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        docs, keys = postings.unpack(rows)
+        if rows["settled"][0].as_py():
+            first = keys.view(np.int64)
+        else:
+            docs, _, first = postings.first_holders(docs, keys)
+            docs, first = np.unique(np.stack([docs, first])[:, docs != first], axis=1)
+        return pa.Table.from_batches(postings.pack(docs, first.view(np.uint64), postings.owners(docs, groups), settled=True), postings.ARROW)
+
+    return run
+
+
+def _distinct_pairs(rows: pa.Table) -> pa.Table:
+    docs, first = postings.unpack(rows)
+    a, b = np.unique(np.stack([docs, first.view(np.int64)]), axis=1)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _sets(width: int):
@@ -214,7 +224,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     named = own.where(F.col("doc_id").isNotNull())
     buckets = postings.bucket_count(docs, text)
     dealt = named.mapInArrow(_deal(width, percent, buckets), postings.SCHEMA)
-    chains = components(dealt.groupBy("bucket", "settled").applyInArrow(_candidates, "a long, b long"))
+    pairs = dealt.groupBy("bucket", "settled").applyInArrow(_candidates(buckets), postings.SCHEMA)
+    chains = components(pairs.groupBy("bucket").applyInArrow(_distinct_pairs, "a long, b long"))
     chains = chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
 
     members = named.join(chains, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("chain"), "text")
