@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact, overlap, passages
+from strata.llm import bpe, exact, overlap, packing, passages
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +33,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, by four-word shingles at 85 percent."""
     return overlap.near_copies(_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that these decode to."""
+    ranks = bpe.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    ids = bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    digests = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    return bpe.decode(ids, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digests.alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    placed = packing.pack(_table(spark, data_dir, "documents"), _tokenizer(packing.TOKENIZER), keep_ids=False)
+    return placed.select("doc_id", F.col("piece").cast("int"), "start", "length", "ids_crc32", "sequence_id", "offset")
