@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, overlap, packing, passages
+from strata.llm import bpe, exact, overlap, neighbours, packing, passages, pitman_yor, toxicity
 
 
 def _tokenizer(name: str) -> str:
@@ -49,3 +49,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     placed = packing.pack(_table(spark, data_dir, "documents"), _tokenizer(packing.TOKENIZER), keep_ids=False)
     return placed.select("doc_id", F.col("piece").cast("int"), "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows with the largest inner product for every 20th embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def fold(doc_id: str, folds: int) -> F.Column:
+    """The fold of a document, from its id alone."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is; every third fold is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(fold("doc_id", 3) != 1)
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document; every fifth fold is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = pitman_yor.score(docs, docs.where(fold("doc_id", 5) != 1))
+    return scores.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scores.columns[1:])

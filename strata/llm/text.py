@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 SLICE = 2 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For words of letters and digits alone: every other ASCII byte parts them.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -49,9 +51,9 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def _hash_piece(data: np.ndarray, row_starts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, row_starts: np.ndarray, lower: bool, parting: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of ``data`` and where they start; no word spans a row start."""
-    inside = ~SPACE[data]
+    inside = ~parting[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     row_starts = row_starts[row_starts < len(data)]
@@ -63,14 +65,19 @@ def _hash_piece(data: np.ndarray, row_starts: np.ndarray, lower: bool) -> tuple[
     longest = int(place.max()) + 1
     places = _PLACE if longest <= len(_PLACE) else _noise(longest, 1 << 30)
     values = (_LOWER if lower else _LETTER)[data[starts[0] :]] * places[place]
+    if parting is not SPACE:
+        values[~inside[starts[0] :]] = 0
+    if prefix:
+        values[place >= prefix] = 0
     return mix(np.add.reduceat(values, starts - starts[0])), starts
 
 
-def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(column: pa.Array, lower: bool = False, parting: np.ndarray = SPACE, prefix: int = 0) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, words per row, word hashes)`` for consecutive slices of rows.
 
     ``lower`` reads A-Z as a-z. A text longer than a slice is hashed piece by
-    piece, cut between words, and comes alone.
+    piece, cut between words, and comes alone. ``parting`` says which bytes
+    part words; with ``prefix``, only so many bytes of each word count.
     """
     offsets, data = text_buffers(column)
     row, rows = 0, len(column)
@@ -78,7 +85,7 @@ def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, n
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE, "right")) - 1)
         lo, hi = int(offsets[row]), int(offsets[stop])
         if hi - lo <= SLICE:
-            hashes, starts = _hash_piece(data[lo:hi], offsets[row:stop] - lo, lower)
+            hashes, starts = _hash_piece(data[lo:hi], offsets[row:stop] - lo, lower, parting, prefix)
             ends = np.searchsorted(starts, offsets[row : stop + 1] - lo)
             yield row, np.diff(ends), hashes
         else:
@@ -90,7 +97,7 @@ def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, n
                     cut = cut + int(gap[0]) if len(gap) else min(cut + SLICE, hi)
                     if len(gap):
                         break
-                pieces.append(_hash_piece(data[lo:cut], np.zeros(1, np.int64), lower)[0])
+                pieces.append(_hash_piece(data[lo:cut], np.zeros(1, np.int64), lower, parting, prefix)[0])
                 lo = cut
             hashes = np.concatenate(pieces)
             yield row, np.array([len(hashes)]), hashes
