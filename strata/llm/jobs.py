@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, overlap, neighbours, packing, passages, pitman_yor, toxicity
+from strata.llm import bpe, exact, licences, neighbours, overlap, packing, passages, pitman_yor, shards, toxicity
+from strata.workspace import new_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -77,3 +78,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     scores = pitman_yor.score(docs, docs.where(fold("doc_id", 5) != 1))
     return scores.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *scores.columns[1:])
+
+
+def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of every document that states a licence."""
+    docs = _table(spark, data_dir, "documents")
+    return licences.scan(docs, licences.train(docs))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled binary shards to a new shared folder and list the sequences."""
+    docs = _table(spark, data_dir, "documents")
+    return shards.write_shards(docs, _tokenizer(packing.TOKENIZER), new_dir(spark, "shards"))
