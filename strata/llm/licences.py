@@ -30,6 +30,7 @@ TEMPLATES = {
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC": ("Licensed under CC BY-NC 4.0.", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "Proprietary": ("All rights reserved.", "This software is proprietary and confidential; unauthorised copying is prohibited"),
 }
 FAMILIES = tuple(TEMPLATES)
 #: Documents whose paragraphs serve as examples of other text, at most.
@@ -81,7 +82,8 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     texts, family = _examples(other)
     found = list(_features(pa.array(texts)))
     rows_, hashes = np.concatenate([f + r for f, _, r, _ in found]), np.concatenate([h for *_, h in found])
-    features = np.unique(hashes[np.isin(rows_, np.flatnonzero(family))])
+    statements = pa.array([s for group in TEMPLATES.values() for s in group])
+    features = np.unique(np.concatenate([h for *_, h in _features(statements)]))
     place = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
     known = features[place] == hashes
     counts = np.zeros((len(texts), len(features)), np.float32)
