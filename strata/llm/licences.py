@@ -75,8 +75,8 @@ def _examples(other: list[str]) -> tuple[list[str], np.ndarray]:
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from the templates and from paragraphs of at most ``sample`` documents."""
-    rows = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = rows.select(F.element_at(F.split("text", "\\n"), 1).alias("line")).select(F.substring("line", 1, 400).alias("line"))
+    line = F.substring(F.substring_index("text", "\n", 1), 1, 400).alias("line")
+    rows = docs.where("text is not null").select("doc_id", line).orderBy(F.xxhash64("doc_id"), "doc_id", "line").limit(sample)
     named = [s.lower() for group in TEMPLATES.values() for s in group]
     other = [r.line for r in rows.collect() if r.line.strip() and not any(n in r.line.lower() for n in named)]
     texts, family = _examples(other)
