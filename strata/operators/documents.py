@@ -20,7 +20,7 @@ def copy_groups(df: DataFrame, id_col: str) -> DataFrame:
 
     Returns one row per group with the group's content, its smallest id in
     text order as ``id_col`` and its size as ``n_copies``. The grouping is a
-    hash aggregate with a partial step, so a group of many copies is reduced
+    partial aggregate with a partial step, so a group of many copies is reduced
     in every task before the shuffle.
     """
     content = [c for c in df.columns if c != id_col]

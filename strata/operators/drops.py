@@ -4,13 +4,16 @@ A drop line is meant to hold one JSON object; it may also hold a one-line JSON
 array of objects (one record per element), or be blank, cut off or not JSON.
 Parsing uses Spark's VARIANT functions (``try_parse_json`` and friends), so
 it runs inside the JVM without a Python UDF and never fails a job on a bad
-line: bad lines simply give no record.
+line: bad lines simply give no record. A line must hold exactly one JSON value,
+so text after it makes the line bad. An object that repeats a key is bad too,
+because JSON leaves open which of the values counts.
 
 Record fields follow the declared schema. Keys match case-sensitively, extra
 keys are ignored, a missing key or JSON null gives NULL. An id must be a JSON
 integer. A record time must be ISO-8601 text (see
 :func:`strata.functions.time.parse_iso_instant`); numbers give NULL. An amount
-may be a number or numeric text and is read exactly to cents.
+may be a number or numeric text and is read exactly to cents. Booleans are
+neither ids nor amounts.
 """
 
 from __future__ import annotations
@@ -33,7 +36,11 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     An array counts as an array of objects only when every element is an
     object; otherwise the line is ``not_json``, like a JSON scalar.
     """
-    v = F.try_parse_json(F.col(line_col))
+    # The parser stops after the first value. Within an array that ends in the
+    # line's own hash, anything after that value shows.
+    mark = F.xxhash64(line_col)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(","), mark.cast("string"), F.lit("]")))
+    v = F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
     # A line that parses is an object or an array exactly when its first
     # non-blank character is a brace or a bracket; only array elements need a
     # look inside.
@@ -70,13 +77,14 @@ def record_fields(rec: Column) -> dict[str, Column]:
     id_v = F.variant_get(rec, "$.id", "variant")
     created_v = F.variant_get(rec, "$.utc_created_dttm", "variant")
     created_text = F.when(F.schema_of_variant(created_v) == "STRING", F.variant_get(created_v, "$", "string"))
+    number = lambda name, kind: F.when(F.schema_of_variant(F.variant_get(rec, f"$.{name}", "variant")) != "BOOLEAN", F.try_variant_get(rec, f"$.{name}", kind))
     return {
         "id": F.when(F.schema_of_variant(id_v).rlike(_INTEGRAL), F.try_variant_get(id_v, "$", "bigint")),
         "utc_created_dttm": parse_iso_instant(created_text),
-        "account_id": F.try_variant_get(rec, "$.account_id", "bigint"),
+        "account_id": number("account_id", "bigint"),
         "store_code": F.try_variant_get(rec, "$.store_code", "string"),
         "status": F.try_variant_get(rec, "$.status", "string"),
-        "amount": F.try_variant_get(rec, "$.amount", "decimal(12,2)"),
+        "amount": number("amount", "decimal(12,2)"),
         "currency": F.try_variant_get(rec, "$.currency", "string"),
         "note": F.try_variant_get(rec, "$.note", "string"),
     }

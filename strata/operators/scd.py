@@ -4,7 +4,8 @@ Type 1 keeps the latest attributes per key. Type 2 keeps one row per version
 with half-open validity ``[valid_from, valid_to)``; ``valid_to`` is NULL for
 the open version. Feeds may arrive out of order and with resends; rows with a
 NULL effective time are ignored, and among rows sharing key and time the
-greatest tuple of (op, tracked values) wins, NULL lowest.
+greatest tuple of (op, tracked values) wins, NULL lowest. A key is one column
+name or a list of them.
 """
 
 from __future__ import annotations
@@ -16,19 +17,24 @@ from strata.model import quote
 from strata.operators.sequence import BUCKET, KEY, partition_for_sequence, with_neighbors
 
 DELETE_OP = "D"
+Key = str | list[str]
 
 
-def _one_per_instant(changes: DataFrame, key: str, time_col: str, fields: list[str], bucket: Column | None = None) -> DataFrame:
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _one_per_instant(changes: DataFrame, key: Key, time_col: str, fields: list[str], bucket: Column | None = None) -> DataFrame:
     """One row per (key, time): the greatest ``fields`` tuple, NULL lowest.
 
     The rows are partitioned by (key, day) first, so this grouping and the
     windows that follow share one shuffle.
     """
-    rows = partition_for_sequence(changes.where(F.col(time_col).isNotNull()), [key], time_col, bucket)
+    rows = partition_for_sequence(changes.where(F.col(time_col).isNotNull()), _names(key), time_col, bucket)
     return (
-        rows.groupBy(KEY, BUCKET, key, time_col)
+        rows.groupBy(KEY, BUCKET, *_names(key), time_col)
         .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_s"))
-        .select(KEY, BUCKET, key, time_col, *[F.col(f"_s.{c}").alias(c) for c in fields])
+        .select(KEY, BUCKET, *_names(key), time_col, *[F.col(f"_s.{c}").alias(c) for c in fields])
     )
 
 
@@ -41,7 +47,7 @@ def _same(cols: list[str]) -> Column:
 
 def scd2_versions(
     changes: DataFrame,
-    key: str,
+    key: Key,
     time_col: str,
     tracked: list[str],
     op_col: str | None = None,
@@ -62,10 +68,10 @@ def scd2_versions(
     if op_col:
         prev_closed = prev_closed | (F.col(f"prev_{op_col}") == DELETE_OP)
     opens = ~is_delete & (prev_closed | ~_same(tracked))
-    edges = seq.where(opens | is_delete).select(KEY, BUCKET, key, time_col, *tracked, opens.alias("_opens"))
+    edges = seq.where(opens | is_delete).select(KEY, BUCKET, *_names(key), time_col, *tracked, opens.alias("_opens"))
     ends = with_neighbors(edges, time_col, [], prev=False)
     return ends.where("_opens").select(
-        key,
+        *_names(key),
         *tracked,
         F.col(time_col).alias("valid_from"),
         F.col(f"next_{time_col}").alias("valid_to"),
@@ -76,41 +82,39 @@ def scd2_versions(
 def scd2_merge(
     dimension: DataFrame,
     changes: DataFrame,
-    key: str,
+    key: Key,
     time_col: str,
     tracked: list[str],
     op_col: str | None = None,
 ) -> DataFrame:
-    """Apply a later slice of the feed to a stored type 2 dimension.
-
-    The open version of every key in the slice re-enters the computation as an
-    opening row at its ``valid_from``; the slice then closes it on a change or
-    a delete, or extends it when values stay equal. Closed versions and keys
-    not in the slice pass through untouched. The slice must lie after the
-    stored versions, so loads split by time equal one load.
+    """Apply a slice of the feed to a stored type 2 dimension.
+
+    Stored versions that reach into a key's slice re-enter the computation as
+    feed rows: one that opens each version and, if it has ended, one that
+    closes it. Versions that ended before the slice and keys without changes
+    pass through untouched. Loads split by time thus equal one load, and a
+    slice that is loaded again changes nothing. A late row between two slices
+    takes effect, though rows that changed nothing at their time are not kept.
     """
-    keys = changes.where(F.col(time_col).isNotNull()).select(F.col(key).alias("_key")).distinct()
-    current = dimension.where(F.col("is_current"))
-    open_versions = current.join(keys, current[key].eqNullSafe(keys["_key"]), "left_semi")
-    reopened = open_versions.select(
-        key,
-        F.col("valid_from").alias(time_col),
-        *([F.lit("I").alias(op_col)] if op_col else []),
-        *tracked,
-    )
-    fields = [key, time_col, *([op_col] if op_col else []), *tracked]
-    feed = changes.select(fields).unionByName(reopened.select(fields))
-    recomputed = scd2_versions(feed, key, time_col, tracked, op_col)
-    reopened_keys = open_versions.select(F.col(key).alias("_rkey"), F.col("valid_from").alias("_rfrom"))
-    kept = dimension.join(
-        reopened_keys,
-        dimension[key].eqNullSafe(reopened_keys["_rkey"]) & (dimension["valid_from"] == reopened_keys["_rfrom"]),
-        "left_anti",
-    )
-    return kept.unionByName(recomputed.select(dimension.columns))
+    keys = _names(key)
+    slices = changes.where(F.col(time_col).isNotNull()).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min(time_col).alias("_first"))
+    reaches = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_first"))
+    for k in keys:
+        reaches = reaches & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    reopened = dimension.join(slices, reaches, "left_semi")
+    fields = [*keys, time_col, *([op_col] if op_col else []), *tracked]
+    op = lambda value: [F.lit(value).alias(op_col)] if op_col else []
+    feed = changes.select(fields).unionByName(reopened.select(*keys, F.col("valid_from").alias(time_col), *op("I"), *tracked))
+    if op_col:
+        # Where the next version opens at once, its opening row outranks this delete.
+        ended = reopened.where(F.col("valid_to").isNotNull())
+        none = [F.lit(None).cast(dimension.schema[c].dataType).alias(c) for c in tracked]
+        feed = feed.unionByName(ended.select(*keys, F.col("valid_to").alias(time_col), *op(DELETE_OP), *none))
+    recomputed = scd2_versions(feed, keys, time_col, tracked, op_col)
+    return dimension.join(slices, reaches, "left_anti").unionByName(recomputed.select(dimension.columns))
 
 
-def scd1_state(changes: DataFrame, key: str, time_col: str, tie_fields: list[str], updated_col: str = "updated_at") -> DataFrame:
+def scd1_state(changes: DataFrame, key: Key, time_col: str, tie_fields: list[str], updated_col: str = "updated_at") -> DataFrame:
     """Latest row per key (deletes included), ties broken by the greatest ``tie_fields``.
 
     The result is the mergeable state of a type 1 table: merging two states
@@ -119,15 +123,15 @@ def scd1_state(changes: DataFrame, key: str, time_col: str, tie_fields: list[str
     """
     latest = (
         changes.where(F.col(time_col).isNotNull())
-        .groupBy(key)
+        .groupBy(*_names(key))
         .agg(F.max(F.struct(F.col(time_col), *[F.col(c) for c in tie_fields])).alias("_s"))
     )
-    return latest.select(key, *[F.col(f"_s.{c}").alias(c) for c in tie_fields], F.col(f"_s.{time_col}").alias(updated_col))
+    return latest.select(*_names(key), *[F.col(f"_s.{c}").alias(c) for c in tie_fields], F.col(f"_s.{time_col}").alias(updated_col))
 
 
-def merge_scd1_state(state: DataFrame, batch: DataFrame, key: str, tie_fields: list[str], updated_col: str = "updated_at") -> DataFrame:
+def merge_scd1_state(state: DataFrame, batch: DataFrame, key: Key, tie_fields: list[str], updated_col: str = "updated_at") -> DataFrame:
     """Upsert a batch's state into a stored state: a row replaces the stored one only if later."""
-    cols = [key, *tie_fields, updated_col]
+    cols = [*_names(key), *tie_fields, updated_col]
     return scd1_state(state.select(cols).unionByName(batch.select(cols)), key, updated_col, tie_fields, updated_col).select(cols)
 
 
@@ -146,9 +150,9 @@ def as_of(versions: DataFrame, at: Column) -> DataFrame:
 def attach_versions(
     facts: DataFrame,
     versions: DataFrame,
-    fact_key: str,
+    fact_key: Key,
     fact_time: str,
-    version_key: str,
+    version_key: Key,
     attributes: list[str],
 ) -> DataFrame:
     """Point-in-time join: each fact gets the attributes of its key's version

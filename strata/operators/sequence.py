@@ -16,16 +16,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from strata.functions.time import utc_date
+from pyspark.sql import types as T
 
 KEY = "_seq_key"
 BUCKET = "_seq_bucket"
 
 
-def day_bucket(df: DataFrame, order_col: str) -> Column:
-    """Default bucket: the UTC day of the ordering column."""
-    return utc_date(order_col, df.schema[order_col].dataType)
+def time_bucket(df: DataFrame, order_col: str) -> Column:
+    """Default bucket: the hour of the ordering column, or the day of a date.
+
+    A key's busiest hour is the most that one task gets, and the chain over
+    buckets has one row for each hour at most.
+    """
+    return F.col(order_col) if isinstance(df.schema[order_col].dataType, T.DateType) else F.date_trunc("hour", order_col)
 
 
 def partition_for_sequence(df: DataFrame, keys: list[str], order_col: str, bucket: Column | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def partition_for_sequence(df: DataFrame, keys: list[str], order_col: str, bucke
     of ``(key, bucket)`` and the windows reuse it.
     """
     out = df.withColumns(
-        {KEY: F.struct(*[F.col(k) for k in keys]), BUCKET: bucket if bucket is not None else day_bucket(df, order_col)}
+        {KEY: F.struct(*[F.col(k) for k in keys]), BUCKET: bucket if bucket is not None else time_bucket(df, order_col)}
     )
     return out.repartition(KEY, BUCKET)
 

@@ -12,7 +12,7 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "utc_updated_
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows tied on key and version must be copies; any one of them is kept. This
-    is a hash aggregate with a partial step, so each task reduces its own
+    is a partial aggregate with a partial step, so each task reduces its own
     versions before the shuffle; a key with many versions stays cheap.
     """
     cols = df.columns

@@ -1,8 +1,8 @@
 """Time windows on a business-time column.
 
 The predicates compare the bare column with typed literals, so Spark pushes
-them into the Parquet scan (``PushedFilters``) and, for partitioned tables with
-a month partition, a matching ``partition_month`` range prunes partitions.
+them into the Parquet scan (``PushedFilters``). ``filter_months`` adds the
+matching ``partition_month`` range, which prunes partitions.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.time import instant_literal, is_date_only, to_utc_datetime
+from strata.model import PARTITION_COLUMN
 
 DEFAULT_TIME_COLUMN = "utc_created_dttm"
 
@@ -36,7 +38,10 @@ def filter_window(df: DataFrame, start=None, end=None, column: str = DEFAULT_TIM
     c = F.col(column)
     out = df
     if start is not None:
-        out = out.where(c >= instant_literal(start, dtype))
+        first = to_utc_datetime(start)
+        if isinstance(dtype, T.DateType) and first.time() != dt.time():
+            first += dt.timedelta(days=1)  # that day began before the bound
+        out = out.where(c >= instant_literal(first, dtype))
     if end is not None:
         if is_date_only(end):
             next_day = to_utc_datetime(end) + dt.timedelta(days=1)
@@ -46,6 +51,16 @@ def filter_window(df: DataFrame, start=None, end=None, column: str = DEFAULT_TIM
     return out
 
 
+def filter_months(df: DataFrame, start=None, end=None) -> DataFrame:
+    """Keep the month partitions that a window on the partitioning time can touch."""
+    out, month = df, F.col(PARTITION_COLUMN)
+    if start is not None:
+        out = out.where(month >= F.lit(to_utc_datetime(start).date().replace(day=1)))
+    if end is not None:
+        out = out.where(month <= F.lit(to_utc_datetime(end).date().replace(day=1)))
+    return out
+
+
 def rows_for_day(df: DataFrame, day, column: str = DEFAULT_TIME_COLUMN) -> DataFrame:
     """Rows whose time lies in the UTC day ``day``: ``[day, day + 1)``."""
     dtype = _dtype(df, column)

@@ -61,9 +61,9 @@ def restore_ods(spark: SparkSession, run: Run, data_dir: str) -> TableRef:
     return ref
 
 
-def quarantine_null_times(run: Run, batch: DataFrame, name: str) -> DataFrame:
+def quarantine_null_times(run: Run, batch: DataFrame, name: str, column: str = CREATED) -> DataFrame:
     """Write batch rows without business time to a side folder; return the rest."""
-    loadable, rejected = split_null_periods(batch, CREATED)
+    loadable, rejected = split_null_periods(batch, column)
     rejected.write.mode("overwrite").parquet(run.path("quarantine", name))
     return loadable
 

@@ -212,8 +212,19 @@ def amount_quantiles_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_payments_for_audit(spark: SparkSession, data_dir: str, seed: int = 20240301) -> DataFrame:
-    """A reproducible Bernoulli sample of 1% of source payments."""
-    return _payments(spark, data_dir).sample(withReplacement=False, fraction=0.01, seed=seed)
+    """A reproducible Bernoulli sample of 1% of source payments.
+
+    Each row is drawn by a hash of the seed, its content and its number among
+    equal rows, so files and cores don't matter and copies are drawn apart.
+    """
+    return hashed_sample(_payments(spark, data_dir), 0.01, seed)
+
+
+def hashed_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    each = copies.select(*df.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *df.columns), F.lit(1_000_000))
+    return each.where(draw < int(fraction * 1_000_000)).select(df.columns)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:

@@ -10,6 +10,7 @@ A spec that fails is reported and the run goes on with the next one.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -37,6 +38,16 @@ MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Input tables that hold the documents of a collection, by database and name.
+COLLECTIONS = {"shop/purchases": "purchase_docs"}
+
+
+def folder_pattern(uri: str) -> str:
+    """A regular expression for the drop folders of a URI, whose star stands for a day."""
+    day = r"\d{4}-\d{2}-\d{2}"
+    return f"^{day.join(map(re.escape, uri.split('*')))}$"
+
+
 @dataclass(frozen=True)
 class Spec:
     spec_id: int
@@ -70,9 +81,9 @@ def apply_spec(spark: SparkSession, spec: Spec, source: DataFrame, ref: TableRef
     elif spec.strategy == "snapshot":
         load_snapshot(spark, source, ref, loaded_at)
     elif spec.strategy == "period":
-        load_period(spark, source.where(F.col(spec.periodic_column).isNotNull()), ref, loaded_at)
+        load_period(spark, source, ref, loaded_at)
     elif spec.strategy in ("scd1", "scd2"):
-        key = spec.key_columns[0]
+        key = list(spec.key_columns)
         op = "op" if "op" in source.columns else None
         if spec.strategy == "scd2":
             load_scd2(spark, source, ref, key, EFFECTIVE_TIME, list(spec.tracked_columns), op, loaded_at)
@@ -99,13 +110,15 @@ def run_specs(
             source = resolve(spec)
             if spec.layer == "mart":
                 source = MART_BUILDERS[spec.table_name](source)
+            if spec.strategy == "period":
+                source = quarantine_null_times(run, source, f"spec-{spec.spec_id}", spec.periodic_column)
             apply_spec(spark, spec, source, ref, run.root, loaded_at, as_of)
             n = None if spec.strategy == "land" else spark.table(ref.qualified).count()
             report.append((spec.spec_id, spec.layer, spec.db_name, spec.table_name, spec.strategy, "ok", n, None))
         except Exception as exc:
             java = getattr(exc, "java_exception", None)
             text = str(java.toString()) if java is not None else str(exc)
-            message = f"{type(exc).__name__}: {(text.splitlines() or [''])[0][:300]}"
+            message = f"{type(exc).__name__}: {text}"
             report.append((spec.spec_id, spec.layer, spec.db_name, spec.table_name, spec.strategy, "failed", None, message))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -113,10 +126,12 @@ def run_specs(
 def run_load_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every configured load of the control table against the input tables.
 
-    Sources resolve as follows: JSON drops are the parsed ``drop_lines``,
-    catalog tables and collections are the input tables of the same name,
-    the ods table is the one the run itself loads (restored first from the
-    stored rows), and JDBC sources are read through their URL.
+    Sources resolve by their URI: a JSON source is the parsed ``drop_lines`` of
+    the folders it matches, a collection is the input table named in
+    ``COLLECTIONS``, a catalog table the input table of its name. The ods table
+    is the one the run itself loads (restored first from the stored rows), and
+    a JDBC source is read through its URL. Rows without business time go to a
+    side folder before a period load, whatever their source.
     """
     run = Run(spark, "load-specs")
     ods = restore_ods(spark, run, data_dir)
@@ -124,17 +139,14 @@ def run_load_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def resolve(spec: Spec) -> DataFrame:
         if spec.source_kind == "json":
-            return parse_drop_records(read_input(spark, data_dir, "drop_lines"), ["drop_path"])
+            lines = read_input(spark, data_dir, "drop_lines")
+            return parse_drop_records(lines.where(F.col("drop_path").rlike(folder_pattern(spec.source_uri))), ["drop_path"])
         if spec.source_kind == "collection":
-            return read_input(spark, data_dir, "purchase_docs")
+            return read_input(spark, data_dir, COLLECTIONS[spec.source_uri.split("://")[-1]])
         if spec.source_kind == "jdbc":
-            return read_jdbc(spark, spec.source_uri, "ods_payments", "id")
+            return read_jdbc(spark, spec.source_uri, f"{spec.layer}_{spec.table_name}", "id")
         if spec.source_uri.startswith("ods."):
             return spark.table(ods.qualified)
-        name = spec.source_uri.split(".")[-1]
-        source = read_input(spark, data_dir, name)
-        if spec.strategy == "period":
-            source = quarantine_null_times(run, source, f"spec-{spec.spec_id}")
-        return source
+        return read_input(spark, data_dir, spec.source_uri.split(".")[-1])
 
     return run_specs(spark, specs, resolve, run, as_of=dt.date(2025, 1, 2))

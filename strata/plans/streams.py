@@ -52,7 +52,7 @@ def stream_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFr
     path = run.path("hourly")
     source = _stream(spark, data_dir, "payment_records")
     jobs.run_to_end(jobs.windowed_counts(source, "utc_created_dttm", "1 hour", "1 day", path, run.path("checkpoint")))
-    return spark.read.parquet(path)
+    return jobs.read_window_counts(spark, path)
 
 
 def stream_scd1_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

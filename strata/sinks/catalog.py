@@ -1,8 +1,8 @@
 """Loads into Parquet tables of the session catalog.
 
-Periodic tables are partitioned by ``partition_month`` (a DATE) and created
-with ``partitionOverwriteMode=dynamic``, so an overwrite replaces only the
-months it writes. Every load stages its batch in the shared scratch space
+Periodic tables are partitioned by ``partition_month`` (a DATE). Every overwrite
+runs in dynamic mode, whoever created the table, so it replaces only the months
+it writes. Every load stages its batch in the shared scratch space
 first: the batch is evaluated once, before the table is touched, and a batch
 that fails leaves the table unchanged.
 
@@ -56,9 +56,11 @@ def ensure_table(spark: SparkSession, batch_schema: T.StructType, ref: TableRef)
     """Create the layer's Parquet table from a batch schema if it is missing.
 
     Periodic tables are partitioned by ``partition_month``. The database must
-    exist already. Returns True when the table was created.
+    exist already. Returns True when the table was created. An existing
+    periodic table partitioned in any other way raises SchemaMismatch.
     """
     if spark.catalog.tableExists(ref.qualified):
+        _require_month_partition(spark, ref)
         return False
     schema = stored_schema(batch_schema, ref)
     columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
@@ -69,6 +71,13 @@ def ensure_table(spark: SparkSession, batch_schema: T.StructType, ref: TableRef)
     return True
 
 
+def _require_month_partition(spark: SparkSession, ref: TableRef) -> None:
+    """Month loads address partitions by date; text months would never match and be lost."""
+    found = [(c.name, c.dataType) for c in spark.catalog.listColumns(ref.qualified) if c.isPartition]
+    if ref.periodic_column and found != [(PARTITION_COLUMN, "date")]:
+        raise SchemaMismatch(f"{ref.logical_name} must be partitioned by {PARTITION_COLUMN} date, but has {found}")
+
+
 def describe_table(spark: SparkSession, ref: TableRef) -> DataFrame:
     """One row per column: name, type, 1-based position, partition flag."""
     cols = spark.catalog.listColumns(ref.qualified)
@@ -132,7 +141,17 @@ def balanced(df: DataFrame, ref: TableRef) -> DataFrame:
 
 
 def _write(spark: SparkSession, staged: DataFrame, ref: TableRef) -> None:
-    balanced(staged, ref).write.insertInto(ref.qualified, overwrite=True)
+    """Overwrite the months that ``staged`` holds, or the whole of an unpartitioned table.
+
+    The session setting is changed for this write only (not thread-safe).
+    """
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        balanced(staged, ref).write.insertInto(ref.qualified, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
     spark.catalog.refreshTable(ref.qualified)
 
 
@@ -238,7 +257,8 @@ def upsert_by_key(
     beats a stored row, then the later stamp wins. Keys only in the table stay.
     Only keys that the batch touches, or that the table holds more than once,
     are shuffled with their full rows; only months holding an added or a
-    removed row are rewritten, and such months left empty are dropped.
+    removed row are rewritten, and such months left empty are dropped. Their new
+    content is journaled first, so a stop inside the commit loses no row.
     """
     if not ref.periodic_column:
         raise ValueError("upsert_by_key rewrites month partitions; the table needs a periodic column")
@@ -249,7 +269,7 @@ def upsert_by_key(
     staged, staged_path = stage(spark, align(batch, target.columns), "upsert-batch")
 
     repeated = target.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    touched = staged.select(key).unionByName(repeated).distinct()
+    touched, touched_path = stage(spark, staged.select(key).unionByName(repeated).distinct(), "upsert-keys")
     stored_rows = target.join(touched, key, "left_semi")
     candidates = stored_rows.withColumn("_src", F.lit(0)).unionByName(staged.withColumn("_src", F.lit(1)))
     # Newest version wins; on a tie the batch row, then the later stamp. The
@@ -270,8 +290,8 @@ def upsert_by_key(
     )
     months = _months_of(changed)
     if not months:
-        remove_own(spark, staged_path)
-        remove_own(spark, per_key_path)
+        for path in (staged_path, touched_path, per_key_path):
+            remove_own(spark, path)
         return LoadResult(ref.logical_name, 0)
     month_values = [m for m in months if m is not None]
     in_months = F.col(PARTITION_COLUMN).isin([F.lit(m).cast("date") for m in month_values])
@@ -279,12 +299,10 @@ def upsert_by_key(
         in_months = in_months | F.col(PARTITION_COLUMN).isNull()
     keep = target.where(in_months).join(touched, key, "left_anti")
     winners = per_key.select("_w.*").drop("_src").where(in_months)
-    merged, merged_path = stage(spark, keep.unionByName(winners), "upsert-merge")
-    months_after = _months_of(merged)
-    _write(spark, merged, ref)
-    dropped = tuple(m for m in months if m not in months_after)
-    drop_partitions(spark, ref, dropped)
-    spark.catalog.refreshTable(ref.qualified)
-    for path in (staged_path, per_key_path, merged_path):
+    span = [*sorted(month_values), *([None] if None in months else [])]
+    journaled, entry = record(spark, ref.qualified, keep.unionByName(winners), span)
+    dropped = _rewrite_months(spark, ref, journaled, span)
+    finish(spark, entry)
+    for path in (staged_path, touched_path, per_key_path):
         remove_own(spark, path)
     return LoadResult(ref.logical_name, None, None, dropped)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.model import UPLOAD_COLUMN, TableRef
-from strata.operators.scd import merge_scd1_state, scd1_state, scd2_merge, scd2_versions
+from strata.operators.scd import Key, merge_scd1_state, scd1_state, scd2_merge, scd2_versions
 from strata.sinks.catalog import LoadResult, load_snapshot
 from strata.workspace import remove_own, stage
 
@@ -28,7 +28,7 @@ def load_scd2(
     spark: SparkSession,
     changes: DataFrame,
     ref: TableRef,
-    key: str,
+    key: Key,
     time_col: str,
     tracked: list[str],
     op_col: str | None = None,
@@ -36,8 +36,8 @@ def load_scd2(
 ) -> LoadResult:
     """Merge a slice of a change feed into the stored type 2 dimension.
 
-    The first load builds the dimension; later loads must carry changes after
-    the stored versions, and then equal one load of the whole feed.
+    The first load builds the dimension. Loads of consecutive slices equal one
+    load of the whole feed, and loading a slice again changes nothing.
     """
     stored = _stored(spark, ref)
     if stored is None:
@@ -54,7 +54,7 @@ def load_scd1(
     spark: SparkSession,
     changes: DataFrame,
     ref: TableRef,
-    key: str,
+    key: Key,
     time_col: str,
     tie_fields: list[str],
     loaded_at=None,

@@ -28,11 +28,15 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
+def drop_glob(root: str, ref: TableRef) -> str:
+    """The drop folders of ``ref`` alone: a name that only begins like the table's is another table."""
+    return ref.drop_path(root, dt.date(2000, 1, 1)).replace("2000-01-01", "-".join(["[0-9]" * n for n in (4, 2, 2)]))
+
+
 def drop_folders(spark: SparkSession, root: str, ref: TableRef, day_from=None, day_to=None) -> list[str]:
     """Drop folders of ``ref`` whose folder date lies in ``[day_from, day_to]``."""
-    pattern = ref.drop_path(root, dt.date(2000, 1, 1)).replace("2000-01-01", "*")
     out = []
-    for folder in _glob(spark, pattern):
+    for folder in _glob(spark, drop_glob(root, ref)):
         day = dt.date.fromisoformat(folder.rstrip("/").rsplit("_", 1)[1][:10])
         if (day_from is None or day >= _day(day_from)) and (day_to is None or day <= _day(day_to)):
             out.append(folder)

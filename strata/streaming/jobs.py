@@ -164,8 +164,9 @@ def route_late_rows(stream: DataFrame, main_path: str, late_path: str, checkpoin
 def windowed_counts(stream: DataFrame, time_col: str, window: str, delay: str, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Count rows per event-time window; rows later than the watermark are dropped.
 
-    Windows are emitted once the watermark passes their end (append mode), so
-    each window is written once with its final count.
+    Every micro-batch writes the windows it changed with their count so far, so
+    the last windows are there although no later row closes them;
+    :func:`read_window_counts` takes each window's final count.
     """
     counts = (
         stream.where(F.col(time_col).isNotNull())
@@ -174,7 +175,14 @@ def windowed_counts(stream: DataFrame, time_col: str, window: str, delay: str, p
         .agg(F.count(F.lit(1)).alias("n_payments"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n_payments")
     )
-    return _start(counts, checkpoint, once, outputMode="append", format="parquet", option=("path", path))
+    return _start(counts, checkpoint, once, outputMode="update", foreachBatch=_batch_writer({path: lambda b: b}))
+
+
+def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per window written by :func:`windowed_counts`; counts only grow, so the largest is final."""
+    schema = T.StructType.fromDDL("window_start timestamp, window_end timestamp, n_payments bigint")
+    written = read_batches(spark, path, schema)
+    return written.groupBy("window_start", "window_end").agg(F.max("n_payments").alias("n_payments"))
 
 
 STATE_BUCKET = "_key_bucket"

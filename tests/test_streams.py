@@ -99,9 +99,8 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark):
         time.sleep(1.1)
     stream = jobs.file_stream(spark, f"{src}/*", schema, max_files_per_trigger=1)
     jobs.run_to_end(jobs.windowed_counts(stream, "utc_created_dttm", "1 hour", "1 hour", out, ck))
-    counts = {r.window_start.hour: r.n_payments for r in spark.read.parquet(out).collect()}
+    counts = {r.window_start.hour: r.n_payments for r in jobs.read_window_counts(spark, out).collect()}
     # A batch judges lateness by the watermark its predecessor reached: row 5
     # arrives when that is 12:10, so 10:00-11:00 keeps its two rows.
     assert counts[10] == 2
-    assert counts.get(13) == 1
-    assert 16 not in counts
+    assert counts == {10: 2, 13: 1, 16: 1}
