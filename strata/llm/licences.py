@@ -66,6 +66,10 @@ def _examples(other: list[str]) -> tuple[list[str], np.ndarray]:
                 texts.append(" ".join([*around, *kept]))
                 family.append(label)
     stray = " ".join(s for group in TEMPLATES.values() for s in group).split()
+    for i in range(600):
+        # Words of statements mean nothing by themselves, nor does a text without any.
+        texts.append(" ".join(random.choice(stray, i % 6)))
+        family.append(0)
     for text in other:
         texts.append(text)
         texts.append(" ".join([*text.split()[:20], *random.choice(stray, 3)]))

@@ -95,14 +95,15 @@ def _found(wanted: np.ndarray):
 def _fit(rows: np.ndarray, places: np.ndarray, toxic: np.ndarray, width: int, swaps: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
     """Minimise the log loss, a small ridge and the squared changes of score under ``swaps``."""
     weights, bias = np.zeros(width), 0.0
-    ahead, ahead_bias, rate = weights, bias, None
+    ahead, ahead_bias = weights, bias
     reach = np.bincount(places, minlength=width)
-    # Frequent features get shorter steps.
-    scale = 1 / (0.25 * np.bincount(rows, minlength=len(toxic)).max(initial=1) * (reach + 1) / len(toxic) + 2 * PENALTY * np.abs(swaps).sum(0) + 1e-3)
+    # Each step is as long as the curvature allows, so frequent features get shorter ones.
+    longest = 0.25 * (np.bincount(rows, minlength=len(toxic)).max(initial=0) + 1)
+    scale = 1 / (longest * (reach + 1) / len(toxic) + 2 * PENALTY * np.abs(swaps).T @ np.abs(swaps).sum(1) + 1e-3)
     for step in range(steps):
         error = 1 / (1 + np.exp(-(np.bincount(rows, ahead[places], len(toxic)) + ahead_bias))) - toxic
         slope = np.bincount(places, error[rows], width) / len(toxic) + 1e-5 * ahead + 2 * PENALTY * swaps.T @ (swaps @ ahead)
-        after, after_bias = ahead - scale * slope, ahead_bias - error.mean()
+        after, after_bias = ahead - scale * slope, ahead_bias - error.mean() / longest
         momentum = step / (step + 3)
         ahead, ahead_bias = after + momentum * (after - weights), after_bias + momentum * (after_bias - bias)
         weights, bias = after, after_bias
