@@ -41,7 +41,7 @@ def _encoder(source: str):
     return _loaded[key]
 
 
-def _ids(texts: list[str], tokenizer, known: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+def _ids(texts: list[str], tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
     """Token ids of each text, word by word: the vocabulary never joins pieces across a space or line end."""
     split = [text.replace("\n", " ").split(" ") for text in texts]
     words = set().union(*split)
@@ -49,9 +49,9 @@ def _ids(texts: list[str], tokenizer, known: dict[str, np.ndarray]) -> Iterator[
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = list(words)
-    for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4")
-    return (np.concatenate([known[w] for w in line]) for line in split)
+    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        known[word] = np.array(found.ids, "<u4").tobytes()
+    return (np.frombuffer(b"".join(map(known.__getitem__, line)), "<u4") for line in split)
 
 
 def _pieces(source: str, length: int, end: int, keep_ids: bool):

@@ -49,10 +49,11 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 
 def _sequences(source: str, length: int, end: int):
     """Join the ids of a task's documents and cut them into sequences; the last one is filled with zeros."""
+    last = np.array([end], "<u2")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = packing._encoder(source)
-        task, number, waiting = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2")
+        task, number, waiting, size = TaskContext.get().partitionId(), 0, [], 0
 
         def rows(ids: np.ndarray, sizes: list[int]) -> pa.RecordBatch:
             records = [ids[i * length : (i + 1) * length].tobytes() for i in range(len(sizes))]
@@ -63,14 +64,15 @@ def _sequences(source: str, length: int, end: int):
             for low in range(0, len(batch), 256):
                 texts = [text or "" for text in batch.column(0).slice(low, 256).to_pylist()]
                 for ids in packing._ids(texts, tokenizer, known):
-                    waiting = np.concatenate([waiting, ids.astype("<u2"), np.array([end], "<u2")])
-                    if len(waiting) >= 64 * length:
-                        full = len(waiting) // length
-                        yield rows(waiting, [length] * full)
-                        number, waiting = number + full, waiting[full * length :]
-        if len(waiting):
-            sizes = [min(length, len(waiting) - at) for at in range(0, len(waiting), length)]
-            yield rows(np.pad(waiting, (0, -len(waiting) % length)), sizes)
+                    waiting += ids.astype("<u2"), last
+                    size += len(ids) + 1
+                    if size >= 64 * length:
+                        joined, full = np.concatenate(waiting), size // length
+                        yield rows(joined, [length] * full)
+                        number, waiting, size = number + full, [joined[full * length :]], size % length
+        if size:
+            sizes = [min(length, size - at) for at in range(0, size, length)]
+            yield rows(np.pad(np.concatenate(waiting), (0, -size % length)), sizes)
 
     return run
 
