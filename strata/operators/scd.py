@@ -27,7 +27,7 @@ def _names(key: Key) -> list[str]:
 def _one_per_instant(changes: DataFrame, key: Key, time_col: str, fields: list[str], bucket: Column | None = None) -> DataFrame:
     """One row per (key, time): the greatest ``fields`` tuple, NULL lowest.
 
-    The rows are partitioned by (key, day) first, so this grouping and the
+    The rows are partitioned by (key, hour) first, so this grouping and the
     windows that follow share one shuffle.
     """
     rows = partition_for_sequence(changes.where(F.col(time_col).isNotNull()), _names(key), time_col, bucket)
@@ -161,8 +161,8 @@ def attach_versions(
     Facts and version starts are merged into one time-ordered stream per key,
     and each fact takes the latest version start at or before it (carried
     forward), so no fact is ever paired with more than one version. The stream
-    is partitioned by (key, UTC day); the last version of each day is chained
-    to later days per key, so a hot key spreads over many tasks.
+    is partitioned by (key, hour); the last version of each hour is chained
+    to later hours per key, so a hot key spreads over many tasks.
     """
     vtype = versions.schema["valid_from"].dataType
     facts_in = facts.where(F.col(fact_key).isNotNull() & F.col(fact_time).isNotNull())
