@@ -3,7 +3,8 @@
 A word is encoded from the left with the longest token that fits; when a token
 can't follow the one before it, a shorter one is tried, and without a shorter
 one the last token is taken back. A pair of tokens can stand side by side if
-merging their joint bytes gives that pair again; the answers are remembered.
+merging their joint bytes gives that pair again, which their last merges tell;
+the answers are remembered.
 The result is the one that merging by rank gives.
 
 The search automaton reads text, so bytes are mapped to the 256 characters of
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,29 +41,61 @@ class Encoder:
         for token in self.ranks:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        self.never = max(self.ranks.values()) + 1
         self.shorter: dict[str, str | None] = {}
+        self.halves: dict[str, list[str]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours by rank; used on the bytes of two tokens only."""
+    def merged(self, text: str, below: int) -> list[str]:
+        """Merge neighbours by rank, as long as there is one below ``below``; used on one or two tokens only."""
         parts = list(text)
         while len(parts) > 1:
-            joined = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
+            joined = [self.ranks.get(a + b, below) for a, b in zip(parts, parts[1:])]
             best = min(joined)
-            if best == len(self.ranks):
+            if best >= below:
                 break
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def halved(self, token: str) -> list[str]:
+        """What the last merge of ``token`` joins: two parts, unless the ranks make it no merge of lower ones."""
+        if token not in self.halves:
+            self.halves[token] = self.merged(token, self.ranks[token])
+        return self.halves[token]
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether no merge across the border of two tokens comes before those that make them.
+
+        Goes back in time: undoes the latest merge at the border, and asks
+        each time whether the parts that met there would have merged first.
+        """
+        a, b, a_ends, b_ends = left, right, self.never, self.never
+        while True:
+            across = self.ranks.get(a + b, self.never)
+            # Of equal merges the one further left comes first.
+            if across < a_ends and across <= b_ends:
+                return False
+            if len(a) == len(b) == 1:
+                return True
+            a_made, b_made = (self.ranks[x] if len(x) > 1 else -1 for x in (a, b))
+            parts = self.halved(a if a_made > b_made else b)
+            if len(parts) != 2:
+                return self.merged(left + right, self.never) == [left, right]
+            if a_made > b_made:
+                a, a_ends = parts[1], a_made
+            else:
+                b, b_ends = parts[0], b_made
+
     def fits(self, left: str, right: str) -> bool:
         pair = left, right
-        if pair not in self.pairs:
+        known = self.pairs.get(pair)
+        if known is None:
             if len(self.pairs) > REMEMBERED:
                 self.pairs.clear()
-            self.pairs[pair] = self.merged(left + right) == [left, right]
-        return self.pairs[pair]
+            known = self.pairs[pair] = self.stay_apart(left, right)
+        return known
 
     def shortened(self, token: str) -> str | None:
         """The longest token that is a proper prefix of ``token``."""
@@ -74,9 +108,7 @@ class Encoder:
         found = [""] * len(text)
         for last, token in self.automaton.iter(text):
             # Matches come by their end, so a later one from the same start is longer.
-            start = last - len(token) + 1
-            if len(token) > len(found[start]):
-                found[start] = token
+            found[last - len(token) + 1] = token
         return found
 
     def encode_word(self, text: str) -> list[str]:
@@ -164,7 +196,10 @@ def decode(docs: DataFrame, ranks: bytes, ids: str = "ids", into: str = "bytes")
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
-                texts = [encoder.decode(x or []) for x in part.column(len(part.columns) - 1).to_pylist()]
+                given = part.column(len(part.columns) - 1)
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(given), 0)).tolist()
+                tokens = given.flatten().to_numpy(zero_copy_only=False).tolist()
+                texts = [encoder.decode(tokens[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.binary())], names=[*part.schema.names[:-1], into])
 
     return _with_last(docs, ids, into, "binary", run)
