@@ -21,8 +21,10 @@ LENGTH = 4096
 #: Pieces packed together. Each shard leaves a few sequences part empty.
 SHARD = 16384
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 TOKENIZER = "word_bpe_49k.json"
+CLOSING = tuple(".,;:!?")
+BETWEEN = "\x01"
 _loaded: dict[int, tuple] = {}
 _PIECE = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "piece", "start", "length", "ids_crc32")] + [("ids", pa.binary())]
@@ -41,16 +43,41 @@ def _encoder(source: str):
     return _loaded[key]
 
 
+def _parted(word: str) -> tuple[str, str]:
+    """The word without its closing mark, plain letters in lower case, and the mark: many words share the first."""
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in CLOSING and word[-2:-1].lower()[-1:].isalnum() else (word, "")
+    return stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+
+
+def _encoded(words: list[str], tokenizer) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids. Words are encoded together, with ``BETWEEN`` in between, which is one token."""
+    (between,) = tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+    plain = [w for w in words if BETWEEN not in w]
+    groups = [[w] for w in words if BETWEEN in w] + [plain[i : i + 64] for i in range(0, len(plain), 64)]
+    joined = [f" {BETWEEN} ".join(group) for group in groups]
+    for group, found in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        ids = np.array(found.ids, "<u4")
+        data = ids.tobytes()
+        cuts = (4 * np.flatnonzero(ids == between)).tolist() if len(group) > 1 else []
+        yield from zip(group, (data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)])))
+
+
 def _ids(texts: list[str], tokenizer, known: dict[str, bytes]) -> Iterator[np.ndarray]:
-    """Token ids of each text, word by word: the vocabulary never joins pieces across a space or line end."""
+    """Token ids of each text, word by word.
+
+    The vocabulary never joins pieces across a space or line end, nor a letter
+    or digit with a mark after it, and reads capitals as small letters.
+    """
     split = [text.replace("\n", " ").split(" ") for text in texts]
     words = set().union(*split)
     new = [w for w in words if w not in known]
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = list(words)
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+    parts = [_parted(word) for word in new]
+    known.update(_encoded([w for w in set().union(*parts) if w not in known], tokenizer))
+    for word, (stem, mark) in zip(new, parts):
+        known[word] = known[stem] + known[mark]
     return (np.frombuffer(b"".join(map(known.__getitem__, line)), "<u4") for line in split)
 
 
