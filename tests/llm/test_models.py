@@ -17,7 +17,8 @@ from strata.workspace import new_dir
 
 TEXTS = [
     None, "", " ", "\n\n  a\t", "It's 12,345 o'clock!!", "Überraschung größer naïve 漢字かな 🙂🙂", "a" * 3000, "<|endoftext|> x", "don't DON'T",
-    "é  　 z\r\n", "\U0001f468‍\U0001f469‍\U0001f467", "ab " * 9000, "x\x00y\x1fz \x85   q",
+    "é  　 z\r\n", "\U0001f468‍\U0001f469‍\U0001f467", "ab " * 9000, "a\x01b \x01 \x01. c",
+    "É, İ. ΣΑΣ. 3.5. ². it's; IT'S! a..b .. <|ENDOFTEXT|>. <|endoftext|>, 漢。", "x\x00y\x1fz \x85   q",
 ]
 
 
