@@ -20,13 +20,15 @@ def drop_day(as_of=None, days_delta: int = 0) -> dt.date:
     return base + dt.timedelta(days=days_delta)
 
 
-def land_json(df: DataFrame, root: str, ref: TableRef, as_of=None, days_delta: int = 0) -> str:
+def land_json(df: DataFrame, root: str, ref: TableRef, as_of=None, days_delta: int = 0, options: dict | None = None) -> str:
     """Write ``df`` as the dated raw drop ``{root}/{layer}/{db}/{name}_{day}.json``.
 
     The offset is added, so yesterday is ``days_delta=-1``. Rerunning the same
     day replaces that drop folder only; other days are not touched. No column
-    is added; times keep microseconds and an explicit offset. Returns the path.
+    is added; times keep microseconds and an explicit offset. ``options`` go
+    to the writer, also those of the storage (endpoint, keys), which then hold
+    for this write alone. Returns the path.
     """
     path = ref.drop_path(root, drop_day(as_of, days_delta))
-    df.write.mode("overwrite").options(**TEXT_TIME_OPTIONS).option("ignoreNullFields", "true").json(path)
+    df.write.mode("overwrite").options(**TEXT_TIME_OPTIONS).option("ignoreNullFields", "true").options(**(options or {})).json(path)
     return path

@@ -20,10 +20,13 @@ from strata.operators.window import DEFAULT_TIME_COLUMN, filter_window
 from strata.workspace import stage
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _glob(spark: SparkSession, pattern: str, options: dict | None = None) -> list[str]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    settings = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    for name, value in (options or {}).items():
+        settings.set(name, str(value))
+    fs = path.getFileSystem(settings)
     found = fs.globStatus(path)
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
@@ -33,10 +36,10 @@ def drop_glob(root: str, ref: TableRef) -> str:
     return ref.drop_path(root, dt.date(2000, 1, 1)).replace("2000-01-01", "-".join(["[0-9]" * n for n in (4, 2, 2)]))
 
 
-def drop_folders(spark: SparkSession, root: str, ref: TableRef, day_from=None, day_to=None) -> list[str]:
+def drop_folders(spark: SparkSession, root: str, ref: TableRef, day_from=None, day_to=None, options: dict | None = None) -> list[str]:
     """Drop folders of ``ref`` whose folder date lies in ``[day_from, day_to]``."""
     out = []
-    for folder in _glob(spark, drop_glob(root, ref)):
+    for folder in _glob(spark, drop_glob(root, ref), options):
         day = dt.date.fromisoformat(folder.rstrip("/").rsplit("_", 1)[1][:10])
         if (day_from is None or day >= _day(day_from)) and (day_to is None or day <= _day(day_to)):
             out.append(folder)
@@ -47,11 +50,11 @@ def _day(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def read_drop_lines(spark: SparkSession, folders: list[str], root: str) -> DataFrame:
+def read_drop_lines(spark: SparkSession, folders: list[str], root: str, options: dict | None = None) -> DataFrame:
     """Lines of the given drop folders: drop_path (relative to ``root``), file_name, line."""
     if not folders:
         return spark.createDataFrame([], "drop_path string, file_name string, line string")
-    text = spark.read.text(folders).select("value", F.col("_metadata.file_path").alias("_file"))
+    text = spark.read.options(**(options or {})).text(folders).select("value", F.col("_metadata.file_path").alias("_file"))
     return text.select(
         _relative_drop_path(F.col("_file")).alias("drop_path"),
         F.regexp_extract(F.col("_file"), r"([^/]+)$", 1).alias("file_name"),
@@ -74,13 +77,15 @@ def read_drops(
     end=None,
     column: str = DEFAULT_TIME_COLUMN,
     with_drop_date: bool = False,
+    options: dict | None = None,
 ) -> DataFrame:
     """Payment records of the drops of ``ref`` with the declared schema.
 
     ``day_from``/``day_to`` select drop folders by name; ``start``/``end`` is an
-    inclusive window on the records' own time.
+    inclusive window on the records' own time. ``options`` are those of the
+    storage (endpoint, keys) and hold for this read alone.
     """
-    lines = read_drop_lines(spark, drop_folders(spark, root, ref, day_from, day_to), root)
+    lines = read_drop_lines(spark, drop_folders(spark, root, ref, day_from, day_to, options), root, options)
     records = parse_drop_records(lines, ["drop_path"])
     if with_drop_date:
         records = records.withColumn("drop_date", drop_date(F.col("drop_path")))

@@ -1,6 +1,7 @@
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.model import Layer, TableRef
@@ -8,7 +9,8 @@ from strata.operators.drops import parse_drop_records
 from strata.plans.drops import drop_volume, line_problems, schema_drift
 from strata.plans.loads import PAYMENT_SCHEMA
 from strata.sinks.drops import land_json
-from strata.sources.files import read_json
+from strata.sources.drops import read_drops
+from strata.sources.files import read_json, write_files
 from strata.workspace import list_dir, new_dir
 
 # Lines made up for the test: valid, dirty and broken drop lines.
@@ -91,3 +93,18 @@ def test_land_and_read_back(spark, sf001):
     land_json(payments.where(F.col("id") < 0), root, ref, as_of=dt.date(2024, 3, 1), days_delta=-1)
     assert read_json(spark, path, schema=PAYMENT_SCHEMA).count() == 0
     assert list_dir(spark, other) == before
+
+
+def test_storage_settings_hold_for_one_call(spark):
+    root, ref = new_dir(spark, "drops"), TableRef("shop", "payments", Layer.RAW)
+    rows = spark.range(3)
+    unknown = {"fs.file.impl": "no.such.FileSystem", "fs.file.impl.disable.cache": "true"}
+    for call in (
+        lambda options: land_json(rows, root, ref, as_of=dt.date(2024, 3, 1), options=options),
+        lambda options: read_drops(spark, root, ref, options=options).count(),
+        lambda options: write_files(rows, f"{root}/files", options=options),
+    ):
+        with pytest.raises(Exception, match="no.such.FileSystem"):
+            call(unknown)
+        call(None)
+    assert read_drops(spark, root, ref).count() == 3
