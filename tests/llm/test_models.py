@@ -123,6 +123,20 @@ def test_language_model_beats_word_counts_on_unseen_texts(spark):
     assert pitman_yor.score(docs.where("false"), docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("head", [pitman_yor.HEAD, 0])
+def test_every_preceding_word_tells_of_the_next(spark, monkeypatch, head):
+    monkeypatch.setattr(pitman_yor, "HEAD", head)
+    draw = random.Random(9)
+    # Made-up texts: each of 300 equally frequent words has one word that follows it.
+    rows = [(i, " ".join(f"{kind}{k}" for k in draw.choices(range(300), k=40) for kind in "ab")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in pitman_yor.score(docs, docs.where("doc_id < 300")).collect()}
+    held_out = [scores[i] for i in range(300, 400)]
+    # Every other word is certain, so a text has half the information that single words give.
+    assert sum(r.score for r in held_out) > 0.6 * sum(r.base_score for r in held_out)
+    assert all(r.n_known == r.n_tokens == 81 for r in held_out)
+
+
 def test_toxicity_ignores_which_group_a_text_names(spark):
     draw = random.Random(8)
     words = [f"word{i}" for i in range(200)]
