@@ -1,10 +1,11 @@
 """Licence statements found by a trained classifier and confirmed by comparison with templates.
 
-Every paragraph gets a probability for each licence family, from a softmax
+A statement stands on one line or is wrapped over several lines of a
+paragraph. Each gets a probability for each licence family, from a softmax
 regression over its words and word pairs. One more class stands for all other
 text; its share is calibrated on held-out paragraphs, so that a probability
 means what it says. A family counts as confirmed when most of the word pairs
-of one of its statements stand in the paragraph.
+of one of its statements stand there.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ FAMILIES = tuple(TEMPLATES)
 #: Documents whose paragraphs serve as examples of other text, at most.
 SAMPLE = 2000
 CONFIRMED = 0.7
+#: Words by which two telling word pairs of one statement lie apart, at most.
+GAP = 16
+#: Pairs of these alone are met in any text.
+COMMON = frozenset("a an and any are at be by for in is it of on or that the this to under with".split())
 
 
 @dataclass(frozen=True)
@@ -110,42 +115,97 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return chance / chance.sum(1, keepdims=True)
 
 
+def _words(text: str) -> np.ndarray:
+    return next(hashed_words(pa.array([text]), True, NOT_LETTER))[2]
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return windows(words, np.array([len(words)]), 2)[0]
+
+
+class _Judge:
+    """Compares passages, given as word hashes, with the model and the templates."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.statements = [(family, np.unique(_pairs(_words(s)))) for family, group in enumerate(TEMPLATES.values()) for s in group]
+        common = np.array([_words(word)[0] for word in sorted(COMMON)])
+        telling = []
+        for statement in (s for group in TEMPLATES.values() for s in group):
+            words = _words(statement)
+            plain = np.isin(words, common)
+            telling.append(_pairs(words)[~(plain[1:] & plain[:-1])])
+        self.telling = np.unique(np.concatenate(telling))
+        self.near = np.zeros(1 << 16, bool)
+        self.near[self.telling >> np.uint64(48)] = True
+
+    def tells(self, pairs: np.ndarray) -> np.ndarray:
+        """The places of pairs that hint at a statement."""
+        likely = np.flatnonzero(self.near[pairs >> np.uint64(48)])
+        return likely[np.isin(pairs[likely], self.telling)]
+
+    def families(self, words: np.ndarray) -> dict[int, tuple[float, float, bool, int]]:
+        """Probability, similarity, confirmation and first telling word of the likeliest family."""
+        pairs = _pairs(words)
+        own = np.isin(self.model.features, np.concatenate([windows(words, np.array([len(words)]), 1)[0], pairs]))
+        chance = _softmax(self.model.scale * (self.model.weights[own].sum(0) + self.model.bias)[None])[0]
+        found = {}
+        for family, statement in self.statements:
+            similar = float(np.isin(statement, pairs).mean())
+            confirmed = similar >= CONFIRMED
+            if chance.argmax() == family + 1 and (confirmed, similar) > found.get(family, (0, -1.0, False))[2:0:-1]:
+                telling = self.tells(pairs)
+                begin = telling[np.isin(pairs[telling], statement)]
+                found[family] = float(chance[family + 1]), similar, confirmed, int(begin[0]) if len(begin) else 0
+        return found
+
+    def statements_of(self, text: str) -> Iterator[tuple[int, int, float, float, bool]]:
+        """Line, family, probability, similarity and confirmation of every statement in a text."""
+        parts = list(hashed_words(pa.array(text.split("\n"), pa.large_string()), True, NOT_LETTER))
+        sizes, words = np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts])
+        line, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
+        # Lines without a word part paragraphs.
+        paragraph = np.cumsum(sizes == 0)[line]
+        pairs, _, starts = windows(words, np.bincount(paragraph), 2)
+        telling = starts[self.tells(pairs)]
+        if not len(telling):
+            return
+        apart = (np.diff(telling) > GAP) | (np.diff(paragraph[telling]) > 0)
+        for passage in np.split(telling, np.flatnonzero(apart) + 1):
+            begin, end = int(passage[0]), int(passage[-1]) + 2
+            rows = []
+            lines = np.unique(line[np.concatenate([passage, passage + 1])]).tolist()
+            for i in lines:
+                rows += [(i, family, *found[:3]) for family, found in self.families(words[ends[i] - sizes[i] : ends[i]]).items()]
+            if len(lines) > 1:
+                single = {row[1] for row in rows if row[4]}
+                whole = [(int(line[begin + found[3]]), family, *found[:3]) for family, found in self.families(words[begin:end]).items()]
+                wrapped = [row for row in whole if row[4] and row[1] not in single]
+                # The lines of a wrapped statement mean nothing by themselves.
+                rows = [row for row in rows if row[4] or not wrapped] + wrapped or whole
+            yield from sorted(rows)
+
+
 def scan(docs: DataFrame, model: Model) -> DataFrame:
-    """One row for each paragraph that states a licence, from all lines of all texts.
+    """One row for each licence that a statement names, from all lines of all texts.
 
-    Returns ``doc_id``, ``paragraph`` (line number from 0), ``family``,
-    ``probability``, ``similarity`` (the largest share of a template's word
-    pairs found) and ``confirmed``. NULL and empty texts state none; repeated
-    rows report theirs again.
+    Returns ``doc_id``, ``paragraph`` (number of the line, from 0, on which the
+    statement begins), ``family``, ``probability``, ``similarity`` (the largest
+    share of a template's word pairs found) and ``confirmed``. A statement may
+    be wrapped over lines, but not over an empty one. NULL and empty texts
+    state none; repeated rows report theirs again.
     """
-    statements = [(family, s) for family, group in enumerate(TEMPLATES.values()) for s in group]
-    pairs = [np.unique(windows(words, sizes, 2)[0]) for _, sizes, words in (next(hashed_words(pa.array([s]), True, NOT_LETTER)) for _, s in statements)]
-    owner = np.array([family for family, _ in statements])
-    near = np.zeros(1 << 16, bool)
-    near[model.features >> np.uint64(48)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = _Judge(model)
         for batch in batches:
-            lines = pc.split_pattern(pc.fill_null(batch.column(1), ""), "\n")
-            ends = lines.offsets.to_numpy()
-            ids = batch.column(0).to_pylist()
-            for first, sizes, rows, hashes in _features(lines.flatten()):
-                likely = near[hashes >> np.uint64(48)]
-                rows, hashes = rows[likely], hashes[likely]
-                place = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
-                known = model.features[place] == hashes
-                rows, place = rows[known], place[known]
-                each = np.unique(rows * len(model.features) + place)
-                rows, place = each // len(model.features), each % len(model.features)
-                logits = np.stack([np.bincount(rows, w[place], len(sizes)) for w in model.weights.T], axis=1) + model.bias
-                chance = _softmax(model.scale * logits)
+            for first, sizes, words in hashed_words(batch.column(1), True, NOT_LETTER):
+                pairs, rows, _ = windows(words, sizes, 2)
                 out = []
-                for row in np.flatnonzero(chance.argmax(1) > 0).tolist():
-                    own = model.features[place[slice(*np.searchsorted(rows, [row, row + 1]))]]
-                    family = int(chance[row].argmax()) - 1
-                    similar = max(float(np.isin(p, own).mean()) for p, o in zip(pairs, owner) if o == family)
-                    doc = int(np.searchsorted(ends, first + row, "right")) - 1
-                    out.append((ids[doc], first + row - int(ends[doc]), FAMILIES[family], float(chance[row, family + 1]), similar, similar >= CONFIRMED))
+                for row in (first + np.unique(rows[judge.tells(pairs)])).tolist():
+                    doc = batch.column(0)[row].as_py()
+                    for line, family, *found in judge.statements_of(batch.column(1)[row].as_py()):
+                        out.append((doc, line, FAMILIES[family], *found))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, _FOUND.types)], schema=_FOUND)
 
     kinds = "doc_id long, paragraph long, family string, probability double, similarity double, confirmed boolean"

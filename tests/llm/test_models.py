@@ -166,3 +166,19 @@ def test_licence_statements(spark):
     found = [(r.doc_id, r.paragraph, r.family, r.confirmed) for r in licences.scan(docs, model).orderBy("doc_id").collect()]
     assert found == [(0, 1, "MIT", True), (4, 0, "CC-BY-NC", True)]
     assert licences.scan(docs.where("false"), licences.train(docs.where("false"))).count() == 0
+
+
+def test_wrapped_licence_statements(spark):
+    notice = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version. */"""
+    texts = [
+        notice, f"one two\n\n{notice}\nthree", "Permission is hereby granted, free of\ncharge, to any person obtaining\na copy of this software",
+        "Released under the MIT License.\nAll rights reserved.\nAll rights reserved.", "Released under\n\nthe MIT License",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licences.scan(docs, licences.train(docs.where("false"))).where("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [
+        (0, 2, "GPL-3.0"), (1, 4, "GPL-3.0"), (2, 0, "MIT"), (3, 0, "MIT"), (3, 1, "Proprietary"), (3, 2, "Proprietary")
+    ]
