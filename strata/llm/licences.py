@@ -5,7 +5,8 @@ paragraph. Each gets a probability for each licence family, from a softmax
 regression over its words and word pairs. One more class stands for all other
 text; its share is calibrated on held-out paragraphs, so that a probability
 means what it says. A family counts as confirmed when most of the word pairs
-of one of its statements stand there.
+of one of its statements stand there, and the words that tell it from its
+relatives, such as the version, do too.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "you may not use this file except in compliance with the License"),
     "MIT": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.", "either version 3 of the License, or any later version"),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA": ("Licensed under CC BY-SA 4.0.", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -34,6 +36,25 @@ TEMPLATES = {
     "Proprietary": ("All rights reserved.", "This software is proprietary and confidential; unauthorised copying is prohibited"),
 }
 FAMILIES = tuple(TEMPLATES)
+#: Runs of words that tell a family from its relatives; all of one group have to be there.
+TELLING = {
+    "Apache-2.0": (("apache license version 2 0",),),
+    "MIT": (("mit license",), ("free of charge to any person obtaining a copy",)),
+    "GPL-3.0": (("gnu general public license version 3",), ("gnu general public license", "either version 3 of the license")),
+    "BSD-3-Clause": (("bsd 3 clause",), ("neither the name of",)),
+    "MPL-2.0": (("mozilla public license v 2 0",), ("mozilla public license version 2 0",)),
+    "CC-BY": (("cc by 4 0",), ("creative commons attribution 4 0",)),
+    "CC-BY-SA": (("cc by sa 4 0",), ("creative commons attribution sharealike 4 0",)),
+    "CC-BY-NC": (("cc by nc 4 0",), ("creative commons attribution noncommercial 4 0",)),
+    "Proprietary": (("all rights reserved",), ("proprietary and confidential",)),
+}
+#: Statements of related licences that belong to none of the families.
+RELATIVES = (
+    "This work is licensed under the GNU General Public License, version 2.", "either version 2 of the License, or any later version",
+    "This work is licensed under the GNU Lesser General Public License, version 3.", "This work is licensed under the GNU Affero General Public License, version 3.",
+    "Licensed under the Apache License, Version 1.1.", "Licensed under the BSD 2-Clause License.", "subject to the terms of the Mozilla Public License, v. 1.1.",
+    "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+)
 #: Documents whose paragraphs serve as examples of other text, at most.
 SAMPLE = 2000
 CONFIRMED = 0.7
@@ -62,7 +83,7 @@ def _examples(other: list[str]) -> tuple[list[str], np.ndarray]:
     """Statements whole, shortened and within other text; and other text, with stray words of statements."""
     random = np.random.default_rng(3)
     texts, family = [], []
-    for label, statements in enumerate(TEMPLATES.values(), 1):
+    for label, statements in enumerate([RELATIVES, *TEMPLATES.values()]):
         for statement in statements:
             words = statement.split()
             for i in range(60):
@@ -91,7 +112,7 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     texts, family = _examples(other)
     found = list(_features(pa.array(texts)))
     rows_, hashes = np.concatenate([f + r for f, _, r, _ in found]), np.concatenate([h for *_, h in found])
-    statements = pa.array([s for group in TEMPLATES.values() for s in group])
+    statements = pa.array([s for group in (*TEMPLATES.values(), RELATIVES) for s in group])
     features = np.unique(np.concatenate([h for *_, h in _features(statements)]))
     place = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
     known = features[place] == hashes
@@ -129,6 +150,7 @@ class _Judge:
     def __init__(self, model: Model):
         self.model = model
         self.statements = [(family, np.unique(_pairs(_words(s)))) for family, group in enumerate(TEMPLATES.values()) for s in group]
+        self.needed = [[[_words(run).tobytes() for run in group] for group in TELLING[family]] for family in FAMILIES]
         common = np.array([_words(word)[0] for word in sorted(COMMON)])
         telling = []
         for statement in (s for group in TEMPLATES.values() for s in group):
@@ -145,15 +167,15 @@ class _Judge:
         return likely[np.isin(pairs[likely], self.telling)]
 
     def families(self, words: np.ndarray) -> dict[int, tuple[float, float, bool, int]]:
-        """Probability, similarity, confirmation and first telling word of the likeliest family."""
+        """Probability, similarity, confirmation and first telling word of the likeliest family and of all confirmed ones."""
         pairs = _pairs(words)
         own = np.isin(self.model.features, np.concatenate([windows(words, np.array([len(words)]), 1)[0], pairs]))
         chance = _softmax(self.model.scale * (self.model.weights[own].sum(0) + self.model.bias)[None])[0]
-        found = {}
+        found, data = {}, words.tobytes()
         for family, statement in self.statements:
             similar = float(np.isin(statement, pairs).mean())
-            confirmed = similar >= CONFIRMED
-            if chance.argmax() == family + 1 and (confirmed, similar) > found.get(family, (0, -1.0, False))[2:0:-1]:
+            confirmed = similar >= CONFIRMED and any(all(run in data for run in group) for group in self.needed[family])
+            if (confirmed or chance.argmax() == family + 1) and (confirmed, similar) > found.get(family, (0, -1.0, False))[2:0:-1]:
                 telling = self.tells(pairs)
                 begin = telling[np.isin(pairs[telling], statement)]
                 found[family] = float(chance[family + 1]), similar, confirmed, int(begin[0]) if len(begin) else 0

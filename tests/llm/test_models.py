@@ -182,3 +182,16 @@ def test_wrapped_licence_statements(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [
         (0, 2, "GPL-3.0"), (1, 4, "GPL-3.0"), (2, 0, "MIT"), (3, 0, "MIT"), (3, 1, "Proprietary"), (3, 2, "Proprietary")
     ]
+
+
+def test_related_licences_are_told_apart(spark):
+    relatives = [
+        "This work is licensed under the GNU General Public License, version 2.", "Licensed under the Apache License, Version 1.1.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.",
+    ]
+    both = "Licensed under the MIT License or the Apache License, Version 2.0."
+    own = [(family, group[0]) for family, group in licences.TEMPLATES.items()]
+    docs = spark.createDataFrame(list(enumerate([both, *relatives, *(s for _, s in own)])), "doc_id long, text string")
+    rows = licences.scan(docs, licences.train(docs.where("false"))).collect()
+    want = [(0, "Apache-2.0"), (0, "MIT"), *((i, family) for i, (family, _) in enumerate(own, 1 + len(relatives)))]
+    assert sorted((r.doc_id, r.family) for r in rows) == want and all(r.confirmed for r in rows)
