@@ -55,7 +55,7 @@ RELATIVES = (
     "Licensed under the Apache License, Version 1.1.", "Licensed under the BSD 2-Clause License.", "subject to the terms of the Mozilla Public License, v. 1.1.",
     "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
 )
-#: Documents whose paragraphs serve as examples of other text, at most.
+#: Lines that serve as examples of other text, at most.
 SAMPLE = 2000
 CONFIRMED = 0.7
 #: Words by which two telling word pairs of one statement lie apart, at most.
@@ -103,13 +103,17 @@ def _examples(other: list[str]) -> tuple[list[str], np.ndarray]:
     return texts, np.array(family)
 
 
-def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn from the templates and from paragraphs of at most ``sample`` documents."""
-    line = F.substring(F.substring_index("text", "\n", 1), 1, 400).alias("line")
-    rows = docs.where("text is not null").select("doc_id", line).orderBy(F.xxhash64("doc_id"), "doc_id", "line").limit(sample)
+def other_lines(docs: DataFrame, sample: int) -> list[str]:
+    """At most ``sample`` whole lines from anywhere in the texts, without those that hold a statement."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(F.trim("line") != "")
+    rows = lines.orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place", "line").limit(sample)
     named = [s.lower() for group in TEMPLATES.values() for s in group]
-    other = [r.line for r in rows.collect() if r.line.strip() and not any(n in r.line.lower() for n in named)]
-    texts, family = _examples(other)
+    return [r.line for r in rows.collect() if r.line.strip() and not any(n in r.line.lower() for n in named)]
+
+
+def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
+    """Learn from the templates and from at most ``sample`` lines of the texts."""
+    texts, family = _examples(other_lines(docs, sample))
     found = list(_features(pa.array(texts)))
     rows_, hashes = np.concatenate([f + r for f, _, r, _ in found]), np.concatenate([h for *_, h in found])
     statements = pa.array([s for group in (*TEMPLATES.values(), RELATIVES) for s in group])

@@ -195,3 +195,10 @@ def test_related_licences_are_told_apart(spark):
     rows = licences.scan(docs, licences.train(docs.where("false"))).collect()
     want = [(0, "Apache-2.0"), (0, "MIT"), *((i, family) for i, (family, _) in enumerate(own, 1 + len(relatives)))]
     assert sorted((r.doc_id, r.family) for r in rows) == want and all(r.confirmed for r in rows)
+
+
+def test_examples_of_other_text_are_whole_lines_from_anywhere(spark):
+    long = "word " * 500
+    docs = spark.createDataFrame([(1, f"first\n\nsecond\n{long}\nReleased under the MIT License."), (2, None)], "doc_id long, text string")
+    assert sorted(licences.other_lines(docs, 10)) == ["first", "second", long]
+    assert len(licences.other_lines(docs, 2)) <= 2
