@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.workspace import stage
+
 LENGTH = 4096
 #: Pieces packed together. Each shard leaves a few sequences part empty.
 SHARD = 16384
@@ -160,10 +162,12 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 1, length: int = LENGTH, sh
 
     Adds ``sequence_id`` and ``offset`` to ``token_pieces``. Offsets leave no
     gap within a sequence. Repeated rows are packed as often as they occur; a
-    row without an id keeps a NULL id; an empty table gives no sequences.
+    row without an id keeps a NULL id; an empty table gives no sequences. The
+    pieces are written to shared scratch space first, as their number is known
+    only then.
     """
-    pieces = token_pieces(docs, tokenizer, end, length, keep_ids)
-    shards = max(1, -(-docs.count() // shard))
+    pieces, _ = stage(docs.sparkSession, token_pieces(docs, tokenizer, end, length, keep_ids), "pieces")
+    shards = max(1, -(-pieces.count() // shard))
     key = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).alias("shard")
     schema = "doc_id long, piece long, start long, length long, ids_crc32 long, ids binary, sequence_id long, offset long"
     return pieces.select("*", key).groupBy("shard").applyInArrow(_place(length, shards), schema)

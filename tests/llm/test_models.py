@@ -64,6 +64,14 @@ def test_pieces_lie_in_sequences_without_gaps(docs):
     assert packing.pack(docs.where("false"), tokenizer(packing.TOKENIZER)).count() == 0
 
 
+def test_long_texts_are_packed_in_as_many_shards_as_their_pieces_need(spark, monkeypatch):
+    place, counts = packing._place, []
+    monkeypatch.setattr(packing, "_place", lambda length, shards: counts.append(shards) or place(length, shards))
+    docs = spark.createDataFrame([(i, "a " * 999) for i in range(3)], "doc_id long, text string")
+    assert packing.pack(docs, tokenizer(packing.TOKENIZER), length=10, shard=50).count() == 300
+    assert counts == [6]
+
+
 def test_sum_of_squares_wastes_little():
     sizes = np.random.default_rng(2).integers(1, 900, 5000)
     sequence, offset = packing.sum_of_squares(sizes, 1000)
