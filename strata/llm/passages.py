@@ -113,6 +113,16 @@ def _cut(width: int, doc_id: str, text: str, columns: list[str], schema: pa.Sche
     return run
 
 
+def _keep(cut):
+    """Apply ``cut`` to documents without repeated windows, wherever they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from cut(pa.Table.from_batches([batch]), postings.ARROW.empty_table()).to_batches()
+
+    return run
+
+
 def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``kept_text`` and ``removed`` to every row.
 
@@ -143,7 +153,9 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             T.StructField("removed", removed),
         ]
     )
-    group = F.coalesce(postings.owner(doc_id, buckets), F.pmod(F.xxhash64(text), F.lit(buckets)))
     cut = _cut(width, doc_id, text, docs.columns, to_arrow_schema(schema))
-    cut = docs.groupBy(group.alias("_group")).cogroup(repeats.groupBy("bucket")).applyInArrow(cut, schema)
-    return cut.select(*docs.columns, "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"), "removed")
+    # Rows without an id stay where they are: however many there are, they never meet in one task.
+    others = docs.where(F.col(doc_id).isNull()).mapInArrow(_keep(cut), schema)
+    group = postings.owner(doc_id, buckets).alias("_group")
+    cut = docs.where(F.col(doc_id).isNotNull()).groupBy(group).cogroup(repeats.groupBy("bucket")).applyInArrow(cut, schema)
+    return cut.unionByName(others).select(*docs.columns, "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"), "removed")

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import exact, overlap, passages
 
@@ -85,6 +86,13 @@ def test_words_under_repeated_windows_go(docs, texts):
     assert {r.keep_id for r in found} == {"clash"}
 
 
+def test_rows_without_id_are_not_gathered_in_one_task(spark):
+    rows = spark.createDataFrame([(None, text, None, None) for text in ["a  b " * 20, None] for _ in range(40)], SCHEMA).repartition(4)
+    found = passages.cut_repeated_passages(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((r.n_words, r.n_removed, r.kept_text, len(r.removed)) for r in found) == {(40, 0, "a b " * 19 + "a b", 0): 40, (0, 0, "", 0): 40}
+    assert len({r.task for r in found if r.text}) == 4
+
+
 def test_exact_copies(docs, texts):
     same = {i: re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for i, text in texts.items()}
     groups = defaultdict(list)
