@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, licences, neighbours, overlap, packing, passages, pitman_yor, shards, toxicity
+from strata.llm import bpe, exact, licences, neighbours, overlap, packing, passages, pitman_yor, quality, shards, toxicity
 from strata.workspace import new_dir
 
 
@@ -90,3 +90,11 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled binary shards to a new shared folder and list the sequences."""
     docs = _table(spark, data_dir, "documents")
     return shards.write_shards(docs, _tokenizer(packing.TOKENIZER), new_dir(spark, "shards"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it is kept."""
+    judged = quality.ledger(_table(spark, data_dir, "documents"))
+    numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base, latest = quality.rejected(quality.BASE), quality.rejected(quality.LATEST)
+    return judged.select("doc_id", *numbers, base.alias("base_failed"), (~(base | latest)).alias("kept"), "failed")
