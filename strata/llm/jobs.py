@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, licences, neighbours, overlap, packing, passages, pitman_yor, quality, shards, toxicity
+from strata.llm import bpe, exact, interactions, licences, neighbours, overlap, packing, passages, pitman_yor, quality, shards, toxicity
 from strata.workspace import new_dir
 
 
@@ -98,3 +98,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base, latest = quality.rejected(quality.BASE), quality.rejected(quality.LATEST)
     return judged.select("doc_id", *numbers, base.alias("base_failed"), (~(base | latest)).alias("kept"), "failed")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of applying them."""
+    failed = interactions.failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return interactions.audit(failed, "".join(interactions.FILTERS) + interactions.COPY)
