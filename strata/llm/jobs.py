@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact, interactions, licences, neighbours, overlap, packing, passages, pitman_yor, quality, shards, toxicity
+from strata.llm import bpe, centroids, exact, interactions, licences, neighbours, overlap, packing, passages, pitman_yor, quality, shards, toxicity
 from strata.workspace import new_dir
 
 
@@ -104,3 +104,14 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five filters remove from each source, in every order of applying them."""
     failed = interactions.failures(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     return interactions.audit(failed, "".join(interactions.FILTERS) + interactions.COPY)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from the centroid, and totals of these distances."""
+    found = centroids.cluster(_table(spark, data_dir, "embeddings"))
+    if found is None:
+        return spark.createDataFrame([], "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string")
+    of = lambda values: F.array(*map(F.lit, values))[F.col("cluster")]
+    return found.members().select(
+        "*", of(found.inertia).cast("long").alias("cluster_inertia"), F.lit(sum(found.inertia)).cast("long").alias("inertia"), of(found.digests()).alias("centroid_sha256")
+    )
