@@ -34,7 +34,8 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_v`` (the parsed line) and ``line_kind``: blank, not_json, object or array.
 
     An array counts as an array of objects only when every element is an
-    object; otherwise the line is ``not_json``, like a JSON scalar.
+    object; otherwise the line is ``not_json``, like a JSON scalar, though the
+    objects in it are records all the same.
     """
     # The parser stops after the first value. Within an array that ends in the
     # line's own hash, anything after that value shows.
@@ -58,15 +59,19 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def explode_records(classified: DataFrame) -> DataFrame:
-    """One row per record of object and array lines, with ``element`` (0-based
-    position in an array line, NULL for an object line) and the record ``_rec``."""
+    """One row per record, with ``element`` (0-based position in an array line,
+    NULL for an object line) and the record ``_rec``.
+
+    Every object in an array is a record, whatever else the array holds.
+    """
     as_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     objects = classified.where(F.col("line_kind") == "object").withColumns(
         {"element": F.lit(None).cast("int"), "_rec": F.col("_v")}
     )
     arrays = (
-        classified.where(F.col("line_kind") == "array")
+        classified.where((F.col("line_kind") == "array") | ((F.col("line_kind") == "not_json") & as_array.isNotNull()))
         .select(*classified.columns, F.posexplode(as_array).alias("element", "_rec"))
+        .where((F.col("line_kind") == "array") | F.schema_of_variant("_rec").startswith("OBJECT"))
         .withColumn("element", F.col("element").cast("int"))
     )
     return objects.unionByName(arrays)

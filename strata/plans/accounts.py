@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import instant_literal, month_start
 from strata.model import Layer
-from strata.operators.scd import as_of, attach_versions, scd1_current, scd1_state, scd2_merge, scd2_versions
+from strata.operators.scd import DELETE_OP, as_of, attach_versions, scd1_current, scd1_state, scd2_merge, scd2_versions
 from strata.operators.window import filter_window
 from strata.plans.common import UTC, Run, read_input
 from strata.sinks.dimensions import load_scd1, load_scd2
@@ -51,6 +51,12 @@ def scd1_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd1_current(stored).select("account_id", "tier", "city", "email", "updated_at")
 
 
+def deleted_accounts(changes: DataFrame) -> DataFrame:
+    """Accounts whose latest change is a delete."""
+    state = scd1_state(changes, "account_id", "changed_at", ACCOUNT_TIES)
+    return state.where(F.col("op") == DELETE_OP).select("account_id")
+
+
 def events_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 dimension of each user's event type, loaded in two time slices.
 

@@ -124,6 +124,35 @@ def drop_partitions(spark: SparkSession, ref: TableRef, months) -> None:
         spark.sql(f"ALTER TABLE {ref.qualified} DROP IF EXISTS PARTITION ({quote(PARTITION_COLUMN)} = {value})")
 
 
+def partition_column(spark: SparkSession, ref: TableRef) -> str:
+    """The column that a stored table is partitioned by."""
+    found = [c.name for c in spark.catalog.listColumns(ref.qualified) if c.isPartition]
+    if len(found) != 1:
+        raise SchemaMismatch(f"{ref.logical_name} must have one partition column, but has {found}")
+    return found[0]
+
+
+def rewrite_partitions(spark: SparkSession, ref: TableRef, rows: DataFrame, values: list[str | None]) -> None:
+    """Replace the partitions ``values`` (as text, None for the NULL one) by ``rows``, whatever they are partitioned by.
+
+    Partitions left without rows are dropped; all others keep their files.
+    """
+    column = partition_column(spark, ref)
+    left = {r[0] for r in rows.select(F.col(quote(column)).cast("string")).distinct().collect()}
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        rows.hint("rebalance", column).write.insertInto(ref.qualified, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    kind = "DATE" if isinstance(spark.table(ref.qualified).schema[column].dataType, T.DateType) else ""
+    for value in set(values) - left:
+        text = "null" if value is None else kind + "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"ALTER TABLE {ref.qualified} DROP IF EXISTS PARTITION ({quote(column)} = {text})")
+    spark.catalog.refreshTable(ref.qualified)
+
+
 def _months_of(df: DataFrame) -> set[str | None]:
     # One value per month: bounded by the calendar, not by the data volume.
     rows = df.select(F.col(PARTITION_COLUMN).cast("string")).distinct().collect()

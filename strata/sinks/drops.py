@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from strata.model import TableRef
 from strata.sources.files import TEXT_TIME_OPTIONS
+from strata.storage import call_options
 
 
 def drop_day(as_of=None, days_delta: int = 0) -> dt.date:
@@ -30,5 +31,6 @@ def land_json(df: DataFrame, root: str, ref: TableRef, as_of=None, days_delta: i
     for this write alone. Returns the path.
     """
     path = ref.drop_path(root, drop_day(as_of, days_delta))
-    df.write.mode("overwrite").options(**TEXT_TIME_OPTIONS).option("ignoreNullFields", "true").options(**(options or {})).json(path)
+    options = call_options(df.sparkSession, path, options)
+    df.write.mode("overwrite").options(**TEXT_TIME_OPTIONS).option("ignoreNullFields", "true").options(**options).json(path)
     return path

@@ -11,22 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.model import TableRef
 from strata.operators.drops import drop_date, parse_drop_records
 from strata.operators.window import DEFAULT_TIME_COLUMN, filter_window
+from strata.storage import call_options, file_system
 from strata.workspace import stage
 
 
 def _glob(spark: SparkSession, pattern: str, options: dict | None = None) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    settings = jvm.org.apache.hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
-    for name, value in (options or {}).items():
-        settings.set(name, str(value))
-    fs = path.getFileSystem(settings)
+    fs, path = file_system(spark, pattern, options)
     found = fs.globStatus(path)
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
@@ -54,7 +50,7 @@ def read_drop_lines(spark: SparkSession, folders: list[str], root: str, options:
     """Lines of the given drop folders: drop_path (relative to ``root``), file_name, line."""
     if not folders:
         return spark.createDataFrame([], "drop_path string, file_name string, line string")
-    text = spark.read.options(**(options or {})).text(folders).select("value", F.col("_metadata.file_path").alias("_file"))
+    text = spark.read.options(**call_options(spark, root, options)).text(folders).select("value", F.col("_metadata.file_path").alias("_file"))
     return text.select(
         _relative_drop_path(F.col("_file")).alias("drop_path"),
         F.regexp_extract(F.col("_file"), r"([^/]+)$", 1).alias("file_name"),
@@ -62,6 +58,31 @@ def read_drop_lines(spark: SparkSession, folders: list[str], root: str, options:
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: list[str], options: dict | None = None) -> DataFrame:
+    """Every line of the drop folders or files ``paths`` as it stands, with its place.
+
+    Returns drop_path, file_name, line_no (from 1) and line. Only a line feed
+    ends a line. Large files are read in parts by several tasks; the numbers of
+    a part follow from the lines counted in the parts before it.
+    """
+    if not paths:
+        return spark.createDataFrame([], "drop_path string, file_name string, line_no bigint, line string")
+    part = ["_file", "_start"]
+    text = spark.read.options(**call_options(spark, paths[0], options)).text(paths, lineSep="\n")
+    # Names arrive with special characters written as %XX.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    text = text.select("value", file.alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"))
+    parts = text.groupBy(*part).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return text.join(parts, part).select(
+        _relative_drop_path(F.col("_file")).alias("drop_path"),
+        F.regexp_extract(F.col("_file"), r"([^/]+)$", 1).alias("file_name"),
+        (F.col("_id") + F.col("_shift")).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def _relative_drop_path(file_path):
     """``{layer}/{db}/{table}_{day}.json`` of a file inside a drop folder."""
     return F.regexp_extract(file_path, r"((?:raw|ods|mart)/[^/]+/[^/]+_\d{4}-\d{2}-\d{2}\.json)/[^/]+$", 1)
