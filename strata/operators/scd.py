@@ -96,22 +96,81 @@ def scd2_merge(
     slice that is loaded again changes nothing. A late row between two slices
     takes effect, though rows that changed nothing at their time are not kept.
     """
+    slices, reaches = _slices(changes, key, time_col)
+    recomputed = scd2_recompute(dimension.join(slices, reaches, "left_semi"), changes, key, time_col, tracked, op_col)
+    return dimension.join(slices, reaches, "left_anti").unionByName(recomputed.select(dimension.columns))
+
+
+def _slices(changes: DataFrame, key: Key, time_col: str) -> tuple[DataFrame, Column]:
+    """Each key's first change, and whether a stored version reaches into its slice."""
     keys = _names(key)
     slices = changes.where(F.col(time_col).isNotNull()).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min(time_col).alias("_first"))
     reaches = F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("_first"))
     for k in keys:
         reaches = reaches & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    reopened = dimension.join(slices, reaches, "left_semi")
+    return slices, reaches
+
+
+def scd2_reopened(dimension: DataFrame, changes: DataFrame, key: Key, time_col: str) -> DataFrame:
+    """The stored versions that a slice of the feed may change."""
+    slices, reaches = _slices(changes, key, time_col)
+    return dimension.join(slices, reaches, "left_semi")
+
+
+def scd2_recompute(
+    reopened: DataFrame,
+    changes: DataFrame,
+    key: Key,
+    time_col: str,
+    tracked: list[str],
+    op_col: str | None = None,
+) -> DataFrame:
+    """The versions that replace ``reopened`` once ``changes`` have taken effect."""
+    keys = _names(key)
     fields = [*keys, time_col, *([op_col] if op_col else []), *tracked]
     op = lambda value: [F.lit(value).alias(op_col)] if op_col else []
     feed = changes.select(fields).unionByName(reopened.select(*keys, F.col("valid_from").alias(time_col), *op("I"), *tracked))
     if op_col:
         # Where the next version opens at once, its opening row outranks this delete.
         ended = reopened.where(F.col("valid_to").isNotNull())
-        none = [F.lit(None).cast(dimension.schema[c].dataType).alias(c) for c in tracked]
+        none = [F.lit(None).cast(reopened.schema[c].dataType).alias(c) for c in tracked]
         feed = feed.unionByName(ended.select(*keys, F.col("valid_to").alias(time_col), *op(DELETE_OP), *none))
-    recomputed = scd2_versions(feed, keys, time_col, tracked, op_col)
-    return dimension.join(slices, reaches, "left_anti").unionByName(recomputed.select(dimension.columns))
+    return scd2_versions(feed, keys, time_col, tracked, op_col)
+
+
+def scd2_extract_changes(current: DataFrame, extract: DataFrame, key: Key, tracked: list[str], at: Column, place: str) -> DataFrame:
+    """What a full extract taken at ``at`` changes in the open versions ``current``.
+
+    An extract has neither change times nor delete marks: a key that is new or
+    has other values opens a version at ``at``, and a key that is missing ends
+    its own. Where the extract repeats a key, its greatest values count. Returns
+    the versions that go, with the column ``place`` as stored, and those that
+    come, with NULL there; a version that would end where it began leaves no
+    trace.
+    """
+    keys = _names(key)
+    seen = extract.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max(F.struct(*tracked)).alias("_new"))
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    both = current.join(seen, same_key, "full_outer")
+    stored, listed = F.col("valid_from").isNotNull(), F.col("_new").isNotNull()
+    kept = stored & listed
+    for c in tracked:
+        kept = kept & F.col(c).eqNullSafe(F.col(f"_new.{c}"))
+
+    def version(when: Column, attributes: list[Column], start: Column, end: Column, where: Column) -> Column:
+        fields = [*attributes, start.alias("valid_from"), end.alias("valid_to"), end.isNull().alias("is_current"), where.alias(place)]
+        return F.when(when, F.struct(*fields))
+
+    old, new = [F.col(c) for c in [*keys, *tracked]], [*[F.col(f"_{k}").alias(k) for k in keys], *[F.col(f"_new.{c}").alias(c) for c in tracked]]
+    nowhere, never = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+    changes = F.array_compact(F.array(
+        version(stored, old, F.col("valid_from"), never, F.col(place)),
+        version(stored & (F.col("valid_from") < at), old, F.col("valid_from"), at, nowhere),
+        version(listed, new, at, never, nowhere),
+    ))
+    return both.where(~kept).select(F.inline(changes))
 
 
 def scd1_state(changes: DataFrame, key: Key, time_col: str, tie_fields: list[str], updated_col: str = "updated_at") -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from strata.functions.time import month_start, utc_date
 from strata.model import PARTITION_COLUMN, Layer, TableRef
 from strata.operators.aggregates import distinct_count, join_on_groups
+from strata.operators.changes import unmatched_rows
+from strata.operators.drops import RECORD_COLUMNS, classify_lines, drop_date, explode_records, record_fields
 from strata.operators.period import collect_period, in_span_months, rewritten_rows
 from strata.operators.sets import distinct_rows
 from strata.operators.stamps import with_partition_month
@@ -37,6 +39,7 @@ from strata.sinks.drops import land_json
 from strata.sinks.paths import load_period_path, load_snapshot_path, read_partitioned
 from strata.sinks.progress import run_steps
 from strata.sources.files import read_json
+from strata.workspace import stage
 
 # Declared schema of a payment record as the source delivers it.
 PAYMENT_SCHEMA = (
@@ -105,6 +108,53 @@ def period_load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ods_table(spark, ref)
 
 
+def period_load_idempotence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load an ingest day twice and compare the ods table after each load, per month, on all columns but the stamp."""
+    run = Run(spark, "idempotence-audit")
+    ref = restore_ods(spark, run, data_dir)
+    batch = quarantine_null_times(run, ingest_batch(spark, data_dir, INGEST_DAY), "2024-10-15")
+    load_period(spark, batch, ref, DEFAULT_LOADED_AT)
+    once, _ = stage(spark, _ods_table(spark, ref), "loaded-once")
+    again = DEFAULT_LOADED_AT + dt.timedelta(days=1)
+    load_period(spark, batch, ref, again)
+    twice = _ods_table(spark, ref)
+    counts = unmatched_rows(once, twice, PARTITION_COLUMN, ["utc_upload_dttm"]).select(
+        PARTITION_COLUMN, F.col("n_first").alias("rows_once"), F.col("n_second").alias("rows_twice"),
+        F.col("only_first").alias("only_once"), F.col("only_second").alias("only_twice"),
+    )
+    stamped = twice.where(F.col("utc_upload_dttm") == F.lit(again)).groupBy(F.col(PARTITION_COLUMN).alias("_month")).agg(F.count(F.lit(1)).alias("restamped"))
+    return counts.join(stamped, F.col(PARTITION_COLUMN).eqNullSafe(F.col("_month")), "left").drop("_month").fillna(0, ["restamped"])
+
+
+def last_delivered_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each payment's last record in the raw drops, taken whole, and what gives none.
+
+    Last is the latest drop day, then the greatest file name, the greatest line
+    number and the last position in an array line. NULLs of that record stay.
+    The second frame holds unreadable lines and records without an id.
+    """
+    place = ["drop_path", "file_name", "line_no"]
+    parsed = classify_lines(lines.select(*place, "line"))
+    records = explode_records(parsed).select(
+        *place, "element", *[field.alias(name) for name, field in record_fields(F.col("_rec")).items()], drop_date(F.col("drop_path")).alias("drop_date")
+    )
+    unread = parsed.where("line_kind = 'not_json'").select(*place, F.lit(None).cast("int").alias("element"), F.lit("not_json").alias("reason"))
+    nameless = records.where("id IS NULL").select(*place, "element", F.lit("missing_id").alias("reason"))
+    columns = [*RECORD_COLUMNS, "drop_date"]
+    last = F.max_by(F.struct(*columns), F.struct("drop_date", "file_name", "line_no", "element"))
+    return records.where("id IS NOT NULL").groupBy("id").agg(last.alias("_last")).select("_last.*"), unread.unionByName(nameless)
+
+
+def rebuild_ods_from_raw_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole ods payments table from the raw drops, each payment as last delivered."""
+    run = Run(spark, "rebuild-ods")
+    ref = ods_ref(run)
+    rows, rejected = last_delivered_records(read_input(spark, data_dir, "drop_lines"))
+    rejected.write.parquet(run.path("quarantine", "rebuild"))
+    load_snapshot(spark, rows, ref, DEFAULT_LOADED_AT)
+    return spark.table(ref.qualified)
+
+
 def period_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the 2024-10-15 period load: per month of the span, rows kept,
     removed, loaded and resulting. Nothing is written."""
@@ -445,6 +495,12 @@ SELECT * FROM (VALUES
 ) AS t(column_name, data_type, position, is_partition)
 """
 
+PERIOD_LOAD_IDEMPOTENCE_SQL = f"""
+SELECT partition_month, count(*) AS rows_once, count(*) AS rows_twice, 0 AS only_once, 0 AS only_twice,
+       count(*) FILTER (WHERE utc_upload_dttm = {_STAMP}) AS restamped
+FROM ({ODS_AFTER_PERIOD_LOAD_SQL}) GROUP BY partition_month
+"""
+
 PERIOD_LOAD_IMPACT_SQL = f"""
 WITH t AS ({_STORED}), b AS ({_BATCH_2024_10_15}),
 k AS (SELECT min(utc_created_dttm) AS lo, max(utc_created_dttm) AS hi, min(partition_month) AS m_lo, max(partition_month) AS m_hi FROM b),

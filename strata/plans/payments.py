@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import clean_code
 from strata.functions.time import MICROS_PER_DAY, month_start, utc_date
 from strata.operators.aggregates import distinct_count, join_on_groups
+from strata.operators.changes import change_feed, newest
 from strata.operators.period import Period, retained_rows
 from strata.operators.profile import null_profile
 from strata.operators.ranking import top_k
@@ -348,6 +349,16 @@ def account_activity_skew(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     )
 
 
+COMPARED = [CREATED, "account_id", "store_code", "status", "amount", "currency", "note"]
+
+
+def ods_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that bring the stored ods payments up to the source, with the columns that changed."""
+    source = newest(_payments(spark, data_dir), "id", ["utc_updated_dttm"], COMPARED)
+    stored = newest(_ods(spark, data_dir), "id", ["utc_updated_dttm", "utc_upload_dttm"], COMPARED)
+    return change_feed(stored, source, "id", COMPARED)
+
+
 def ods_freshness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which business months of the ods table lag behind the source.
 
@@ -534,3 +545,18 @@ SELECT coalesce(s.month, o.month) AS month, coalesce(src_rows, 0) AS src_rows, s
        src_last_ingest IS NOT NULL AND (ods_last_upload IS NULL OR src_last_ingest > ods_last_upload) AS needs_reload
 FROM s FULL OUTER JOIN o ON s.month = o.month
 """
+
+
+def _newest_sql(table: str, order: list[str]) -> str:
+    ranks = ", ".join(f"{c} DESC NULLS LAST" for c in [*order, *COMPARED])
+    return f"SELECT id, {', '.join(COMPARED)} FROM {table} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ranks}) = 1"
+
+
+ODS_CHANGE_FEED_SQL = f"""
+WITH s AS ({_newest_sql("payment_records", ["utc_updated_dttm"])}), o AS ({_newest_sql("ods_payments", ["utc_updated_dttm", "utc_upload_dttm"])}),
+c AS (SELECT coalesce(s.id, o.id) AS id, CASE WHEN o.id IS NULL THEN 'I' WHEN s.id IS NULL THEN 'D' ELSE 'U' END AS op,
+             list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in COMPARED)}], lambda x: x IS NOT NULL) AS changed,
+             {", ".join(f"s.{c}" for c in COMPARED)}
+      FROM s FULL JOIN o ON s.id = o.id)
+SELECT id, op, CASE WHEN op = 'U' THEN changed END AS changed_columns, {", ".join(COMPARED)} FROM c WHERE op <> 'U' OR len(changed) > 0
+"""

@@ -42,6 +42,14 @@ def drop_folders(spark: SparkSession, root: str, ref: TableRef, day_from=None, d
     return out
 
 
+def drop_sizes(spark: SparkSession, root: str, ref: TableRef, options: dict | None = None) -> dict[tuple[str, str], int]:
+    """Bytes of every file in the drops of ``ref``, by drop path and file name."""
+    fs, pattern = file_system(spark, drop_glob(root, ref) + "/*", options)
+    found = [s for s in fs.globStatus(pattern) or [] if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    names = [(s.getPath().getParent(), s.getPath().getName(), s.getLen()) for s in found]
+    return {(f"{ref.layer.value}/{ref.database}/{drop.getName()}", name): size for drop, name, size in names}
+
+
 def _day(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
