@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.model import TableRef, quote
 from strata.operators.drops import classify_lines, explode_records, record_fields
@@ -43,7 +44,7 @@ def without_elements(line: str, places: set[int]) -> str | None:
     return line[: line.index("[") + 1] + ",".join(kept) + line[start:] if kept else None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     for lines, places in batches:
         yield pd.Series([without_elements(line, set(own)) for line, own in zip(lines, places)], dtype=object)

@@ -35,14 +35,12 @@ def write_numbered_lines(lines: DataFrame, root: str, options: dict | None = Non
     ordered.write.partitionBy(*keys).options(**options).text(scratch, lineSep="\n")
 
     fs, folder = file_system(spark, scratch, options)
-    named = []
-    for drop in fs.listStatus(folder):
-        if drop.isDirectory():
-            for file in fs.listStatus(drop.getPath()):
-                parts = [s.getPath() for s in fs.listStatus(file.getPath()) if s.getPath().getName().startswith("part-")]
-                if len(parts) != 1:
-                    raise RuntimeError(f"{len(parts)} parts instead of one for {file.getPath().toString()}")
-                named.append((parts[0], [unquote(p.getName().split("=", 1)[1]) for p in (drop.getPath(), file.getPath())]))
+    parts = [status.getPath().toString() for status in fs.globStatus(file_system(spark, f"{scratch}/*/*/part-*", options)[1]) or []]
+    named = {}
+    for part in parts:
+        drop, name = (unquote(x.split("=", 1)[1]) for x in part.split("/")[-3:-1])
+        if named.setdefault((drop, name), part) != part:
+            raise RuntimeError(f"{drop}/{name} was written in several parts")
     _name_files(spark, root, options, fs, named)
     fs.delete(folder, True)
     for path, name in without_lines:
@@ -50,21 +48,17 @@ def write_numbered_lines(lines: DataFrame, root: str, options: dict | None = Non
     return len(named) + len(without_lines)
 
 
-def _name_files(spark: SparkSession, root: str, options: dict, fs, named: list) -> None:
+def _name_files(spark: SparkSession, root: str, options: dict, fs, named: dict) -> None:
     """Move each written file to its name, replacing the file that has it."""
     jvm = spark.sparkContext._jvm
     conf, uri = hadoop_conf(spark, options), jvm.org.apache.hadoop.fs.Path(root).toUri()
     open_ = jvm.org.apache.hadoop.fs.FileContext.getFileContext
     context = open_(uri, conf) if uri.getScheme() else open_(conf)
-    replace = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
-    replace[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
+    rename, path = getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), jvm.org.apache.hadoop.fs.Path
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
     base = root.rstrip("/")
-    for path in sorted({drop for _, (drop, _) in named}):
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{base}/{path}"))
-
-    def name(file) -> None:
-        part, (path, own) = file
-        context.rename(part, jvm.org.apache.hadoop.fs.Path(f"{base}/{path}/{own}"), replace)
-
+    for drop in sorted({drop for drop, _ in named}):
+        fs.mkdirs(path(f"{base}/{drop}"))
     with ThreadPoolExecutor(NAMING_THREADS) as pool:
-        list(pool.map(name, named))
+        list(pool.map(lambda file: context.rename(path(named[file]), path("/".join([base, *file])), replace), named))
