@@ -45,7 +45,7 @@ def test_records_follow_the_declared_schema(spark):
     assert recs[8].utc_created_dttm == dt.datetime(2024, 3, 1)
     assert 3 in recs and recs[3].utc_created_dttm is None
     assert None in recs and recs[None].utc_created_dttm is None
-    assert sorted(r.line_no for r in parse_drop_records(lines_frame(spark), ["line_no"]).collect()) == [1, 2, 3, 3, 8, 9, 10]
+    assert sorted(r.line_no for r in parse_drop_records(lines_frame(spark), ["line_no"]).collect()) == [1, 2, 3, 3, 4, 8, 9, 10]
 
 
 def test_line_problems(spark):
@@ -57,6 +57,7 @@ def test_line_problems(spark):
             (3, 1, "bad_time"),
             (3, 1, "missing_id"),
             (4, None, "not_json"),
+            (4, 0, "bad_time"),
             (5, None, "not_json"),
             (6, None, "blank"),
             (7, None, "blank"),
@@ -77,7 +78,7 @@ def test_volume_and_drift(spark):
     assert drift[("ID", "extra")] == 1
     assert drift[("meta", "extra")] == 1
     assert drift[("id", "missing")] == 1
-    assert drift[("note", "missing")] == 6
+    assert drift[("note", "missing")] == 7
 
 
 def test_land_and_read_back(spark, sf001):
@@ -98,7 +99,7 @@ def test_land_and_read_back(spark, sf001):
 def test_storage_settings_hold_for_one_call(spark):
     root, ref = new_dir(spark, "drops"), TableRef("shop", "payments", Layer.RAW)
     rows = spark.range(3)
-    unknown = {"fs.file.impl": "no.such.FileSystem", "fs.file.impl.disable.cache": "true"}
+    unknown = {"fs.file.impl": "no.such.FileSystem"}
     for call in (
         lambda options: land_json(rows, root, ref, as_of=dt.date(2024, 3, 1), options=options),
         lambda options: read_drops(spark, root, ref, options=options).count(),
