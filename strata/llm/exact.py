@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.graph import saved
+
 SALTS = 16
 _CLASHING = "_copy_{}"
 
@@ -48,11 +50,13 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sal
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", salts: int = SALTS) -> DataFrame:
     """The rows that ``copy_groups`` keeps, with all their columns, in one row for each id and text.
 
-    Rows without an id stay as they are unless their text also has an id.
+    Rows without an id stay as they are unless their text also has an id. What
+    is kept is decided and stored at once, so the texts shuffled for it are free
+    again before the rows themselves are joined.
     """
     id_, sha, rows = (_CLASHING.format(x) for x in ("id", "sha", "rows"))
     kept = copy_groups(docs, doc_id, text, salts).where("kept")
-    kept = kept.groupBy(F.col("doc_id").alias(id_), F.col("text_sha256").alias(sha)).agg(F.count(F.lit(1)).alias(rows))
+    kept = saved(kept.groupBy(F.col("doc_id").alias(id_), F.col("text_sha256").alias(sha)).agg(F.count(F.lit(1)).alias(rows)))
     same = F.col(doc_id).eqNullSafe(F.col(id_)) & (F.sha2(normalised(text), 256) == F.col(sha))
     found = docs.join(kept, same)
     repeated = found.where(F.col(rows) > 1).dropDuplicates([id_, sha])
