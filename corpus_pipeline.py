@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import exact, overlap, packing, passages, toxicity
+from strata.llm.graph import saved
 from strata.workspace import stage
 
 
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[F.Column]]:
+    """Documents whose further columns cannot clash with those that an operator adds, and how to get all back."""
+    names = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labelled ones rejects."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score(docs, model).where(F.col("score") < toxicity.REJECT).select(docs.columns)
+    rows, columns = _set_aside(docs)
+    return toxicity.score(rows, model).where(F.col("score") < toxicity.REJECT).select(columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,15 +38,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of every group of near copies."""
     groups = overlap.near_copies(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct()
+    groups = saved(groups)
     return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document without any keeps its text as it is."""
-    cut = passages.cut_repeated_passages(docs)
+    rows, columns = _set_aside(docs)
+    cut = passages.cut_repeated_passages(rows)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("n_chars"))
-    return cut.withColumns({"text": text, "n_chars": size.cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    size = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("_own_n_chars"))
+    return cut.withColumns({"text": text, "_own_n_chars": size.cast(docs.schema["n_chars"].dataType)}).select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
