@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.graph import saved
+from strata.llm.graph import release, saved
 
 SALTS = 16
 _CLASHING = "_copy_{}"
@@ -57,6 +57,7 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sal
     id_, sha, rows = (_CLASHING.format(x) for x in ("id", "sha", "rows"))
     kept = copy_groups(docs, doc_id, text, salts).where("kept")
     kept = saved(kept.groupBy(F.col("doc_id").alias(id_), F.col("text_sha256").alias(sha)).agg(F.count(F.lit(1)).alias(rows)))
+    release(docs.sparkSession)
     same = F.col(doc_id).eqNullSafe(F.col(id_)) & (F.sha2(normalised(text), 256) == F.col(sha))
     found = docs.join(kept, same)
     repeated = found.where(F.col(rows) > 1).dropDuplicates([id_, sha])

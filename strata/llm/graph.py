@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.workspace import work_root
@@ -14,6 +16,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffled files of finished steps now.
+
+    It does so once the driver has collected the frames that used them, which on
+    a large heap can take longer than the job; until then every copy of the
+    texts that was shuffled stays on the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (longs ``a``, ``b``) can reach.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import postings
-from strata.llm.graph import components, saved
+from strata.llm.graph import components, release, saved
 from strata.llm.text import hashed_words, mix, windows
 
 WIDTH, PERCENT = 5, 80
@@ -209,6 +209,20 @@ def _multiply(percent: int):
     return run
 
 
+def _chains(named: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """Documents joined by candidate pairs, each with the smallest id of its chain."""
+    dealt = named.mapInArrow(_deal(width, percent, buckets), postings.SCHEMA)
+    pairs = dealt.groupBy("bucket", "settled").applyInArrow(_candidates(buckets), postings.SCHEMA)
+    chains = components(pairs.groupBy("bucket").applyInArrow(_distinct_pairs, "a long, b long"))
+    return chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
+
+
+def _chained_sets(named: DataFrame, chains: DataFrame, width: int) -> DataFrame:
+    """The shingles of every document in a chain, stored."""
+    members = named.join(chains, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("chain"), "text")
+    return saved(members.mapInArrow(_sets(width), "doc long, chain long, size long, digest long, shingles binary"))
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -223,13 +237,10 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = own.where(F.col("doc_id").isNotNull())
     buckets = postings.bucket_count(docs, text)
-    dealt = named.mapInArrow(_deal(width, percent, buckets), postings.SCHEMA)
-    pairs = dealt.groupBy("bucket", "settled").applyInArrow(_candidates(buckets), postings.SCHEMA)
-    chains = components(pairs.groupBy("bucket").applyInArrow(_distinct_pairs, "a long, b long"))
-    chains = chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
-
-    members = named.join(chains, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("chain"), "text")
-    sets = saved(members.mapInArrow(_sets(width), "doc long, chain long, size long, digest long, shingles binary"))
+    chains = _chains(named, width, percent, buckets)
+    release(docs.sparkSession)
+    sets = _chained_sets(named, chains, width)
+    release(docs.sparkSession)
     # Equal sets count once: the rest of their documents follow the smallest id.
     distinct = sets.groupBy("chain", "size", "digest").agg(F.min("doc").alias("doc"), F.first("shingles").alias("shingles"))
     equal = sets.select("doc", "chain", "size", "digest").join(distinct.drop("shingles").withColumnRenamed("doc", "b"), ["chain", "size", "digest"])
