@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import exact, overlap, packing, passages, toxicity
-from strata.llm.graph import saved
+from strata.llm.graph import release, saved
 from strata.workspace import stage
 
 
@@ -39,6 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Keep the smallest id of every group of near copies."""
     groups = overlap.near_copies(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct()
     groups = saved(groups)
+    release(spark)
     return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 
