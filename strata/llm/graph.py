@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ def release(spark: SparkSession) -> None:
 
     It does so once the driver has collected the frames that used them, which on
     a large heap can take longer than the job; until then every copy of the
-    texts that was shuffled stays on the executors' disks.
+    texts that was shuffled stays on the executors' disks. The frames go in the
+    first collection, what they held of the shuffles in the second.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def components(edges: DataFrame) -> DataFrame:
