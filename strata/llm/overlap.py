@@ -9,7 +9,9 @@ several n-grams, so a phrase that many documents share brings none together.
 Chains of candidates form blocks. In each block the incidence matrix of
 documents and n-grams is multiplied with its transpose, one range of columns
 at a time; pairs whose overlap stays below what their sizes demand are
-discarded. Chains longer than a block are multiplied block by block.
+discarded. Chains longer than a block are cut into blocks that all hold the
+chain's first document too. Most near copies link with it there; only the
+rest meet the other blocks.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import postings
-from strata.llm.graph import components, saved
+from strata.llm.graph import components
 from strata.llm.text import hashed_words, mix, windows
+from strata.workspace import stage
 
 WIDTH, PERCENT = 5, 80
 #: Documents in one block of the matrix, and the n-grams multiplied at a time.
@@ -141,21 +144,19 @@ def _distinct_pairs(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _sets(width: int):
-    """The n-grams of each document, their number and a digest of the set."""
+def _digests(width: int):
+    """The number of n-grams of each document and a digest of the set, beside the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sizes, words in hashed_words(batch.column(2), lower=True):
                 rows, hashes, counts = shingle_sets(words, sizes, width)
-                ends = np.cumsum(counts)
                 digest = np.zeros(len(sizes), np.uint64)
                 if len(rows):
-                    digest[counts > 0] = np.add.reduceat(mix(hashes + np.uint64(7)), (ends - counts)[counts > 0])
+                    digest[counts > 0] = np.add.reduceat(mix(hashes + np.uint64(7)), (np.cumsum(counts) - counts)[counts > 0])
                 own = batch.slice(row, len(sizes))
-                sets = [hashes[a:b].tobytes() for a, b in zip(ends - counts, ends)]
-                made = [pa.array(counts, pa.int64()), pa.array(digest.view(np.int64)), pa.array(sets, pa.binary())]
-                yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), *made], names=["doc", "chain", "size", "digest", "shingles"])
+                made = [pa.array(counts, pa.int64()), pa.array(digest.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([*own.columns, *made], names=["doc", "chain", "text", "size", "digest"])
 
     return run
 
@@ -197,11 +198,16 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         reach = after
 
 
-def _multiply(percent: int):
+def _multiply(width: int, percent: int):
+    """Links between the documents of each chain that met in a task."""
+
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("chain", "ascending"), ("doc", "ascending")])
-        docs, chains = rows["doc"].to_numpy(), rows["chain"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
+        docs, chains, sets = rows["doc"].to_numpy(), rows["chain"].to_numpy(), []
+        for chunk in rows["text"].chunks:
+            for _, sizes, words in hashed_words(chunk, lower=True):
+                _, hashes, counts = shingle_sets(words, sizes, width)
+                sets += np.split(hashes, np.cumsum(counts)[:-1])
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(chains)) + 1, [len(docs)]])
         reach = np.concatenate([a + _linked(sets[a:b], percent) for a, b in zip(cuts[:-1], cuts[1:])])
         return pa.table({"a": docs[reach != np.arange(len(docs))], "b": docs[reach[reach != np.arange(len(docs))]]})
@@ -209,6 +215,46 @@ def _multiply(percent: int):
     return run
 
 
+def _links(members: DataFrame, width: int, percent: int, tasks: int) -> DataFrame:
+    """Links and equal sets among ``members``, as edges that connect what belongs together.
+
+    Texts travel instead of n-grams, which take more room and hardly compress.
+    """
+    spark, key = members.sparkSession, ["chain", "size", "digest"]
+    # Equal sets count once: the rest of their documents follow the smallest id.
+    first = members.groupBy(key).agg(F.min("doc").alias("doc"))
+    equal = members.select("doc", *key).join(first.withColumnRenamed("doc", "b"), key).select(F.col("doc").alias("a"), "b")
+    long, _ = stage(spark, first.groupBy("chain").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"), "long-chains")
+    texts = members.groupBy(key).agg(F.min("doc").alias("doc"), F.first("text").alias("text"))
+    block = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+    # Short chains share tasks; the first document of a long one goes to all of its blocks.
+    spots = F.when(F.col("blocks").isNull(), F.array(F.pmod(F.xxhash64("chain"), F.lit(tasks))))
+    spots = spots.when(F.col("doc") == F.col("chain"), every("blocks")).otherwise(F.array(block))
+    task = F.when(F.col("blocks").isNotNull(), F.col("chain"))
+    placed = texts.join(long, "chain", "left").select("doc", "chain", "text", task.alias("long"), F.explode(spots).alias("spot"))
+    links = placed.groupBy("long", "spot").applyInArrow(_multiply(width, percent), "a long, b long")
+    if long.isEmpty():
+        return links.unionByName(equal)
+
+    found = components(links.unionByName(equal))
+    known = found.select(F.col("node").alias("doc"), "component")
+    apart = first.join(long, "chain").join(known, "doc", "left").where(F.coalesce("component", "doc") != F.col("chain"))
+    apart, _ = stage(spark, apart.select("doc", "chain").distinct(), "apart")
+    edges = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    if apart.isEmpty():
+        return edges
+    parts, _ = stage(spark, apart.groupBy("chain").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts")).join(long, "chain"), "parts")
+    rows = texts.join(parts, "chain").join(apart.select("doc", F.lit(True).alias("apart")), "doc", "left")
+    part = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("parts"))
+    spots = F.transform(every("parts"), lambda p: F.struct(block.alias("block"), p.alias("part")))
+    own = F.transform(every("blocks"), lambda b: F.struct(b.alias("block"), part.alias("part")))
+    spots = F.when(F.col("apart"), F.array_union(spots, own)).otherwise(spots)
+    placed = rows.select("doc", "chain", "text", F.explode(spots).alias("spot"))
+    return edges.unionByName(placed.groupBy("chain", "spot").applyInArrow(_multiply(width, percent), "a long, b long"))
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -228,20 +274,12 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     chains = components(pairs.groupBy("bucket").applyInArrow(_distinct_pairs, "a long, b long"))
     chains = chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
 
+    # Files tell Spark how small the chains are, so that texts stay where they are if it can.
+    chains, _ = stage(docs.sparkSession, chains, "chains")
     members = named.join(chains, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("chain"), "text")
-    sets = saved(members.mapInArrow(_sets(width), "doc long, chain long, size long, digest long, shingles binary"))
-    # Equal sets count once: the rest of their documents follow the smallest id.
-    distinct = sets.groupBy("chain", "size", "digest").agg(F.min("doc").alias("doc"), F.first("shingles").alias("shingles"))
-    equal = sets.select("doc", "chain", "size", "digest").join(distinct.drop("shingles").withColumnRenamed("doc", "b"), ["chain", "size", "digest"])
-
-    blocks = distinct.groupBy("chain").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.sum("size").alias("weight"))
-    placed = distinct.join(blocks, "chain").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")))
-    # A long chain meets block by block; short ones share tasks.
-    others = F.expr("transform(sequence(0L, blocks - 1), x -> struct(least(x, block) AS low, greatest(x, block) AS high))")
-    task = F.when(F.col("blocks") > 1, F.col("chain")).otherwise(F.pmod(F.xxhash64("chain"), F.lit(4 * buckets)))
-    placed = placed.select("doc", "chain", "shingles", task.alias("task"), (F.col("blocks") > 1).alias("long"), F.explode(others).alias("pair"))
-    links = placed.groupBy("long", "task", "pair").applyInArrow(_multiply(percent), "a long, b long")
-    found = components(links.unionByName(equal.select(F.col("doc").alias("a"), "b")))
+    members = members.mapInArrow(_digests(width), "doc long, chain long, text string, size long, digest long").where("size > 0")
+    members, _ = stage(docs.sparkSession, members, "candidates")
+    found = components(_links(members, width, percent, 4 * buckets))
 
     sizes = own.mapInArrow(_sizes(width), "doc_id long, n_shingles long")
     return sizes.join(found, F.col("doc_id") == F.col("node"), "left").select(

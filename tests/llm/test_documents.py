@@ -59,8 +59,7 @@ def linked(sets, percent):
     return {i: top(i) for i in sets}
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (1, 50), (2, 100)])
-def test_groups_of_near_copies_equal_a_comparison_of_all_pairs(docs, texts, width, percent):
+def check_groups(docs, texts, width, percent):
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
@@ -69,6 +68,26 @@ def test_groups_of_near_copies_equal_a_comparison_of_all_pairs(docs, texts, widt
     found = overlap.near_copies(docs, width=width, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), groups[i]) for i, s in sets.items()}
     assert len(found) == len(texts)
+    return groups
+
+
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (1, 50), (2, 100)])
+def test_groups_of_near_copies_equal_a_comparison_of_all_pairs(docs, texts, width, percent):
+    check_groups(docs, texts, width, percent)
+
+
+def test_long_chains_of_near_copies_keep_links_that_miss_the_first_document(spark, monkeypatch):
+    """Made-up texts that drift away from the first one, with steps too large for a link in between."""
+    monkeypatch.setattr(overlap, "BLOCK", 8)
+    draw = random.Random(9)
+    text, texts = [f"w{draw.randrange(5000)}" for _ in range(240)], {}
+    for i in range(90):
+        for _ in range(9 if i % 15 == 14 else 1):
+            text[draw.randrange(len(text))] = f"w{draw.randrange(5000)}"
+        texts[i] = " ".join(text)
+    docs = spark.createDataFrame([(i, text, "xx", "clash") for i, text in texts.items()], SCHEMA).repartition(3)
+    groups = check_groups(docs, texts, 4, 85)
+    assert 1 < len(set(groups.values())) < 30
 
 
 def test_words_under_repeated_windows_go(docs, texts):
