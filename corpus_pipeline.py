@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import exact, overlap, packing, passages, toxicity
-from strata.llm.graph import release, saved
+from strata.llm.graph import release
 from strata.workspace import stage
 
 
@@ -38,7 +38,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id of every group of near copies."""
     groups = overlap.near_copies(docs).where("component_id < doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    groups = saved(groups)
+    # Stored as files, so that Spark knows their size and leaves the texts where they are if it can.
+    groups, _ = stage(spark, groups, "near-copies")
     release(spark)
     return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
 
