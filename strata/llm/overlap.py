@@ -4,7 +4,10 @@ Two sets of which the smaller has n members reach a similarity of p percent
 only if they differ in at most ``(100 - p) * n / p`` members. Cut the space of
 hashes into more parts than that, and the two sets agree on at least one part
 in full. Documents that agree on a part become candidates; a part holds
-several n-grams, so a phrase that many documents share brings none together.
+several n-grams, so a phrase that many documents share seldom brings any
+together. As there are more parts than needed, similar sets agree on several;
+a document that shares fewer parts with all others drops out before any
+comparison.
 
 Chains of candidates form blocks. In each block the incidence matrix of
 documents and n-grams is multiplied with its transpose, one range of columns
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +54,7 @@ def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _spare(differ: np.ndarray) -> np.ndarray:
-    return 1 + differ // 16
+    return 1 + differ // 8
 
 
 def shingle_sets(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,10 +68,11 @@ def shingle_sets(words: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.n
     return rows, hashes, np.bincount(rows, minlength=len(sizes))
 
 
-def signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which similar sets share at least one: a key for each part of each set, in two size classes."""
+def signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key for each part of each set, in two size classes, and how many of its keys a set shares with any similar one."""
+    needed = np.full(len(counts), np.iinfo(np.int64).max)
     if not len(rows):
-        return rows, hashes
+        return rows, hashes, needed
     lows, parts = size_classes(percent, int(counts.max()))
     own = np.searchsorted(lows, counts, "right") - 1
     found_rows, found = [], []
@@ -87,60 +92,83 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, percent
         full = np.bincount(at[starts], minlength=len(counts))
         differ = (100 - percent) * (lows[1:] - 1) // percent
         spare = np.where(number > 0, number - differ[np.maximum(group, 0)], 0)
+        needed = np.where(full > 0, np.minimum(needed, np.maximum(1, full - number + spare)), needed)
         for row in np.flatnonzero((number > 1) & (full > 0) & (number - full >= spare)):
             there = part[starts][at[starts] == row]
             empty = np.setdiff1d(np.arange(number[row], dtype=np.uint64), there)
             found_rows.append(np.full(len(empty), row))
             found.append(mix(~(empty + (np.uint64(group[row]) << np.uint64(40)))))
-    return np.concatenate(found_rows), np.concatenate(found)
+    return np.concatenate(found_rows), np.concatenate(found), needed
 
 
 def _deal(width: int, percent: int, buckets: int):
-    """Map documents to posting rows of signatures; those that repeat in a slice are settled there."""
+    """Map documents to posting rows of three kinds, told apart by ranges of buckets.
 
-    def flush(docs: list[np.ndarray], keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    First come signatures by value, one holder from each slice; then the
+    holders of signatures that repeat in a slice, with the first of them; last
+    how many signatures each document has to share.
+    """
+
+    def flush(docs: list[np.ndarray], keys: list[np.ndarray], needed: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         held, found, first = postings.first_holders(np.concatenate(docs), np.concatenate(keys))
         asks, bucket = held == first, (found >> np.uint64(33)).astype(np.int64) % buckets
         yield from postings.pack(held[asks], found[asks], bucket[asks], settled=False)
-        pairs = np.unique(np.stack([held[~asks], first[~asks]]), axis=1)
-        yield from postings.pack(pairs[0], pairs[1].view(np.uint64), pairs[0] % buckets + buckets, settled=True)
+        shared = _repeated(found)
+        yield from postings.pack(held[shared], first[shared].view(np.uint64), held[shared] % buckets + buckets, settled=True)
+        own, number = np.concatenate(needed, axis=1)
+        yield from postings.pack(own, number.view(np.uint64), own % buckets + 2 * buckets, settled=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, keys, waiting = [], [], 0
+        docs, keys, needs, waiting = [], [], [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for row, sizes, words in hashed_words(batch.column(1), lower=True):
-                rows, found = signatures(*shingle_sets(words, sizes, width), percent)
+                rows, found, needed = signatures(*shingle_sets(words, sizes, width), percent)
                 docs.append(ids[row + rows])
                 keys.append(found)
+                needs.append(np.stack([ids[row : row + len(sizes)], needed])[:, sizes > 0])
                 waiting += len(found)
                 if waiting >= _FLUSH:
-                    yield from flush(docs, keys)
-                    docs, keys, waiting = [], [], 0
+                    yield from flush(docs, keys, needs)
+                    docs, keys, needs, waiting = [], [], [], 0
         if waiting:
-            yield from flush(docs, keys)
+            yield from flush(docs, keys, needs)
 
     return run
 
 
-def _candidates(groups: int):
-    """Every holder of a signature with the smallest one, sent to the holder's group of documents."""
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Which of these sorted keys have an equal neighbour."""
+    same = keys[1:] == keys[:-1]
+    return np.append(same, False) | np.insert(same, 0, False)
+
+
+def _candidates(buckets: int):
+    """Every holder of a shared signature with the smallest one, sent to the holder's group of documents."""
 
     def run(rows: pa.Table) -> pa.Table:
-        docs, keys = postings.unpack(rows)
-        if rows["settled"][0].as_py():
-            first = keys.view(np.int64)
-        else:
-            docs, _, first = postings.first_holders(docs, keys)
-            docs, first = np.unique(np.stack([docs, first])[:, docs != first], axis=1)
-        return pa.Table.from_batches(postings.pack(docs, first.view(np.uint64), postings.owners(docs, groups), settled=True), postings.ARROW)
+        docs, values = postings.unpack(rows)
+        kind = rows["bucket"][0].as_py() // buckets
+        if kind == 0:
+            docs, keys, first = postings.first_holders(docs, values)
+            shared = _repeated(keys)
+            docs, values = docs[shared], first[shared].view(np.uint64)
+        return pa.Table.from_batches(postings.pack(docs, values, postings.owners(docs, buckets), settled=kind < 2), postings.ARROW)
 
     return run
 
 
-def _distinct_pairs(rows: pa.Table) -> pa.Table:
-    docs, first = postings.unpack(rows)
-    a, b = np.unique(np.stack([docs, first.view(np.int64)]), axis=1)
+def _likely_pairs(rows: pa.Table) -> pa.Table:
+    """Documents that share enough signatures, with the first holder of each."""
+    docs, first = postings.unpack(rows.filter(rows["settled"]))
+    own, needed = postings.unpack(rows.filter(pc.invert(rows["settled"])))
+    order = np.lexsort((needed, own))
+    own, at = np.unique(own[order], return_index=True)
+    needed = needed[order][at].view(np.int64)
+    met, number, times = np.unique(docs, return_inverse=True, return_counts=True)
+    # A signature may be counted once in its slice and once among all, never too seldom.
+    enough = times >= needed[np.searchsorted(own, met)] if len(met) else np.zeros(0, bool)
+    a, b = np.unique(np.stack([docs, first.view(np.int64)])[:, enough[number]], axis=1)
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
@@ -271,7 +299,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     buckets = postings.bucket_count(docs, text)
     dealt = named.mapInArrow(_deal(width, percent, buckets), postings.SCHEMA)
     pairs = dealt.groupBy("bucket", "settled").applyInArrow(_candidates(buckets), postings.SCHEMA)
-    chains = components(pairs.groupBy("bucket").applyInArrow(_distinct_pairs, "a long, b long"))
+    chains = components(pairs.groupBy("bucket").applyInArrow(_likely_pairs, "a long, b long"))
     chains = chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
 
     # Files tell Spark how small the chains are, so that texts stay where they are if it can.
