@@ -12,6 +12,7 @@ slot seeks to it and goes on.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +20,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from strata.llm import packing
 from strata.llm.text import mix
-from strata.workspace import stage
+from strata.workspace import remove_own, stage
 
 LENGTH = 2048
 #: Sequences in each shard: 16 MB.
 SHARD = 4096
+#: Tasks that write shards, at most; beyond it each writes a range of several.
+WRITERS = 1 << 14
 _ROUNDS = 6
 
 
@@ -47,6 +49,9 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
+_MADE = ["task", "number", "n_tokens", "ids_crc32", "ids"]
+
+
 def _sequences(source: str, length: int, end: int):
     """Join the ids of a task's documents and cut them into sequences; the last one is filled with zeros."""
     last = np.array([end], "<u2")
@@ -57,13 +62,15 @@ def _sequences(source: str, length: int, end: int):
 
         def rows(ids: np.ndarray, sizes: list[int]) -> pa.RecordBatch:
             records = [ids[i * length : (i + 1) * length].tobytes() for i in range(len(sizes))]
-            columns = [pa.array([task] * len(sizes), pa.int64()), pa.array(range(number, number + len(sizes)), pa.int64())]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64()), pa.array(records, pa.binary())], names=["task", "number", "n_tokens", "ids"])
+            columns = [[task] * len(sizes), range(number, number + len(sizes)), sizes, map(zlib.crc32, records)]
+            return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(records, pa.binary())], names=_MADE)
 
         for batch in batches:
             for low in range(0, len(batch), 256):
                 texts = [text or "" for text in batch.column(0).slice(low, 256).to_pylist()]
                 for ids in packing._ids(texts, tokenizer, known):
+                    if len(ids) and ids.max() > 0xFFFF:
+                        raise ValueError(f"token id {ids.max()} does not fit in 16 bits")
                     waiting += ids.astype("<u2"), last
                     size += len(ids) + 1
                     if size >= 64 * length:
@@ -81,34 +88,46 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, key: int = 1, lengt
     """Write all sequences below ``path``, which must not exist, and list them.
 
     Returns ``slot``, ``shard``, ``record`` (its place in the shard),
-    ``n_tokens`` and ``ids_crc32`` of the record's ids. Ids must be below
-    65,536. NULL and empty texts give the token ``end``; every task's last
+    ``n_tokens`` and ``ids_crc32`` of the record's ids. A token id above 65,535
+    ends the job with an error. NULL and empty texts give the token ``end``;
+    repeated rows are written as often as they occur; every task's last
     sequence is filled up with zeros, which ``n_tokens`` leaves out; an empty
     table writes no shard.
+
+    The sequences are stored once before they are placed, as their number is
+    known only then, and travel once, to the task that writes their shard.
     """
+    if not 0 <= end <= 0xFFFF:
+        raise ValueError(f"token id {end} does not fit in 16 bits")
     with open(tokenizer, encoding="utf-8") as file:
         source = file.read()
     spark = docs.sparkSession
-    made = docs.select(text).mapInArrow(_sequences(source, length, end), "task long, number long, n_tokens long, ids binary")
-    made, _ = stage(spark, made, "sequences")
-    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = made.groupBy("task").agg(F.count(F.lit(1)).alias("n")).select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    total = made.count()
+    kinds = "task long, number long, n_tokens long, ids_crc32 long, ids binary"
+    made, made_path = stage(spark, docs.select(text).mapInArrow(_sequences(source, length, end), kinds), "sequences")
+    # One number for each task, whatever the tasks hold.
+    counts = {r.task: r.n for r in made.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect()}
+    starts = np.zeros(max(counts, default=0) + 2, np.int64)
+    starts[[task + 1 for task in counts]] = list(counts.values())
+    starts, total = np.cumsum(starts), sum(counts.values())
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = permute(batch.column(0).to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), *batch.columns[1:]], names=["slot", "n_tokens", "ids"])
+            slot = permute(starts[batch.column(0).to_numpy()] + batch.column(1).to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), *batch.columns[2:]], names=["slot", *batch.schema.names[2:]])
 
-    numbered = made.join(starts, "task").select(F.expr("start + number"), "n_tokens", "ids")
-    placed = numbered.mapInArrow(slots, "slot long, n_tokens long, ids binary").withColumn("shard", F.expr(f"slot div {shard}"))
-    ordered = placed.repartition(max(1, -(-total // shard)), "shard").sortWithinPartitions("shard", "slot")
+    shards = max(1, -(-total // shard))
+    writers = min(shards, WRITERS)
+    placed = made.select("task", "number", "ids").mapInArrow(slots, "slot long, ids binary").withColumn("shard", F.expr(f"slot div {shard}"))
+    ordered = placed.repartitionById(writers, F.expr(f"int(shard * {writers} div {shards})")).sortWithinPartitions("shard", "slot")
     ordered.select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").text(path)
-    return placed.select("slot", "shard", (F.col("slot") % shard).alias("record"), "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    listed = made.drop("ids").mapInArrow(slots, "slot long, n_tokens long, ids_crc32 long")
+    listed, _ = stage(spark, listed.select("slot", F.expr(f"slot div {shard}").alias("shard"), (F.col("slot") % shard).alias("record"), "n_tokens", "ids_crc32"), "slots")
+    remove_own(spark, made_path)
+    return listed
 
 
 def read_shards(spark: SparkSession, path: str, start: int = 0, length: int = LENGTH, shard: int = SHARD) -> DataFrame:
-    """``slot`` and ``ids`` (bytes) of all sequences from slot ``start`` on; earlier shards stay closed."""
+    """``slot`` and ``ids`` (bytes) of all sequences from slot ``start`` on; earlier shards stay closed. An empty table reads as empty."""
     stride = 2 * length + 1
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,5 +140,7 @@ def read_shards(spark: SparkSession, path: str, start: int = 0, length: int = LE
                 yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int64()), pa.array(ids, pa.binary())], names=["slot", "ids"])
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(path)
+    if "shard" not in files.columns:
+        return spark.createDataFrame([], "slot long, ids binary")
     files = files.select(F.col("shard").cast("long"), "content").where(F.col("shard") >= start // shard)
     return files.mapInArrow(records, "slot long, ids binary")

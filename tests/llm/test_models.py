@@ -93,6 +93,27 @@ def test_shards_hold_every_token_once_in_permuted_order(spark, docs):
     assert {r.slot for r in later} == {slot for slot in read if slot >= 20}
 
 
+def test_shards_equal_a_plain_encoding(spark):
+    texts = [*TEXTS, TEXTS[-1], TEXTS[-1]]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    path = new_dir(spark, "test-shards")
+    shards.write_shards(docs, tokenizer(packing.TOKENIZER), path, key=5, length=32, shard=8)
+    own = Tokenizer.from_file(tokenizer(packing.TOKENIZER))
+    ids = np.array([i for t in texts for i in [*own.encode(t or "", add_special_tokens=False).ids, 1]], "<u2")
+    ids = np.pad(ids, (0, -len(ids) % 32)).reshape(-1, 32)
+    slots = shards.permute(np.arange(len(ids)), len(ids), 5).tolist()
+    read = {r.slot: bytes(r.ids) for r in shards.read_shards(spark, path, length=32, shard=8).collect()}
+    assert read == {slot: row.tobytes() for slot, row in zip(slots, ids)}
+
+
+def test_shards_of_no_text_read_as_empty_and_large_ids_are_refused(spark, docs):
+    path = new_dir(spark, "test-shards")
+    assert shards.write_shards(docs.limit(0), tokenizer(packing.TOKENIZER), path).count() == 0
+    assert shards.read_shards(spark, path).count() == 0
+    with pytest.raises(ValueError):
+        shards.write_shards(docs, tokenizer(packing.TOKENIZER), new_dir(spark, "test-shards"), end=70_000)
+
+
 def test_search_finds_the_nearest_vectors(spark):
     random_ = np.random.default_rng(5)
     centres = random_.normal(size=(20, 16))
