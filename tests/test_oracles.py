@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import accounts, documents, drops, loads, orders, payments, streams
+from strata.plans import accounts, documents, drops, loads, marts, orders, payments, streams
 from tests.helpers import assert_same_bag
 
 CASES = {
@@ -68,6 +68,8 @@ CASES = {
     "rows_for_today": (payments.rows_for_today_payments, payments.PAYMENTS_OF_2024_03_01_SQL),
     "ods_freshness_by_month": (payments.ods_freshness_by_month, payments.ODS_FRESHNESS_SQL),
     "dimension_change_rates": (accounts.dimension_change_rates, accounts.DIMENSION_CHANGE_RATES_SQL),
+    "account_activity_mart": (marts.account_activity_mart, marts.ACCOUNT_ACTIVITY_SQL),
+    "revenue_as_known_at_close": (marts.revenue_as_known_at_close, marts.REVENUE_AT_CLOSES_SQL),
 }
 
 
