@@ -72,14 +72,14 @@ def _ids(texts: list[str], tokenizer, known: dict[str, bytes]) -> Iterator[np.nd
     """
     split = [text.replace("\n", " ").split(" ") for text in texts]
     words = set().union(*split)
-    new = [w for w in words if w not in known]
+    new = words.difference(known)
     if len(known) + len(new) > REMEMBERED:
         known.clear()
-        new = list(words)
-    parts = [_parted(word) for word in new]
-    known.update(_encoded([w for w in set().union(*parts) if w not in known], tokenizer))
-    for word, (stem, mark) in zip(new, parts):
-        known[word] = known[stem] + known[mark]
+        new = words
+    # Most words are small letters throughout and have no second form.
+    parts = {word: _parted(word) for word in new if not word.islower() or word.endswith(CLOSING)}
+    known.update(_encoded(list(new.difference(parts).union(*parts.values()).difference(known)), tokenizer))
+    known.update((word, known[stem] + known[mark]) for word, (stem, mark) in parts.items())
     return (np.frombuffer(b"".join(map(known.__getitem__, line)), "<u4") for line in split)
 
 
