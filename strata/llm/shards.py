@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import packing
 from strata.llm.text import mix
-from strata.workspace import remove_own, stage
+from strata.workspace import new_dir, remove_own, stage
 
 LENGTH = 2048
 #: Sequences in each shard: 16 MB.
@@ -54,7 +54,13 @@ _MADE = ["task", "number", "n_tokens", "ids_crc32", "ids"]
 
 def _sequences(source: str, length: int, end: int):
     """Join the ids of a task's documents and cut them into sequences; the last one is filled with zeros."""
-    last = np.array([end], "<u2")
+    last = np.array([end], "<u4")
+
+    def narrow(parts: list[np.ndarray]) -> np.ndarray:
+        ids = np.concatenate(parts)
+        if ids.max() > 0xFFFF:
+            raise ValueError(f"token id {ids.max()} does not fit in 16 bits")
+        return ids.astype("<u2")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, known = packing._encoder(source)
@@ -69,17 +75,15 @@ def _sequences(source: str, length: int, end: int):
             for low in range(0, len(batch), 256):
                 texts = [text or "" for text in batch.column(0).slice(low, 256).to_pylist()]
                 for ids in packing._ids(texts, tokenizer, known):
-                    if len(ids) and ids.max() > 0xFFFF:
-                        raise ValueError(f"token id {ids.max()} does not fit in 16 bits")
-                    waiting += ids.astype("<u2"), last
+                    waiting += ids, last
                     size += len(ids) + 1
                     if size >= 64 * length:
-                        joined, full = np.concatenate(waiting), size // length
+                        joined, full = narrow(waiting), size // length
                         yield rows(joined, [length] * full)
                         number, waiting, size = number + full, [joined[full * length :]], size % length
         if size:
             sizes = [min(length, size - at) for at in range(0, size, length)]
-            yield rows(np.pad(np.concatenate(waiting), (0, -size % length)), sizes)
+            yield rows(np.pad(narrow(waiting), (0, -size % length)), sizes)
 
     return run
 
@@ -103,7 +107,10 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, key: int = 1, lengt
         source = file.read()
     spark = docs.sparkSession
     kinds = "task long, number long, n_tokens long, ids_crc32 long, ids binary"
-    made, made_path = stage(spark, docs.select(text).mapInArrow(_sequences(source, length, end), kinds), "sequences")
+    made_path = new_dir(spark, "sequences")
+    # Ids are nearly as long as the texts; this codec takes the least room.
+    docs.select(text).mapInArrow(_sequences(source, length, end), kinds).write.option("compression", "zstd").parquet(made_path)
+    made = spark.read.schema(kinds).parquet(made_path)
     # One number for each task, whatever the tasks hold.
     counts = {r.task: r.n for r in made.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect()}
     starts = np.zeros(max(counts, default=0) + 2, np.int64)
