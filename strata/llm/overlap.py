@@ -12,9 +12,11 @@ comparison.
 Chains of candidates form blocks. In each block the incidence matrix of
 documents and n-grams is multiplied with its transpose, one range of columns
 at a time; pairs whose overlap stays below what their sizes demand are
-discarded. Chains longer than a block are cut into blocks that all hold the
-chain's first document too. Most near copies link with it there; only the
-rest meet the other blocks.
+discarded. A chain longer than a block is first strung anew from pairs that
+agree on enough parts with each other, which common phrases seldom bring about.
+What is still too long is cut into blocks that all hold the chain's first
+document too. Most near copies link with it there; only the rest meet the other
+blocks.
 """
 
 from __future__ import annotations
@@ -28,13 +30,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import postings
-from strata.llm.graph import components
+from strata.llm.graph import components, release
 from strata.llm.text import hashed_words, mix, windows
 from strata.workspace import stage
 
 WIDTH, PERCENT = 5, 80
 #: Documents in one block of the matrix, and the n-grams multiplied at a time.
 BLOCK, COLUMNS = 1024, 4096
+#: Holders of one part that are paired with each other; more are paired with the first alone.
+PAIRED = 1024
+#: Bits of the sketch that tells which texts are needed.
+SKETCH_BITS = 1 << 25
 _FLUSH = 1 << 20
 
 
@@ -172,19 +178,34 @@ def _likely_pairs(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _digests(width: int):
-    """The number of n-grams of each document and a digest of the set, beside the text."""
+def _sketch(ids: DataFrame) -> np.ndarray:
+    """One bit for each group of ids, set if any of ``ids`` (column ``node``) belongs to it.
+
+    Its size is bounded; with more ids it lets more others through, never fewer of its own.
+    """
+    spot = postings.owner("node", SKETCH_BITS)
+    words = ids.select(spot.alias("spot")).groupBy(F.expr("spot div 64").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(spot % 64 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(SKETCH_BITS // 64, np.int64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def _digests(width: int, sketch: np.ndarray):
+    """The documents in ``sketch``: text, number of n-grams and a digest of the set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, sizes, words in hashed_words(batch.column(2), lower=True):
+            spot = postings.owners(batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64), SKETCH_BITS)
+            batch = batch.filter(pa.array((sketch[spot // 64] >> (spot % 64)) & 1 == 1))
+            for row, sizes, words in hashed_words(batch.column(1), lower=True):
                 rows, hashes, counts = shingle_sets(words, sizes, width)
                 digest = np.zeros(len(sizes), np.uint64)
                 if len(rows):
                     digest[counts > 0] = np.add.reduceat(mix(hashes + np.uint64(7)), (np.cumsum(counts) - counts)[counts > 0])
                 own = batch.slice(row, len(sizes))
                 made = [pa.array(counts, pa.int64()), pa.array(digest.view(np.int64))]
-                yield pa.RecordBatch.from_arrays([*own.columns, *made], names=["doc", "chain", "text", "size", "digest"])
+                yield pa.RecordBatch.from_arrays([*own.columns, *made], names=["doc", "text", "size", "digest"])
 
     return run
 
@@ -243,6 +264,57 @@ def _multiply(width: int, percent: int):
     return run
 
 
+def _keys(width: int, percent: int):
+    """The signatures of each document, with the number that it shares with any similar one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs = batch.column(0).to_numpy()
+            for row, sizes, words in hashed_words(batch.column(1), lower=True):
+                rows, keys, needed = signatures(*shingle_sets(words, sizes, width), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(docs[row + rows]), pa.array(keys.view(np.int64)), pa.array(needed[rows])], names=["doc", "key", "needed"])
+
+    return run
+
+
+def _shorter_chains(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Chains of the documents ``texts`` (``doc``, ``text``) that share enough signatures with each other.
+
+    Documents that share enough with the first holders of their signatures form
+    groups, and then groups are paired that have enough signatures in common.
+    Similar documents always end in one chain. Returns ``doc`` and ``shorter``
+    for all documents that are in a chain with another one.
+    """
+    spark = texts.sparkSession
+    keys, _ = stage(spark, texts.select("doc", "text").mapInArrow(_keys(width, percent), "doc long, key long, needed long"), "signatures")
+    first = keys.groupBy("key").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("b < last").drop("last")
+    enough = lambda pairs: pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed").select("a", "b")
+    stars, _ = stage(spark, enough(keys.join(first, "key").where("doc <> b").withColumnRenamed("doc", "a")), "first-holders")
+
+    groups = components(stars).withColumnRenamed("node", "doc")
+    held = keys.join(first, "key", "left_semi").join(groups, "doc", "left").groupBy("key", F.coalesce("component", "doc").alias("a"))
+    held, _ = stage(spark, held.agg(F.min("needed").alias("needed")), "holders")
+    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("a").alias("b")).where("holders > 1")
+    few = held.join(shared.where(F.col("holders") <= PAIRED).select("key"), "key")
+    other = few.select("key", F.col("a").alias("b"), F.col("needed").alias("also"))
+    pairs = enough(few.join(other, "key").where("a > b").withColumn("needed", F.greatest("needed", "also")))
+    many = held.join(shared.where(F.col("holders") > PAIRED), "key").select("a", "b")
+    chains = components(stars.unionByName(pairs).unionByName(many)).toDF("doc", "shorter")
+    return chains.unionByName(chains.select(F.col("shorter").alias("doc"), "shorter").distinct())
+
+
+def _long_chains(first: DataFrame) -> DataFrame:
+    """Chains that do not fit one block, with the number of their blocks."""
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
+    return stage(first.sparkSession, first.groupBy("chain").agg(blocks).where("blocks > 1"), "long-chains")[0]
+
+
+def _rechained(rows: DataFrame, long: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``rows`` with shorter chains for the ``long`` ones; what is in none of them links with nothing and goes."""
+    changed = rows.join(long, "chain", "left_semi").join(shorter, "doc").withColumn("chain", F.col("shorter")).drop("shorter")
+    return rows.join(long, "chain", "left_anti").unionByName(changed)
+
+
 def _links(members: DataFrame, width: int, percent: int, tasks: int) -> DataFrame:
     """Links and equal sets among ``members``, as edges that connect what belongs together.
 
@@ -252,8 +324,13 @@ def _links(members: DataFrame, width: int, percent: int, tasks: int) -> DataFram
     # Equal sets count once: the rest of their documents follow the smallest id.
     first = members.groupBy(key).agg(F.min("doc").alias("doc"))
     equal = members.select("doc", *key).join(first.withColumnRenamed("doc", "b"), key).select(F.col("doc").alias("a"), "b")
-    long, _ = stage(spark, first.groupBy("chain").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("blocks > 1"), "long-chains")
     texts = members.groupBy(key).agg(F.min("doc").alias("doc"), F.first("text").alias("text"))
+    long = _long_chains(first)
+    if not long.isEmpty():
+        shorter, _ = stage(spark, _shorter_chains(texts.join(long, "chain", "left_semi"), width, percent), "shorter-chains")
+        release(spark)
+        first, texts = (_rechained(rows, long, shorter) for rows in (first, texts))
+        long = _long_chains(first)
     block = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
@@ -283,6 +360,14 @@ def _links(members: DataFrame, width: int, percent: int, tasks: int) -> DataFram
     return edges.unionByName(placed.groupBy("chain", "spot").applyInArrow(_multiply(width, percent), "a long, b long"))
 
 
+def _chains(named: DataFrame, buckets: int, width: int, percent: int) -> DataFrame:
+    """The chain of candidates that each document belongs to; documents without a candidate are left out."""
+    dealt = named.mapInArrow(_deal(width, percent, buckets), postings.SCHEMA)
+    pairs = dealt.groupBy("bucket", "settled").applyInArrow(_candidates(buckets), postings.SCHEMA)
+    chains = components(pairs.groupBy("bucket").applyInArrow(_likely_pairs, "a long, b long"))
+    return chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
+
+
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -297,15 +382,12 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = own.where(F.col("doc_id").isNotNull())
     buckets = postings.bucket_count(docs, text)
-    dealt = named.mapInArrow(_deal(width, percent, buckets), postings.SCHEMA)
-    pairs = dealt.groupBy("bucket", "settled").applyInArrow(_candidates(buckets), postings.SCHEMA)
-    chains = components(pairs.groupBy("bucket").applyInArrow(_likely_pairs, "a long, b long"))
-    chains = chains.unionByName(chains.select(F.col("component").alias("node"), "component").distinct())
 
-    # Files tell Spark how small the chains are, so that texts stay where they are if it can.
-    chains, _ = stage(docs.sparkSession, chains, "chains")
-    members = named.join(chains, F.col("doc_id") == F.col("node")).select("doc_id", F.col("component").alias("chain"), "text")
-    members = members.mapInArrow(_digests(width), "doc long, chain long, text string, size long, digest long").where("size > 0")
+    # Files tell Spark how small the chains are, so that texts stay where they are if it can. If not, only those in chains travel.
+    chains, _ = stage(docs.sparkSession, _chains(named, buckets, width, percent), "chains")
+    release(docs.sparkSession)
+    members = named.mapInArrow(_digests(width, _sketch(chains)), "doc long, text string, size long, digest long").where("size > 0")
+    members = members.join(chains, F.col("doc") == F.col("node")).select("doc", F.col("component").alias("chain"), "text", "size", "digest")
     members, _ = stage(docs.sparkSession, members, "candidates")
     found = components(_links(members, width, percent, 4 * buckets))
 

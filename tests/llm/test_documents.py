@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import exact, overlap, passages
+from strata.llm.text import hashed_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, keep_id string"
@@ -90,6 +92,33 @@ def test_long_chains_of_near_copies_keep_links_that_miss_the_first_document(spar
     assert 1 < len(set(groups.values())) < 30
 
 
+def test_common_phrases_do_not_string_different_texts_together(spark, monkeypatch):
+    """Made-up texts that share one word in 32 with each of 32 others: no text has to meet them all."""
+    monkeypatch.setattr(overlap, "BLOCK", 8)
+    staged, stage = [], overlap.stage
+
+    def recorded(spark, df, purpose):
+        kept = stage(spark, df, purpose)
+        staged.append((purpose, kept[0].count()))
+        return kept
+
+    monkeypatch.setattr(overlap, "stage", recorded)
+    draw, pools = random.Random(2), defaultdict(list)
+    for i in range(8000):
+        _, sizes, words = next(hashed_words(pa.array([f"w{i}"])))
+        pools[int(overlap.shingle_sets(words, sizes, 1)[1][0]) >> 59].append(f"w{i}")
+    texts = defaultdict(list)
+    for pool in pools.values():
+        order = draw.sample(range(64), 64)
+        for at, i in enumerate(order):
+            texts[i] += pool[3 * (at // 2) : 3 * (at // 2) + 3]
+    texts = {i: " ".join(words) for i, words in texts.items()} | {64: " ".join(texts[9]) + " more"}
+    docs = spark.createDataFrame([(i, text, "xx", "clash") for i, text in texts.items()], SCHEMA).repartition(3)
+    groups = check_groups(docs, texts, 1, 80)
+    assert groups[64] == 9 and len(set(groups.values())) == 64
+    assert [n for purpose, n in staged if purpose == "long-chains"] == [1, 0]
+
+
 def test_words_under_repeated_windows_go(docs, texts):
     first, want = {}, {}
     for i in sorted(texts):
