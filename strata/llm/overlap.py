@@ -41,8 +41,7 @@ BLOCK, COLUMNS = 1024, 4096
 PAIRED = 1024
 #: Bits of the sketch that tells which texts are needed.
 SKETCH_BITS = 1 << 25
-#: Signatures gathered before they are sorted and dealt; a worker keeps the room that this takes.
-_FLUSH = 1 << 19
+_FLUSH = 1 << 20
 
 
 def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
