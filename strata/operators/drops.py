@@ -65,16 +65,13 @@ def explode_records(classified: DataFrame) -> DataFrame:
     Every object in an array is a record, whatever else the array holds.
     """
     as_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    objects = classified.where(F.col("line_kind") == "object").withColumns(
-        {"element": F.lit(None).cast("int"), "_rec": F.col("_v")}
-    )
-    arrays = (
-        classified.where((F.col("line_kind") == "array") | ((F.col("line_kind") == "not_json") & as_array.isNotNull()))
-        .select(*classified.columns, F.posexplode(as_array).alias("element", "_rec"))
-        .where((F.col("line_kind") == "array") | F.schema_of_variant("_rec").startswith("OBJECT"))
-        .withColumn("element", F.col("element").cast("int"))
-    )
-    return objects.unionByName(arrays)
+    own = F.array(F.struct(F.lit(None).cast("int").alias("element"), F.col("_v").alias("_rec")))
+    listed = F.transform(as_array, lambda x, i: F.struct(i.alias("element"), x.alias("_rec")))
+    objects = F.filter(listed, lambda x: F.schema_of_variant(x["_rec"]).startswith("OBJECT"))
+    # Lines without a record leave after they are exploded: a filter on what was
+    # parsed would move below the parser and parse every line once more.
+    records = F.when(F.col("line_kind") == "object", own).otherwise(objects)
+    return classified.select(*classified.columns, F.inline_outer(records)).where(F.col("_rec").isNotNull())
 
 
 def record_fields(rec: Column) -> dict[str, Column]:

@@ -60,8 +60,7 @@ def read_drop_lines(spark: SparkSession, folders: list[str], root: str, options:
         return spark.createDataFrame([], "drop_path string, file_name string, line string")
     text = spark.read.options(**call_options(spark, root, options)).text(folders).select("value", F.col("_metadata.file_path").alias("_file"))
     return text.select(
-        _relative_drop_path(F.col("_file")).alias("drop_path"),
-        F.regexp_extract(F.col("_file"), r"([^/]+)$", 1).alias("file_name"),
+        *file_place(F.col("_file")),
         F.col("value").alias("line"),
     )
 
@@ -84,8 +83,7 @@ def read_numbered_lines(spark: SparkSession, paths: list[str], options: dict | N
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(*part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
     return text.join(parts, part).select(
-        _relative_drop_path(F.col("_file")).alias("drop_path"),
-        F.regexp_extract(F.col("_file"), r"([^/]+)$", 1).alias("file_name"),
+        *file_place(F.col("_file")),
         (F.col("_id") + F.col("_shift")).alias("line_no"),
         F.col("value").alias("line"),
     )
@@ -93,7 +91,14 @@ def read_numbered_lines(spark: SparkSession, paths: list[str], options: dict | N
 
 def _relative_drop_path(file_path):
     """``{layer}/{db}/{table}_{day}.json`` of a file inside a drop folder."""
-    return F.regexp_extract(file_path, r"((?:raw|ods|mart)/[^/]+/[^/]+_\d{4}-\d{2}-\d{2}\.json)/[^/]+$", 1)
+    # Only the end of the path is searched, as this runs for every line.
+    end = F.substring_index(file_path, "/", -4)
+    return F.regexp_extract(end, r"((?:raw|ods|mart)/[^/]+/[^/]+_\d{4}-\d{2}-\d{2}\.json)/[^/]+$", 1)
+
+
+def file_place(file_path) -> list:
+    """``drop_path`` and ``file_name`` of a file inside a drop folder."""
+    return [_relative_drop_path(file_path).alias("drop_path"), F.substring_index(file_path, "/", -1).alias("file_name")]
 
 
 def read_drops(

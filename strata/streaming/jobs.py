@@ -15,6 +15,7 @@ from strata.operators.drops import parse_drop_records
 from strata.operators.scd import merge_scd1_state, scd1_state
 from strata.sinks.catalog import load_period, split_null_periods
 from strata.sinks.journal import finish, record, replay_pending
+from strata.sources.drops import file_place
 from strata.workspace import path_exists
 
 
@@ -95,8 +96,7 @@ def ingest_drop_files(
     if max_files_per_trigger:
         lines = lines.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = lines.load(drop_glob).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"((?:raw|ods|mart)/[^/]+/[^/]+_\d{4}-\d{2}-\d{2}\.json)/[^/]+$", 1).alias("drop_path"),
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        *file_place(F.col("_metadata.file_path")),
         F.col("value").alias("line"),
     )
     from strata.operators.drops import classify_lines

@@ -48,6 +48,11 @@ def test_records_follow_the_declared_schema(spark):
     assert sorted(r.line_no for r in parse_drop_records(lines_frame(spark), ["line_no"]).collect()) == [1, 2, 3, 3, 4, 8, 9, 10]
 
 
+def test_every_line_is_parsed_in_one_step(spark):
+    plan = parse_drop_records(lines_frame(spark), ["line_no"])._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("parseJson" in step for step in plan.splitlines()) == 1
+
+
 def test_line_problems(spark):
     problems, valid = line_problems(lines_frame(spark))
     got = sorted(((r.line_no, r.element, r.reason) for r in problems.collect()), key=repr)
