@@ -12,6 +12,7 @@ Queries and rows meet in blocks; each gives its best rows for each query.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ BITS = 128
 #: Share of the sample's true neighbours that the radius must find.
 FOUND = 0.98
 QUERIES = 4096
+BLOCKS = 8
+ROWS = 65536
 _DISTANCE = np.array([[bin(a ^ b).count("1") for b in range(256)] for a in range(256)], np.uint8)
 
 
@@ -75,10 +78,29 @@ def fit(sample: np.ndarray, longest: float, k: int, bits: int = BITS) -> Codes:
     return Codes(longest, mean, codes.rotation, radius)
 
 
+def row_blocks(total: int) -> int:
+    """Blocks for so many rows. Every block answers every query, so more are made only when one would outgrow a task."""
+    return max(BLOCKS, -(-total // ROWS))
+
+
 def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """The codes in words of 64 bits, whose distance takes one step each."""
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
+def _entries(near: np.ndarray, wanted: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one byte: for each value asked for, one bit a row that says whether its byte is near.
+
+    Returns the place of every query's value, and the bits by place.
+    """
+    values, places = np.unique(wanted, return_inverse=True)
+    return places, np.packbits(near[values][:, held], axis=1)
+
+
 def _search(codes: Codes, size: int, k: int):
     """The best ``k`` rows of a block for each of its queries."""
 
@@ -88,18 +110,20 @@ def _search(codes: Codes, size: int, k: int):
         if len(asked) and len(ids):
             wanted, vectors = _matrix(queries["embedding"], size), _matrix(rows["embedding"], size)
             wanted_codes, row_codes = codes.of(wanted, True), codes.of(vectors, False)
-            number = row_codes.shape[1]
-            index = [[np.flatnonzero(row_codes[:, i] == v) for v in range(256)] for i in range(number)]
-            near = _DISTANCE <= codes.radius // number
-            for query, code, own in zip(wanted, wanted_codes, asked):
-                found = np.zeros(len(ids), bool)
-                for i in range(number):
-                    if found.all():
-                        break
-                    found[np.concatenate([index[i][v] for v in np.flatnonzero(near[code[i]])])] = True
-                found = np.flatnonzero(found & (ids != own))
-                found = found[_DISTANCE[code, row_codes[found]].sum(1, dtype=np.int32) <= codes.radius]
-                scores = np.einsum("ij,j->i", vectors[found], query)
+            number, near = row_codes.shape[1], _DISTANCE <= codes.radius // row_codes.shape[1]
+            index = [_entries(near, wanted_codes[:, i], row_codes[:, i]) for i in range(number)]
+            wanted_words, row_words = _words(wanted_codes), _words(row_codes).T.copy()
+            for at, own in enumerate(asked):
+                listed = reduce(np.bitwise_or, (entries[places[at]] for places, entries in index))
+                found = np.flatnonzero(np.unpackbits(listed, count=len(ids)))
+                far = sum(np.bitwise_count(words[found] ^ word).astype(np.uint16) for words, word in zip(row_words, wanted_words[at]))
+                found = found[far <= codes.radius]
+                found = found[ids[found] != own]
+                scores = np.einsum("ij,j->i", vectors[found], wanted[at])
+                if len(found) > k:
+                    # Ties with the last one stay, as their ids decide.
+                    top = scores >= np.partition(scores, -k)[-k]
+                    found, scores = found[top], scores[top]
                 best = np.lexsort((ids[found], -scores))[:k]
                 for values, new in zip(out, (np.full(len(best), own), ids[found[best]], scores[best])):
                     values.append(new)
@@ -133,7 +157,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
 
     def meet(asked: DataFrame, codes: Codes) -> DataFrame:
         count = asked.count()
-        across, down = -(-total // min(max(total // 32, 2048), 65536)), max(1, -(-count // QUERIES))
+        across, down = row_blocks(total), max(1, -(-count // QUERIES))
         number = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
         place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
         left = asked.select("*", place(down).alias("i"), F.explode(number(across)).alias("j"))

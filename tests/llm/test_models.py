@@ -134,6 +134,11 @@ def test_search_finds_the_nearest_vectors(spark):
     assert neighbours.nearest(table.where("false"), table.where("false")).count() == 0
 
 
+def test_answers_of_a_query_do_not_grow_with_the_table():
+    assert neighbours.row_blocks(10_000) == neighbours.row_blocks(50_000) == neighbours.row_blocks(500_000)
+    assert 5_000_000 / neighbours.row_blocks(5_000_000) <= neighbours.ROWS
+
+
 def test_language_model_beats_word_counts_on_unseen_texts(spark):
     draw = random.Random(6)
     # Two made-up languages, each with function words and content words.
