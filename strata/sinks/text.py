@@ -58,7 +58,16 @@ def _name_files(spark: SparkSession, root: str, options: dict, fs, named: dict)
     replace = spark.sparkContext._gateway.new_array(rename, 1)
     replace[0] = rename.OVERWRITE
     base = root.rstrip("/")
-    for drop in sorted({drop for drop, _ in named}):
-        fs.mkdirs(path(f"{base}/{drop}"))
+    # For every file it moves, a FileContext starts local processes that look for links; only a file to be replaced needs it.
+    local = fs.getUri().getScheme() == "file"
+
+    def name(file: tuple[str, str]) -> None:
+        written, target = path(named[file]), path("/".join([base, *file]))
+        if not local or fs.exists(target):
+            context.rename(written, target, replace)
+        elif not fs.rename(written, target):
+            raise OSError(f"{target} could not be written")
+
     with ThreadPoolExecutor(NAMING_THREADS) as pool:
-        list(pool.map(lambda file: context.rename(path(named[file]), path("/".join([base, *file])), replace), named))
+        list(pool.map(lambda drop: fs.mkdirs(path(f"{base}/{drop}")), sorted({drop for drop, _ in named})))
+        list(pool.map(name, named))

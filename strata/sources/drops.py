@@ -82,7 +82,8 @@ def read_numbered_lines(spark: SparkSession, paths: list[str], options: dict | N
     parts = text.groupBy(*part).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(*part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
-    return text.join(parts, part).select(
+    # There are as many parts as files or blocks, so they go to the lines, which stay where they were read.
+    return text.join(F.broadcast(parts), part).select(
         *file_place(F.col("_file")),
         (F.col("_id") + F.col("_shift")).alias("line_no"),
         F.col("value").alias("line"),

@@ -9,7 +9,7 @@ from strata.operators.drops import parse_drop_records
 from strata.plans.drops import drop_volume, line_problems, schema_drift
 from strata.plans.loads import PAYMENT_SCHEMA
 from strata.sinks.drops import land_json
-from strata.sources.drops import read_drops
+from strata.sources.drops import read_drops, read_numbered_lines
 from strata.sources.files import read_json, write_files
 from strata.workspace import list_dir, new_dir
 
@@ -114,3 +114,16 @@ def test_storage_settings_hold_for_one_call(spark):
             call(unknown)
         call(None)
     assert read_drops(spark, root, ref).count() == 3
+
+
+def test_numbered_lines_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "payments_2024-03-01.json").mkdir()
+    (tmp_path / "payments_2024-03-01.json" / "part-0.json").write_text("a\nb\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_numbered_lines(spark, [str(tmp_path / "payments_2024-03-01.json")])
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "a"), (2, "b")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
