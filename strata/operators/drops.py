@@ -58,11 +58,12 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("_v", v).withColumn("line_kind", kind)
 
 
-def explode_records(classified: DataFrame) -> DataFrame:
+def explode_records(classified: DataFrame, outer: bool = False) -> DataFrame:
     """One row per record, with ``element`` (0-based position in an array line,
     NULL for an object line) and the record ``_rec``.
 
-    Every object in an array is a record, whatever else the array holds.
+    Every object in an array is a record, whatever else the array holds. With
+    ``outer``, a line without records gives one row whose ``_rec`` is NULL.
     """
     as_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     own = F.array(F.struct(F.lit(None).cast("int").alias("element"), F.col("_v").alias("_rec")))
@@ -71,7 +72,8 @@ def explode_records(classified: DataFrame) -> DataFrame:
     # Lines without a record leave after they are exploded: a filter on what was
     # parsed would move below the parser and parse every line once more.
     records = F.when(F.col("line_kind") == "object", own).otherwise(objects)
-    return classified.select(*classified.columns, F.inline_outer(records)).where(F.col("_rec").isNotNull())
+    exploded = classified.select(*classified.columns, F.inline_outer(records))
+    return exploded if outer else exploded.where(F.col("_rec").isNotNull())
 
 
 def record_fields(rec: Column) -> dict[str, Column]:

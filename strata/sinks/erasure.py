@@ -50,26 +50,33 @@ def _cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         yield pd.Series([without_elements(line, set(own)) for line, own in zip(lines, places)], dtype=object)
 
 
-def _naming(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
+def _contents(lines: DataFrame) -> DataFrame:
+    """One row per record with its ``account_id``, or per line without records with the ``numbers`` in it.
+
+    ``numbers`` are the line's complete runs of digits; they are NULL for a record.
+    """
+    rows = explode_records(classify_lines(lines), outer=True)
+    numbers = F.array_distinct(F.regexp_extract_all("line", F.lit(r"\d+"), 0))
+    account = record_fields(F.col("_rec"))["account_id"]
+    return rows.select(*LINE, "element", account.alias("account_id"), F.when(F.col("_rec").isNull(), numbers).alias("numbers"))
+
+
+def _naming(contents: DataFrame, accounts: DataFrame) -> DataFrame:
     """Places of the lines that give no record but hold an account's number as a complete run of digits."""
-    elements = F.try_variant_get("_v", "$", "array<variant>")
-    holds_record = F.exists(elements, lambda x: F.schema_of_variant(x).startswith("OBJECT"))
-    bare = parsed.where((F.col("line_kind") != "object") & ~F.coalesce(holds_record, F.lit(False)))
-    digits = bare.select(*LINE, F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(r"\d+"), 0))).alias("number"))
+    digits = contents.where("numbers is not null").select(*LINE, F.explode("numbers").alias("number"))
     return digits.join(accounts.select(F.col("account_id").cast("string").alias("number")), "number", "left_semi").select(*LINE).distinct()
 
 
-def _marks(lines: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _marks(contents: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that hold ``accounts`` with the elements to cut, and the records of every drop.
 
     ``elements`` is NULL where the whole line goes. ``n`` counts what is erased
     in the line: its records, or 1 for a line that gives no record (``records`` false).
     """
-    parsed = classify_lines(lines)
-    records = explode_records(parsed).select(*LINE, "element", record_fields(F.col("_rec"))["account_id"].alias("account_id"))
+    records = contents.where("numbers is null")
     hit = records.join(accounts, "account_id", "left_semi").groupBy(*LINE).agg(F.collect_list("element").alias("elements"), F.count(F.lit(1)).alias("n"))
     hit = hit.withColumns({"elements": F.when(F.size("elements") > 0, F.col("elements")), "records": F.lit(True)})
-    named = _naming(parsed, accounts).select(*LINE, F.lit(None).cast("array<int>").alias("elements"), F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("records"))
+    named = _naming(contents, accounts).select(*LINE, F.lit(None).cast("array<int>").alias("elements"), F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("records"))
     return hit.unionByName(named), records.groupBy("drop_path").agg(F.count(F.lit(1)).alias("n_records"))
 
 
@@ -84,7 +91,9 @@ def erase_from_drops(spark: SparkSession, root: str, ref: TableRef, accounts: Da
     """
     accounts = accounts.select("account_id").where("account_id is not null").distinct()
     lines = read_numbered_lines(spark, drop_folders(spark, root, ref, options=options), options)
-    marks, records = _marks(lines, accounts)
+    # Every line is parsed once; marks and counts then read only numbers.
+    contents, _ = stage(spark, _contents(lines), "drop-contents")
+    marks, records = _marks(contents, accounts)
     marks, _ = stage(spark, marks, "erased-lines")
     # Whether a line names an account is known before anything changes, so the report is stored first.
     lost = marks.groupBy("drop_path").agg(F.sum("n").alias("n_erased"), F.sum(F.when(F.col("records"), F.col("n")).otherwise(0)).alias("_gone"))
@@ -99,7 +108,7 @@ def erase_from_drops(spark: SparkSession, root: str, ref: TableRef, accounts: Da
         cut = both.where("elements is not null").select(*LINE, _cut("line", "elements").alias("line")).where("line is not null")
         # What is left of an array may give no record any more and then counts as such a line.
         cut, _ = stage(spark, cut, "cut-lines")
-        cut = cut.join(_naming(classify_lines(cut), accounts), LINE, "left_anti")
+        cut = cut.join(_naming(_contents(cut), accounts), LINE, "left_anti")
         left, _ = stage(spark, whole.unionByName(cut), "lines-left")
         full = {tuple(row) for row in left.select(*FILE).distinct().collect()}
         write_numbered_lines(left, root, options, [file for file in files if file not in full])

@@ -7,7 +7,7 @@ import pytest
 
 from strata.model import Layer
 from strata.plans.common import Run
-from strata.sinks.erasure import erase_accounts, without_elements
+from strata.sinks.erasure import _contents, erase_accounts, without_elements
 from strata.sinks.text import write_numbered_lines
 
 SHOP = "raw/shop/payments_2024-03-0{}.json"
@@ -82,6 +82,14 @@ def test_only_what_holds_the_accounts_is_rewritten(spark, warehouse):
     assert times(root) == after
 
 
+def test_one_pass_finds_records_and_the_numbers_of_other_lines(spark):
+    lines = spark.createDataFrame([("d", "f", i, line) for i, line in enumerate(DIRTY)], "drop_path string, file_name string, line_no long, line string")
+    found = sorted(((r.line_no, r.element, r.account_id, r.numbers) for r in _contents(lines).collect()), key=str)
+    expected = [(0, None, 7, None), (1, None, 8, None), (2, 0, 8, None), (2, 1, None, None), (2, 2, 8, None), (3, None, None, ["5", "8"]), (4, None, None, ["88"])]
+    expected += [(5, None, None, ["8"]), (6, None, None, []), (7, None, None, ["8", "9"]), (8, 1, 8, None), (9, 1, 8, None), (10, 0, 8, None), (11, None, None, None)]
+    assert found == sorted(expected, key=str)
+
+
 @pytest.mark.parametrize("places, left", [({0}, [2, {"a": [3]}]), ({1}, [1, {"a": [3]}]), ({2}, [1, 2]), ({0, 2}, [2]), ({0, 1, 2}, None)])
 def test_elements_are_cut_out_of_an_array(places, left):
     cut = without_elements('[1 , 2,{"a": [3]} ]', places)
